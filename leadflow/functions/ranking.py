@@ -33,16 +33,31 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Number every row of ``df`` from 1 in ``order`` (order must be total)."""
+    return rank_within(df, [], order, name, partitions)
+
+
+def rank_within(df: DataFrame, groups: list[str], order: list[Column], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, skew-safely.
+
+    Rows are range partitioned on the group columns followed by the order,
+    so one very large group is split over many tasks instead of landing in
+    one.  Each task numbers its slice, and the row counts of earlier slices
+    of the same group are added on.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    parted = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
     parted = cut_lineage(parted)
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    ranked = local.join(F.broadcast(offsets), "_part")
+    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)))
+    sizes = parted.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
+    offsets = sizes.select(F.col("_part").alias("_p2"), *[F.col(g).alias(renamed[g]) for g in groups],
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if not groups:
+        offsets = F.broadcast(offsets)
+    cond = [F.col("_part") == F.col("_p2")] + [F.col(g).eqNullSafe(F.col(renamed[g])) for g in groups]
+    ranked = local.join(offsets, cond).drop("_p2", *renamed.values())
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
