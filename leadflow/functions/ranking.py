@@ -38,20 +38,28 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
 
 def rank_within(df: DataFrame, groups: list[str], order: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``, skew-safely.
+    """Number the rows of each group from 1 in ``order`` (see ``running_sum_within``)."""
+    return running_sum_within(df, groups, order, F.lit(1), name).withColumn(name, F.col(name).cast("int"))
+
+
+def running_sum_within(df: DataFrame, groups: list[str], order: list[Column], value: Column, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Running total of ``value`` within each group in ``order``, skew-safely.
 
     Rows are range partitioned on the group columns followed by the order,
     so one very large group is split over many tasks instead of landing in
-    one.  Each task numbers its slice, and the row counts of earlier slices
-    of the same group are added on.
+    one.  Each task sums its slice, and the totals of earlier slices of the
+    same group are added on.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     parted = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
     parted = cut_lineage(parted)
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)))
-    sizes = parted.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    parted = parted.withColumn("_v", value)
+    upto = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = parted.withColumn("_local", F.sum("_v").over(upto))
+    sizes = parted.groupBy("_part", *groups).agg(F.sum("_v").alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
     offsets = sizes.select(F.col("_part").alias("_p2"), *[F.col(g).alias(renamed[g]) for g in groups],
@@ -60,4 +68,4 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column], name: str
         offsets = F.broadcast(offsets)
     cond = [F.col("_part") == F.col("_p2")] + [F.col(g).eqNullSafe(F.col(renamed[g])) for g in groups]
     ranked = local.join(offsets, cond).drop("_p2", *renamed.values())
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
+    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset", "_v")

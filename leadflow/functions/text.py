@@ -6,8 +6,6 @@ code generation with no Python in the hot path.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ def lit_or_col(value) -> Column:
 def extract(col: Column, pattern: str, group: int = 1, ignore_case: bool = False) -> Column:
     """Leftmost Unicode-aware match of ``pattern`` in ``col``; '' when none."""
     flags = "(?iU)" if ignore_case else U
-    return F.regexp_extract(col, F.lit(flags + pattern), group)
+    return F.regexp_extract(col, flags + pattern, group)
 
 
 def ustrip(col: Column) -> Column:
@@ -36,7 +34,7 @@ def collapse_space(col: Column) -> Column:
 
 def clean_markup(col: Column) -> Column:
     """Replace each tag by one space, then strip; entities stay as written."""
-    return ustrip(F.regexp_replace(col, r"<[^>]*>", " "))
+    return ustrip(F.regexp_replace(col, r"<[^>]+>", " "))
 
 
 def cut(col: Column, n: int) -> Column:
@@ -73,12 +71,20 @@ def lower_text(*cols: Column, sep: str = " ") -> Column:
     return F.lower(F.concat_ws(sep, *[F.coalesce(c, F.lit("")) for c in cols]))
 
 
+def phrase_pattern(phrases) -> str:
+    """One regex that finds any of the literal ``phrases``."""
+    return "|".join(r"\Q" + p + r"\E" for p in phrases)
+
+
 def contains_any(text: Column, phrases) -> Column:
-    """True when ``text`` contains any phrase as a substring; false for null."""
+    """True when ``text`` contains any phrase as a substring; false for null.
+
+    A single alternation of quoted literals is compiled once per task and
+    scans the text in one pass.
+    """
     if not phrases:
         return F.lit(False)
-    hits = [F.instr(text, p) > 0 for p in phrases]
-    return F.coalesce(reduce(lambda a, b: a | b, hits), F.lit(False))
+    return F.coalesce(text.rlike(phrase_pattern(phrases)), F.lit(False))
 
 
 def like_pattern(text: str) -> str:

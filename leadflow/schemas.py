@@ -6,18 +6,31 @@ a string; the input tables use 64-bit integer ids.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
-SOURCES = StructType.fromDDL(
+_TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType(), "boolean": BooleanType(),
+          "date": DateType(), "timestamp_ntz": TimestampNTZType()}
+
+
+def _struct(columns: str) -> StructType:
+    """A StructType from "name type, name type, ..." using the simple types above."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
+SOURCES = _struct(
     "id string, source_name string, source_type string, source_url string, status string, "
     "notes string, created_at timestamp_ntz"
 )
 
-SOURCE_PROPOSALS = StructType.fromDDL(
+SOURCE_PROPOSALS = _struct(
     "proposal_id bigint, name string, type string, url string, notes string, proposed_at timestamp_ntz"
 )
 
-CONTRACTOR_LEADS = StructType.fromDDL(
+CONTRACTOR_LEADS = _struct(
     "id string, source_platform string, source_url string, company_name string, contact_name string, "
     "phone string, email string, website string, profile_url string, location string, area_covered string, "
     "services_offered string, licence_mentioned boolean, date_found timestamp_ntz, lead_score int, "
@@ -26,7 +39,7 @@ CONTRACTOR_LEADS = StructType.fromDDL(
     "updated_at timestamp_ntz"
 )
 
-CUSTOMER_LEADS = StructType.fromDDL(
+CUSTOMER_LEADS = _struct(
     "id string, source_platform string, source_url string, customer_name string, phone string, email string, "
     "location string, postcode string, post_title string, post_description string, job_type string, "
     "urgency string, date_posted timestamp_ntz, date_found timestamp_ntz, lead_score int, "
@@ -34,42 +47,42 @@ CUSTOMER_LEADS = StructType.fromDDL(
     "reply_status string, notes string, created_at timestamp_ntz, updated_at timestamp_ntz"
 )
 
-OUTREACH_LOGS = StructType.fromDDL(
+OUTREACH_LOGS = _struct(
     "id string, lead_type string, lead_id string, channel string, message_template string, "
     "message_body string, sent_at timestamp_ntz, delivery_status string, reply_received boolean, "
     "reply_text string, next_follow_up_date date, created_at timestamp_ntz"
 )
 
-DO_NOT_CONTACT = StructType.fromDDL(
+DO_NOT_CONTACT = _struct(
     "id string, phone string, email string, name string, reason string, date_added timestamp_ntz, source string"
 )
 
-STATUS_CHANGES = StructType.fromDDL(
+STATUS_CHANGES = _struct(
     "seq bigint, id string, contact_status string, reply_status string, registration_status string, "
     "changed_at timestamp_ntz"
 )
 
-REPLY_INBOX = StructType.fromDDL(
+REPLY_INBOX = _struct(
     "reply_id bigint, outreach_id string, received_at timestamp_ntz, channel string, text string"
 )
 
-LEAD_CHANGES = StructType.fromDDL(
+LEAD_CHANGES = _struct(
     "change_id bigint, lead_table string, op string, row_id string, old_status string, new_status string, "
     "changed_at timestamp_ntz, delivered_at timestamp_ntz"
 )
 
-STAGED_LEADS = StructType.fromDDL(
+STAGED_LEADS = _struct(
     "batch_id bigint, batch_pos int, source_platform string, source_url string, customer_name string, "
     "phone string, email string, location string, postcode string, post_title string, "
     "post_description string, job_type string, urgency string, date_posted string, notes string, "
     "staged_at timestamp_ntz"
 )
 
-REGISTER_RESPONSES = StructType.fromDDL(
+REGISTER_RESPONSES = _struct(
     "response_id bigint, request_url string, page_no int, http_status int, body string, fetched_at timestamp_ntz"
 )
 
-PAGE_CAPTURES = StructType.fromDDL(
+PAGE_CAPTURES = _struct(
     "capture_id bigint, url string, profile string, page_kind string, page_seq bigint, status int, "
     "html string, fetched_at timestamp_ntz"
 )
@@ -79,7 +92,7 @@ STAGED_LEAD_FIELDS = [
     "source_platform", "source_url", "customer_name", "phone", "email", "location", "postcode",
     "post_title", "post_description", "job_type", "urgency", "date_posted", "notes",
 ]
-STAGED_LEAD_JSON = StructType.fromDDL(", ".join(f"{f} string" for f in STAGED_LEAD_FIELDS))
+STAGED_LEAD_JSON = _struct(", ".join(f"{f} string" for f in STAGED_LEAD_FIELDS))
 
 # Columns of the hand-curated lead sheet, in header order.
 CURATED_SHEET_COLUMNS = [
