@@ -28,14 +28,23 @@ CONTRACTOR_COLUMNS = ["source_url", "company_name", "phone", "location", "websit
 
 
 
-def latest_pages(pages: DataFrame, profile: str, status: int | None = None) -> DataFrame:
-    """The latest capture with HTML of each detail URL of ``profile``."""
+def profile_captures(pages: DataFrame, profile: str, status: int | None = None) -> DataFrame:
+    """Detail captures with HTML of one profile (pushed down to the scan)."""
     cond = (F.col("profile") == profile) & (F.col("page_kind") == "detail") & F.col("html").isNotNull()
     if status is not None:
         cond = cond & (F.col("status") == status)
-    latest = pages.filter(cond).groupBy("url").agg(F.max(F.struct("fetched_at", "capture_id", "html")).alias("_c"))
-    return latest.select(F.col("url").alias("source_url"), F.col("_c.capture_id").alias("capture_id"),
-                         F.col("_c.html").alias("html"))
+    return pages.filter(cond).select(F.col("url").alias("source_url"), "capture_id", "fetched_at", "html")
+
+
+def latest_per_url(fields: DataFrame) -> DataFrame:
+    """Keep the fields of each URL's latest capture (by fetched_at, capture_id).
+
+    Runs after extraction, so only the small extracted fields are shuffled,
+    never the page HTML.
+    """
+    rest = [c for c in fields.columns if c not in ("source_url", "fetched_at", "capture_id")]
+    agg = fields.groupBy("source_url").agg(F.max(F.struct("fetched_at", "capture_id", *rest)).alias("_c"))
+    return agg.select("source_url", F.col("_c.capture_id").alias("capture_id"), *[F.col(f"_c.{c}").alias(c) for c in rest])
 
 
 def _postcode(ignore_case: bool = True) -> Column:
@@ -64,7 +73,7 @@ def _finish(df: DataFrame, platform: str, note: str, extra: dict | None = None)
 
 def gumtree_listings(pages: DataFrame) -> DataFrame:
     """The fullest customer record; every page gives a row."""
-    p = latest_pages(pages, "gumtree")
+    p = profile_captures(pages, "gumtree")
     title = ustrip(extract(F.col("html"), R.H1))
     desc = cut(ustrip(first_nonempty(extract(F.col("html"), R.key("description", "{20,}")),
                                      extract(F.col("html"), R.css_class("description", "{20,}")))), 1000)
@@ -74,9 +83,10 @@ def gumtree_listings(pages: DataFrame) -> DataFrame:
     name = F.coalesce(ustrip(first_nonempty(extract(F.col("html"), R.key("seller_name")), extract(F.col("html"), R.SELLER_NAME_CLASS))),
                       F.lit(""))
     date = first_nonempty(extract(F.col("html"), R.key("date_posted")), extract(F.col("html"), R.DATETIME_ATTR))
-    out = p.select("source_url", "capture_id", title.alias("post_title"), desc.alias("post_description"),
+    out = p.select("source_url", "capture_id", "fetched_at", title.alias("post_title"), desc.alias("post_description"),
                    loc.alias("location"), phone.alias("phone"), _email().alias("email"),
                    _postcode().alias("postcode"), name.alias("customer_name"), date.alias("date_posted"))
+    out = latest_per_url(out)
     urg = F.when(contains_any(lower_text(F.col("post_title"), F.col("post_description")), P.URGENCY_A), "high") \
         .otherwise("normal")
     return _finish(out, "gumtree", "Captured gumtree listing", {"urgency": urg})
@@ -84,14 +94,15 @@ def gumtree_listings(pages: DataFrame) -> DataFrame:
 
 def gumtree_wanted(pages: DataFrame) -> DataFrame:
     """Wanted adverts, dropping trade adverts by their title."""
-    p = latest_pages(pages, "gumtree_wanted")
+    p = profile_captures(pages, "gumtree_wanted")
     raw_title = extract(F.col("html"), R.H1)
     loc = first_nonempty(extract(F.col("html"), R.key("location")))
-    out = p.select("source_url", "capture_id", raw_title.alias("_title"),
+    out = p.select("source_url", "capture_id", "fetched_at", raw_title.alias("_title"),
                    F.coalesce(cut(first_nonempty(extract(F.col("html"), R.key("description", "{20,}"))), 1000), F.lit(""))
                    .alias("post_description"),
                    F.when(loc.isNull(), F.lit("London")).otherwise(cut(loc, 255)).alias("location"),
                    _postcode().alias("postcode"))
+    out = latest_per_url(out)
     out = out.filter(~contains_any(F.lower(F.col("_title")), P.ADS_TITLE))
     out = out.withColumn("post_title", cut(ustrip(F.col("_title")), 500)).drop("_title")
     return _finish(out, "gumtree_wanted", "Captured gumtree wanted advert",
@@ -100,35 +111,38 @@ def gumtree_wanted(pages: DataFrame) -> DataFrame:
 
 def freeads_services(pages: DataFrame) -> DataFrame:
     """Title, description and mobile or landline; every page is kept."""
-    p = latest_pages(pages, "freeads_services")
-    out = p.select("source_url", "capture_id", ustrip(extract(F.col("html"), R.H1)).alias("post_title"),
+    p = profile_captures(pages, "freeads_services")
+    out = p.select("source_url", "capture_id", "fetched_at", ustrip(extract(F.col("html"), R.H1)).alias("post_title"),
                    cut(extract(F.col("html"), R.css_class("description", "{20,}")), 1000).alias("post_description"),
                    cut(extract(F.col("html"), R.PH_UK, 1), 20).alias("phone"), _postcode().alias("postcode"))
+    out = latest_per_url(out)
     return _finish(out, "freeads", "Captured freeads service advert",
                    {"location": F.lit("London"), "email": F.lit(""), "urgency": F.lit("normal")})
 
 
 def friday_ad(pages: DataFrame) -> DataFrame:
     """Title, description and mobile; every page is kept."""
-    p = latest_pages(pages, "friday_ad")
-    out = p.select("source_url", "capture_id", ustrip(extract(F.col("html"), R.H1)).alias("post_title"),
+    p = profile_captures(pages, "friday_ad")
+    out = p.select("source_url", "capture_id", "fetched_at", ustrip(extract(F.col("html"), R.H1)).alias("post_title"),
                    cut(extract(F.col("html"), R.css_class("desc", "{20,}")), 1000).alias("post_description"),
                    cut(extract(F.col("html"), R.PH_MOB, 1), 20).alias("phone"), _postcode().alias("postcode"))
+    out = latest_per_url(out)
     return _finish(out, "friday-ad", "Captured friday-ad advert",
                    {"location": F.lit("London"), "email": F.lit(""), "urgency": F.lit("normal")})
 
 
 def gumtree_intent(pages: DataFrame) -> DataFrame:
     """Adverts with customer intent and no trade wording."""
-    p = latest_pages(pages, "gumtree_intent")
+    p = profile_captures(pages, "gumtree_intent")
     title = ustrip(extract(F.col("html"), R.H1))
     desc = F.coalesce(cut(ustrip(first_nonempty(extract(F.col("html"), R.key("description", "{20,}")),
                                                 extract(F.col("html"), R.PROP_DESC))), 1000), F.lit(""))
     loc = _strip_or(first_nonempty(extract(F.col("html"), R.key("location"))), "London", 255)
     phone = cut(F.replace(extract(F.col("html"), R.PH_MOB3, 0), F.lit(" "), F.lit("")), 20)
-    out = p.select("source_url", "capture_id", title.alias("_title"), desc.alias("post_description"),
+    out = p.select("source_url", "capture_id", "fetched_at", title.alias("_title"), desc.alias("post_description"),
                    loc.alias("location"), phone.alias("phone"), _email().alias("email"),
                    _postcode().alias("postcode"))
+    out = latest_per_url(out)
     t = lower_text(F.col("_title"), F.col("post_description"))
     out = out.filter(contains_any(t, P.INTENT) & ~contains_any(t, P.TRADE))
     out = out.withColumn("urgency", F.when(contains_any(t, P.URGENCY_B), "high").otherwise("normal"))
@@ -138,11 +152,12 @@ def gumtree_intent(pages: DataFrame) -> DataFrame:
 
 def lovejunk(pages: DataFrame) -> DataFrame:
     """Collection requests with markup stripped; pages without a title are dropped."""
-    p = latest_pages(pages, "lovejunk")
+    p = profile_captures(pages, "lovejunk")
     raw_desc = extract(F.col("html"), R.key("description", "{20,}"))
-    out = p.select("source_url", "capture_id", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
+    out = p.select("source_url", "capture_id", "fetched_at", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
                    raw_desc.alias("_raw_desc"), cut(extract(F.col("html"), R.PH_MOB, 1), 20).alias("phone"),
                    _postcode().alias("postcode"))
+    out = latest_per_url(out)
     out = out.filter(F.col("_title") != "")
     urg = F.when(contains_any(lower_text(F.col("_title"), F.col("_raw_desc")), P.URGENCY_C), "high").otherwise("normal")
     out = out.select("*", urg.alias("urgency"), cut(F.col("_title"), 500).alias("post_title"),
@@ -153,10 +168,11 @@ def lovejunk(pages: DataFrame) -> DataFrame:
 
 def trashnothing(pages: DataFrame) -> DataFrame:
     """Group posts; body from the post-body block, else from embedded JSON."""
-    p = latest_pages(pages, "trashnothing")
+    p = profile_captures(pages, "trashnothing")
     body = F.coalesce(first_nonempty(extract(F.col("html"), R.POST_BODY), extract(F.col("html"), R.key("description", "{20,}"))), F.lit(""))
-    out = p.select("source_url", "capture_id", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
+    out = p.select("source_url", "capture_id", "fetched_at", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
                    cut(clean_markup(body), 1000).alias("post_description"), _postcode().alias("postcode"))
+    out = latest_per_url(out)
     out = out.filter(F.col("_title") != "").withColumn("post_title", cut(F.col("_title"), 500)).drop("_title")
     return _finish(out, "trashnothing", "Captured trashnothing group post",
                    {"location": F.lit("London"), "phone": F.lit(""), "email": F.lit(""), "urgency": F.lit("normal")})
@@ -164,12 +180,13 @@ def trashnothing(pages: DataFrame) -> DataFrame:
 
 def gumtree_free(pages: DataFrame) -> DataFrame:
     """Wanted and free adverts, dropping trade adverts and untitled pages."""
-    p = latest_pages(pages, "gumtree_free")
+    p = profile_captures(pages, "gumtree_free")
     loc = first_nonempty(extract(F.col("html"), R.key("location")))
-    out = p.select("source_url", "capture_id", ustrip(extract(F.col("html"), R.H1)).alias("_title"),
+    out = p.select("source_url", "capture_id", "fetched_at", ustrip(extract(F.col("html"), R.H1)).alias("_title"),
                    ustrip(extract(F.col("html"), R.key("description", "{20,}"))).alias("_desc"),
                    F.when(loc.isNull(), F.lit("London")).otherwise(cut(loc, 255)).alias("location"),
                    cut(extract(F.col("html"), R.PH_MOB3, 0), 20).alias("phone"), _postcode().alias("postcode"))
+    out = latest_per_url(out)
     t = lower_text(F.col("_title"), F.col("_desc"))
     out = out.filter((F.col("_title") != "") & ~contains_any(t, P.ADS_TEXT))
     out = out.select("*", F.when(contains_any(t, P.URGENCY_D), "high").otherwise("normal").alias("urgency"),
@@ -180,9 +197,10 @@ def gumtree_free(pages: DataFrame) -> DataFrame:
 
 def freeads_wanted(pages: DataFrame) -> DataFrame:
     """Titles and mobile numbers; pages without a title are dropped."""
-    p = latest_pages(pages, "freeads_wanted")
-    out = p.select("source_url", "capture_id", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
+    p = profile_captures(pages, "freeads_wanted")
+    out = p.select("source_url", "capture_id", "fetched_at", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
                    cut(extract(F.col("html"), R.PH_MOB, 1), 20).alias("phone"), _postcode().alias("postcode"))
+    out = latest_per_url(out)
     out = out.filter(F.col("_title") != "").withColumn("post_title", cut(F.col("_title"), 500)).drop("_title")
     return _finish(out, "freeads", "Captured freeads wanted advert",
                    {"post_description": F.lit(""), "location": F.lit("London"), "email": F.lit(""),
@@ -224,11 +242,11 @@ def _rating_fields(df: DataFrame) -> DataFrame:
 
 def checkatrade_pages(pages: DataFrame) -> DataFrame:
     """Checkatrade profiles with every field, including pages in error."""
-    p = latest_pages(pages, "checkatrade")
+    p = profile_captures(pages, "checkatrade")
     company = cut(ustrip(first_nonempty(extract(F.col("html"), R.H1_NAME), extract(F.col("html"), R.key("tradingName", "{3,100}")))), 255)
     loc = _strip_or(first_nonempty(extract(F.col("html"), R.key("(?:area|location|town|city)", "{3,60}")),
                                    extract(F.col("html"), R.BASED_IN)), "London", 255)
-    out = p.select("source_url", "capture_id", "html", F.coalesce(company, F.lit("")).alias("company_name"),
+    out = p.select("source_url", "capture_id", "fetched_at", "html", F.coalesce(company, F.lit("")).alias("company_name"),
                    cut(ustrip(extract(F.col("html"), R.PH_TRADE, 0)), 20).alias("phone"), loc.alias("location"),
                    F.nullif(extract(F.col("html"), R.SITE), F.lit("")).alias("website"),
                    _postcode(ignore_case=False).alias("postcode"))
@@ -237,16 +255,16 @@ def checkatrade_pages(pages: DataFrame) -> DataFrame:
     out = out.withColumn("services_offered", cut(F.concat(F.lit("Rubbish/Waste Clearance. Checkatrade verified. "
                                                                 "Reviews: "), n, F.lit(". Score: "), F.col("_r")), 1000))
     out = out.withColumn("notes", F.concat(F.lit("Checkatrade verified. "), n, F.lit(" reviews. Score: "), F.col("_r")))
-    return out.drop("html", "_r").withColumn("source_platform", F.lit("checkatrade"))
+    return latest_per_url(out.drop("html", "_r")).withColumn("source_platform", F.lit("checkatrade"))
 
 
 def yell_pages(pages: DataFrame) -> DataFrame:
     """Yell listings fetched with status 200, including pages in error."""
-    p = latest_pages(pages, "yell", status=200)
+    p = profile_captures(pages, "yell", status=200)
     company = cut(ustrip(first_nonempty(extract(F.col("html"), R.H1_NAME), extract(F.col("html"), R.key("name", "{5,80}")))), 255)
     phone = cut(ustrip(first_nonempty(extract(F.col("html"), R.PH_TEL), extract(F.col("html"), R.PH_TEL_LOOSE))), 20)
     loc = _strip_or(first_nonempty(extract(F.col("html"), R.PROP_ADDR), extract(F.col("html"), R.key("addressLocality"))), "London", 255)
-    out = p.select("source_url", "capture_id", "html", F.coalesce(company, F.lit("")).alias("company_name"),
+    out = p.select("source_url", "capture_id", "fetched_at", "html", F.coalesce(company, F.lit("")).alias("company_name"),
                    F.coalesce(phone, F.lit("")).alias("phone"), loc.alias("location"),
                    cut(F.nullif(extract(F.col("html"), R.OFF_SITE), F.lit("")), 500).alias("website"),
                    _postcode(ignore_case=False).alias("postcode"))
@@ -256,7 +274,7 @@ def yell_pages(pages: DataFrame) -> DataFrame:
                                                           F.col("_r"), F.lit(". Reviews: "), n), 1000))
     out = out.withColumn("notes", cut(F.concat(F.lit("Yell.com. Postcode: "), F.col("postcode"), F.lit(". Rating: "),
                                                F.col("_r"), F.lit("/5 ("), n, F.lit(" reviews)")), 500))
-    return out.drop("html", "_r").withColumn("source_platform", F.lit("yell"))
+    return latest_per_url(out.drop("html", "_r")).withColumn("source_platform", F.lit("yell"))
 
 
 def accepted_contractors(extracted: DataFrame) -> DataFrame:
