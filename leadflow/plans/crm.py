@@ -223,3 +223,11 @@ SELECT table_name, source_url, count(*) AS occurrences FROM (
   UNION ALL SELECT 'staged_leads', source_url FROM staged_leads)
 WHERE source_url IS NOT NULL GROUP BY table_name, source_url HAVING count(*) > 1
 """
+
+
+def reply_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply probability of messages from 2025-10-01 on, learnt from earlier ones."""
+    from leadflow.operators import propensity
+
+    t = Tables(spark, tables_dir)
+    return propensity.reply_propensity(t.outreach_logs, t.contractor_leads, t.customer_leads)

@@ -57,7 +57,8 @@ def read_lead_json(spark: SparkSession, path: str) -> DataFrame:
 def write_curated_sheet(sheet: DataFrame, path: str) -> str:
     """Write a lead sheet as CSV with a header row, quoting as needed."""
     (sheet.select(*CURATED_SHEET_COLUMNS).write.mode("errorifexists")
-     .option("header", "true").option("escape", '"').csv(path))
+     .option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
@@ -69,4 +70,5 @@ def read_curated_sheet(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = ", ".join(f"`{c}` string" for c in CURATED_SHEET_COLUMNS)
     return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').csv(path))
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path))
