@@ -22,7 +22,8 @@ def parse_posted(text: Column) -> Column:
 
     Null when the text is neither a date nor a timestamp.
     """
-    bare = F.regexp_replace(F.trim(text), r"(?:[Zz]|[+-]\d{2}(?::?\d{2})?)$", "")
+    stamp = r"^(\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)(?:[Zz]|[+-]\d{2}(?::?\d{2})?)$"
+    bare = F.regexp_replace(F.trim(text), stamp, "$1")
     return bare.try_cast("timestamp_ntz")
 
 
