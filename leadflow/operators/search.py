@@ -32,7 +32,7 @@ def search_contractors(c: DataFrame, status: str = "", min_score=None, location:
     else:
         order = [F.col("lead_score").desc_nulls_first(), F.col("created_at").desc_nulls_first()]
     order.append(F.col("id").asc())
-    rows = c.filter(F.coalesce(cond, F.lit(False))).select(
+    rows = c.filter(cond).select(
         "id", "company_name", "location", "phone", "email", "lead_score", "contact_status", "reply_status",
         "registration_status", "licence_mentioned", "source_platform", "source_url",
         F.left(F.col("services_offered"), F.lit(120)).alias("services_short"), "created_at")
@@ -58,7 +58,7 @@ def search_customers(u: DataFrame, status: str = "", urgency: str = "", location
     else:
         order = [F.col("created_at").desc_nulls_first()]
     order.append(F.col("id").asc())
-    rows = u.filter(F.coalesce(cond, F.lit(False))).select(
+    rows = u.filter(cond).select(
         "id", "post_title", "location", "postcode", "phone", "email", "urgency", "lead_score", "contact_status",
         "reply_status", "source_platform", "source_url", "job_type",
         F.left(F.col("post_description"), F.lit(150)).alias("desc_short"), "created_at")
