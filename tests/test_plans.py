@@ -3,6 +3,9 @@ path, no nested-loop joins except against single rows, HTML not shuffled."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from leadflow.plans import pages, reports, search
 
 
@@ -11,7 +14,10 @@ def plan(df) -> str:
 
 
 def test_filters_and_pruning_reach_the_scan(spark, sf001):
-    p = plan(search.search_contractors(spark, sf001))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        search.search_contractors(spark, sf001).explain("formatted")
+    p = buf.getvalue()
     pushed = p.split("PushedFilters: [")[1].split("]")[0]
     assert "GreaterThanOrEqual(lead_score,7)" in pushed and "IsNotNull(location)" in pushed
     read_schema = p.split("ReadSchema: ")[1].split("\n")[0]
