@@ -43,12 +43,11 @@ def components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         key_min = pairs.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kmin"))
         cand = pairs.join(key_min, "key").groupBy("id").agg(F.min("_kmin").alias("_cand"))
-        nxt = labels.join(cand, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label"))).alias("label"))
-        nxt = cut_lineage(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).count()
-        labels = nxt
-        if changed == 0:
+        best = F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label")))
+        nxt = cut_lineage(labels.join(cand, "id", "left").select(
+            "id", best.alias("label"), (best != F.col("label")).alias("_changed")))
+        labels = nxt.select("id", "label")
+        if nxt.where("_changed").isEmpty():
             return labels
     raise GroupsDidNotSettle(f"duplicate groups still changing after {max_rounds} rounds")
 
