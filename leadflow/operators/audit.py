@@ -39,6 +39,19 @@ CHECKS = [
 ]
 
 
+def run_checks(observed: DataFrame, checks) -> DataFrame:
+    """Turn one row of observed counts into one row per check.
+
+    ``checks`` holds (number, name, column of ``observed``, pass rule); a
+    rule maps the observed Column to a boolean Column.
+    """
+    stacked = observed.select(F.explode(F.array(*[
+        F.struct(F.lit(n).cast("int").alias("check_no"), F.lit(name).alias("check_name"),
+                 F.col(col).cast("long").alias("observed"), rule(F.col(col)).alias("passed"))
+        for n, name, col, rule in checks])).alias("chk")).select("chk.*")
+    return stacked.crossJoin(stacked.agg(F.bool_and("passed").alias("compliant")))
+
+
 def compliance_audit(c: DataFrame, u: DataFrame, o: DataFrame, dnc: DataFrame, sources: DataFrame) -> DataFrame:
     """Twelve checks, each an observed count with its pass flag.
 
@@ -60,12 +73,7 @@ def compliance_audit(c: DataFrame, u: DataFrame, o: DataFrame, dnc: DataFrame, s
     row = cf.crossJoin(repeated).crossJoin(uf).crossJoin(df).crossJoin(of).crossJoin(sf)
     rules = {"zero": lambda x: x == 0, "any": lambda x: x >= 0, "positive": lambda x: x > 0,
              "below_100": lambda x: x < 100, "at_least_10": lambda x: x >= 10}
-    stacked = row.select(F.explode(F.array(*[
-        F.struct(F.lit(n).cast("int").alias("check_no"), F.lit(name).alias("check_name"),
-                 F.col(f"c{n}").cast("long").alias("observed"), rules[rule](F.col(f"c{n}")).alias("passed"))
-        for n, name, rule in CHECKS])).alias("chk")).select("chk.*")
-    verdict = stacked.agg(F.bool_and("passed").alias("compliant"))
-    return stacked.crossJoin(verdict)
+    return run_checks(row, [(n, name, f"c{n}", rules[rule]) for n, name, rule in CHECKS])
 
 
 def audit_totals(audit: DataFrame) -> DataFrame:

@@ -173,3 +173,22 @@ def apply_replies(o: DataFrame, c: DataFrame, u: DataFrame, replies: DataFrame,
     new_dnc = suppression_rows(entries, ["lead_type", "lead_id", "date_added"], "date_added")
     return {"messages": per_msg, "next_messages": next_o, "next_contractors": next_leads(c, "contractor"),
             "next_customers": next_leads(u, "customer"), "new_suppressions": new_dnc}
+
+
+def _mark(o: DataFrame, ids: DataFrame, status: str, sent_at=None) -> DataFrame:
+    hit = ids.select("id").distinct().withColumn("_hit", F.lit(True))
+    j = o.join(hit, "id", "left")
+    h = F.coalesce(F.col("_hit"), F.lit(False))
+    return j.select(*[F.when(h, F.lit(status)).otherwise(F.col(n)).alias(n) if n == "delivery_status" else
+                      F.when(h, sent_at).otherwise(F.col(n)).alias(n) if (n == "sent_at" and sent_at is not None)
+                      else F.col(n) for n in o.columns])
+
+
+def mark_sent(o: DataFrame, ids: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Messages with the given ids become 'sent' at ``as_of``, whatever their status."""
+    return _mark(o, ids, "sent", ts_ntz(as_of))
+
+
+def mark_failed(o: DataFrame, ids: DataFrame) -> DataFrame:
+    """Messages with the given ids become 'failed'; their send time stays."""
+    return _mark(o, ids, "failed")

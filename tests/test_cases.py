@@ -264,3 +264,32 @@ def test_staged_validation_codes(spark):
     rows = ingest.lead_validation(df).collect()
     assert len(rows) == 1
     assert rows[0].violations == ["date_posted:format", "postcode:length", "source_url:null"]
+
+
+def test_mark_sent_and_failed(spark):
+    o = spark.createDataFrame([("m1", "queued", datetime(2025, 1, 1)), ("m2", "delivered", datetime(2025, 1, 2))],
+                              "id string, delivery_status string, sent_at timestamp_ntz")
+    ids = spark.createDataFrame([("m1",), ("m2",), ("zz",)], "id string")
+    sent = {r.id: (r.delivery_status, r.sent_at) for r in outreach.mark_sent(o, ids, "2025-06-01 00:00:00").collect()}
+    assert sent == {"m1": ("sent", datetime(2025, 6, 1)), "m2": ("sent", datetime(2025, 6, 1))}
+    failed = {r.id: (r.delivery_status, r.sent_at) for r in outreach.mark_failed(o, ids.limit(1)).collect()}
+    assert failed["m1"] == ("failed", datetime(2025, 1, 1)) and failed["m2"] == ("delivered", datetime(2025, 1, 2))
+
+
+def test_lead_json_backup_round_trip(spark, tmp_path):
+    from leadflow.schemas import STAGED_LEAD_FIELDS
+    from leadflow.sources.tables import read_lead_json, write_lead_json
+    # Made-up staged lead for the test.
+    row = {f: "" for f in STAGED_LEAD_FIELDS}
+    row.update(source_url="https://ads.example/p/1", post_title='Old sofa, "urgent"\nplease', date_posted=None)
+    df = spark.createDataFrame([tuple(row[f] for f in STAGED_LEAD_FIELDS)],
+                               ", ".join(f"{f} string" for f in STAGED_LEAD_FIELDS))
+    path = str(tmp_path / "backup")
+    write_lead_json(df, path)
+    back = read_lead_json(spark, path).collect()
+    assert [r.asDict() for r in back] == [row]
+    empty = str(tmp_path / "empty")
+    write_lead_json(df.limit(0), empty)
+    assert read_lead_json(spark, empty).count() == 0
+    (tmp_path / "array.json").write_text("[]")
+    assert read_lead_json(spark, str(tmp_path / "array.json")).count() == 0
