@@ -120,6 +120,20 @@ def reply_apply(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_d
     return msgs
 
 
+_OPT_OUT_RE = "stop|unsubscribe|remove me|remove my|not interested|don''t contact|do not contact|leave me alone|" \
+    "no thanks|no thank you|please stop|opt out|opt-out"
+
+REPLY_APPLY_SQL = f"""
+WITH r AS (SELECT r.*, o.lead_type, o.lead_id,
+                  coalesce(regexp_matches(lower(r.text), '{_OPT_OUT_RE}'), false) AS opt
+           FROM reply_inbox r JOIN outreach_logs o ON o.id = r.outreach_id),
+     l AS (SELECT *, row_number() OVER (PARTITION BY outreach_id ORDER BY received_at DESC, reply_id DESC) AS rn FROM r)
+SELECT outreach_id AS id, max(CASE WHEN rn = 1 THEN text END) AS reply_text, bool_or(opt) AS opted_out,
+       any_value(lead_type) AS lead_type, any_value(lead_id) AS lead_id
+FROM l GROUP BY outreach_id
+"""
+
+
 def current_status_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.current_status(Tables(spark, tables_dir).lead_changes)
 
