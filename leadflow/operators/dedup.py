@@ -4,10 +4,10 @@ Two contractors are linked when they share a phone, e-mail, or name plus
 locality key.  Keys shared by implausibly many rows (a site placeholder
 number, a default town) would join unrelated leads and make one giant hot
 group, so they are ignored above a threshold.  Components are found by
-min-label propagation through the keys: each round is two aggregations and
+min-label propagation through the keys: each iteration is two aggregations and
 two joins, the labels are checkpointed to cut lineage, and the loop stops
-when no label changes (or fails after ``max_rounds``).  The driver only sees
-one count per round.
+when no label changes (or fails after ``max_iterations``).  Each iteration brings
+back a single yes-or-no answer.
 """
 
 from __future__ import annotations
@@ -36,11 +36,11 @@ def match_keys(c: DataFrame, max_share: int = 50) -> DataFrame:
     return pairs.join(usable, "key", "left_semi")
 
 
-def components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(pairs: DataFrame, max_iterations: int = 100) -> DataFrame:
     """(id, label): the smallest id reachable through shared keys."""
     pairs = cut_lineage(pairs)
     labels = cut_lineage(pairs.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         key_min = pairs.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kmin"))
         cand = pairs.join(key_min, "key").groupBy("id").agg(F.min("_kmin").alias("_cand"))
         best = F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label")))
@@ -49,12 +49,12 @@ def components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = nxt.select("id", "label")
         if nxt.where("_changed").isEmpty():
             return labels
-    raise GroupsDidNotSettle(f"duplicate groups still changing after {max_rounds} rounds")
+    raise GroupsDidNotSettle(f"duplicate groups still changing after {max_iterations} iterations")
 
 
-def duplicate_groups(c: DataFrame, max_share: int = 50, max_rounds: int = 100) -> DataFrame:
+def duplicate_groups(c: DataFrame, max_share: int = 50, max_iterations: int = 100) -> DataFrame:
     """Members of groups of two or more: survivor is the smallest (created_at, id)."""
-    labels = components(match_keys(c, max_share), max_rounds)
+    labels = components(match_keys(c, max_share), max_iterations)
     members = labels.join(c.select("id", "created_at", "contact_status"), "id")
     groups = members.groupBy("label").agg(F.count(F.lit(1)).alias("_size"),
                                           F.min(F.struct("created_at", "id")).alias("_first"))

@@ -192,3 +192,27 @@ def mark_sent(o: DataFrame, ids: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def mark_failed(o: DataFrame, ids: DataFrame) -> DataFrame:
     """Messages with the given ids become 'failed'; their send time stays."""
     return _mark(o, ids, "failed")
+
+
+def follow_ups_due(o: DataFrame, c: DataFrame, u: DataFrame, dnc: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Leads with a follow-up due by ``as_of`` and no reply yet.
+
+    A message is due when its follow-up date is on or before the day of
+    ``as_of``, it got no reply, and it did not fail or bounce.  Leads that
+    are do_not_contact, or whose phone or e-mail is suppressed, are left
+    out.  One row per lead: its latest due message and how many are due.
+    """
+    due = o.where((F.col("next_follow_up_date") <= F.to_date(ts_ntz(as_of)))
+                  & ~F.coalesce(F.col("reply_received"), F.lit(False))
+                  & ~F.coalesce(F.col("delivery_status").isin("failed", "bounced"), F.lit(False)))
+    per_lead = due.groupBy("lead_type", "lead_id").agg(
+        F.max(F.struct("created_at", "id", "next_follow_up_date")).alias("_last"),
+        F.count(F.lit(1)).alias("due_messages"))
+    leads = c.select(F.lit("contractor").alias("lead_type"), F.col("id").alias("lead_id"), "contact_status", "phone",
+                     "email") \
+        .unionByName(u.select(F.lit("customer").alias("lead_type"), F.col("id").alias("lead_id"), "contact_status",
+                              "phone", "email"))
+    reachable = unsuppressed(leads.where(~F.col("contact_status").eqNullSafe("do_not_contact")), dnc)
+    joined = per_lead.join(reachable.select("lead_type", "lead_id"), ["lead_type", "lead_id"])
+    return joined.select("lead_type", "lead_id", F.col("_last.id").alias("message_id"),
+                         F.col("_last.next_follow_up_date").alias("due_date"), "due_messages")

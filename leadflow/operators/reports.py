@@ -234,3 +234,17 @@ def outreach_candidates(c: DataFrame) -> DataFrame:
         "id", "company_name", "location", "source_url", "lead_score")
     r = global_rank(new, [F.col("lead_score").desc_nulls_first(), F.col("id").asc()])
     return r.select("rank", "id", "company_name", "location", "source_url", "lead_score")
+
+
+def platform_monthly_intake(c: DataFrame, u: DataFrame) -> DataFrame:
+    """Leads added per table, platform and month, with how reachable and
+    how far worked they are."""
+    def per(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy(F.lit(name).alias("lead_table"), "source_platform",
+                             F.trunc(F.to_date("created_at"), "month").alias("month")).agg(
+            F.count(F.lit(1)).alias("leads"),
+            count_where(has_text(F.col("phone")) | has_text(F.col("email"))).alias("reachable"),
+            count_where(F.col("lead_score").isNotNull()).alias("scored"),
+            round_mean_1(F.col("lead_score")).alias("avg_score"),
+            count_where(F.col("contact_status") != "new").alias("worked"))
+    return per(c, "contractor_leads").unionByName(per(u, "customer_leads"))

@@ -245,3 +245,24 @@ def reply_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     return propensity.reply_propensity(t.outreach_logs, t.contractor_leads, t.customer_leads)
+
+
+def follow_ups_due(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Leads whose follow-up is due with no reply, skipping suppressed ones."""
+    t = Tables(spark, tables_dir)
+    return outreach.follow_ups_due(t.outreach_logs, t.contractor_leads, t.customer_leads, t.do_not_contact, as_of)
+
+
+FOLLOW_UPS_DUE_SQL = """
+WITH due AS (SELECT * FROM outreach_logs
+             WHERE next_follow_up_date <= DATE '2025-12-31' AND NOT coalesce(reply_received, false)
+               AND NOT coalesce(delivery_status IN ('failed', 'bounced'), false)),
+     l AS (SELECT *, row_number() OVER (PARTITION BY lead_type, lead_id ORDER BY created_at DESC, id DESC) AS rn,
+                  count(*) OVER (PARTITION BY lead_type, lead_id) AS n FROM due),
+     leads AS (SELECT 'contractor' AS lead_type, id, contact_status, phone, email FROM contractor_leads
+               UNION ALL SELECT 'customer', id, contact_status, phone, email FROM customer_leads),
+     ok AS (SELECT * FROM leads c WHERE contact_status IS DISTINCT FROM 'do_not_contact'
+              AND NOT coalesce(""" + _SUPPRESSED.strip() + """, false))
+SELECT l.lead_type, l.lead_id, l.id AS message_id, l.next_follow_up_date AS due_date, l.n AS due_messages
+FROM l JOIN ok ON ok.lead_type = l.lead_type AND ok.id = l.lead_id WHERE l.rn = 1
+"""

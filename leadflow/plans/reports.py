@@ -237,3 +237,19 @@ SELECT CAST(row_number() OVER (ORDER BY lead_score DESC NULLS FIRST, id) AS INTE
        id, company_name, location, source_url, lead_score
 FROM contractor_leads WHERE contact_status = 'new'
 """
+
+
+def platform_monthly_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads added per table, platform and month, with reachability and progress."""
+    t = Tables(spark, tables_dir)
+    return ops.platform_monthly_intake(t.contractor_leads, t.customer_leads)
+
+
+PLATFORM_MONTHLY_INTAKE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS lead_table, source_platform, CAST(date_trunc('month', created_at) AS DATE) AS month,
+       count(*) AS leads,
+       count(*) FILTER (WHERE (phone IS NOT NULL AND phone <> '') OR (email IS NOT NULL AND email <> ''))
+         AS reachable,
+       count(*) FILTER (WHERE lead_score IS NOT NULL) AS scored, {_ROUND_MEAN.format(c='lead_score')} AS avg_score,
+       count(*) FILTER (WHERE contact_status <> 'new') AS worked
+FROM {table} GROUP BY ALL""" for table in ["contractor_leads", "customer_leads"])
