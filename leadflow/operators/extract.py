@@ -60,6 +60,9 @@ def _strip_or(raw: Column, default: str, width: int) -> Column:
     return F.when(raw.isNull(), F.lit(default)).otherwise(cut(ustrip(raw), width))
 
 
+STAGED_EXTRA = ["capture_id", "customer_name", "date_posted", "job_type", "notes"]
+
+
 def _finish(df: DataFrame, platform: str, note: str, extra: dict | None = None) -> DataFrame:
     cols = {"source_platform": F.lit(platform), "job_type": F.lit("rubbish_removal"), "notes": F.lit(note)}
     cols.update(extra or {})
@@ -68,140 +71,149 @@ def _finish(df: DataFrame, platform: str, note: str, extra: dict | None = None)
     for name in ["customer_name", "date_posted"]:
         if name not in df.columns:
             df = df.withColumn(name, F.lit("") if name == "customer_name" else F.lit(None).cast("string"))
-    return df
-
-
-def gumtree_listings(pages: DataFrame) -> DataFrame:
-    """The fullest customer record; every page gives a row."""
-    p = profile_captures(pages, "gumtree")
-    title = ustrip(extract(F.col("html"), R.H1))
-    desc = cut(ustrip(first_nonempty(extract(F.col("html"), R.key("description", "{20,}")),
-                                     extract(F.col("html"), R.css_class("description", "{20,}")))), 1000)
-    desc = F.coalesce(desc, F.lit(""))
-    loc = _strip_or(first_nonempty(extract(F.col("html"), R.key("location")), extract(F.col("html"), R.css_class("location"))), "London", 255)
-    phone = cut(collapse_space(ustrip(extract(F.col("html"), R.PH_ANY, 0))), 20)
-    name = F.coalesce(ustrip(first_nonempty(extract(F.col("html"), R.key("seller_name")), extract(F.col("html"), R.SELLER_NAME_CLASS))),
-                      F.lit(""))
-    date = first_nonempty(extract(F.col("html"), R.key("date_posted")), extract(F.col("html"), R.DATETIME_ATTR))
-    out = p.select("source_url", "capture_id", "fetched_at", title.alias("post_title"), desc.alias("post_description"),
-                   loc.alias("location"), phone.alias("phone"), _email().alias("email"),
-                   _postcode().alias("postcode"), name.alias("customer_name"), date.alias("date_posted"))
-    out = latest_per_url(out)
-    urg = F.when(contains_any(lower_text(F.col("post_title"), F.col("post_description")), P.URGENCY_A), "high") \
-        .otherwise("normal")
+    return df.select(*CUSTOMER_COLUMNS, *STAGED_EXTRA)
+
+
+CUSTOMER_PROFILE_NAMES = ["gumtree", "gumtree_wanted", "freeads_services", "friday_ad", "gumtree_intent", "lovejunk",
+                          "trashnothing", "gumtree_free", "freeads_wanted"]
+
+# Raw matches the customer profiles read: name -> (pattern, group, ignore case, profiles that read it).
+RAW_MATCHES = {
+    "h1": (R.H1, 1, False, CUSTOMER_PROFILE_NAMES),
+    "key_desc": (R.key("description", "{20,}"), 1, False,
+                 ["gumtree", "gumtree_wanted", "gumtree_intent", "lovejunk", "trashnothing", "gumtree_free"]),
+    "class_desc": (R.css_class("description", "{20,}"), 1, False, ["gumtree", "freeads_services"]),
+    "class_desc_short": (R.css_class("desc", "{20,}"), 1, False, ["friday_ad"]),
+    "prop_desc": (R.PROP_DESC, 1, False, ["gumtree_intent"]),
+    "post_body": (R.POST_BODY, 1, False, ["trashnothing"]),
+    "key_loc": (R.key("location"), 1, False, ["gumtree", "gumtree_wanted", "gumtree_intent", "gumtree_free"]),
+    "class_loc": (R.css_class("location"), 1, False, ["gumtree"]),
+    "ph_any": (R.PH_ANY, 0, False, ["gumtree"]),
+    "ph_uk": (R.PH_UK, 1, False, ["freeads_services"]),
+    "ph_mob": (R.PH_MOB, 1, False, ["friday_ad", "lovejunk", "freeads_wanted"]),
+    "ph_mob3": (R.PH_MOB3, 0, False, ["gumtree_intent", "gumtree_free"]),
+    "email": (R.EMAIL, 0, False, ["gumtree", "gumtree_intent"]),
+    "postcode": (R.POSTCODE, 1, True, CUSTOMER_PROFILE_NAMES),
+    "key_seller": (R.key("seller_name"), 1, False, ["gumtree"]),
+    "class_seller": (R.SELLER_NAME_CLASS, 1, False, ["gumtree"]),
+    "key_date": (R.key("date_posted"), 1, False, ["gumtree"]),
+    "datetime": (R.DATETIME_ATTR, 1, False, ["gumtree"]),
+}
+
+
+def customer_matches(pages: DataFrame, profiles=CUSTOMER_PROFILE_NAMES) -> DataFrame:
+    """Raw matches of every detail capture of ``profiles`` in one scan.
+
+    Each capture is matched only against the patterns its own profile
+    reads, so one pass over the HTML serves every profile; then each URL
+    keeps its latest capture, shuffling the small matches, never the HTML.
+    """
+    cond = F.col("profile").isin(*profiles) & (F.col("page_kind") == "detail") & F.col("html").isNotNull()
+    d = pages.filter(cond)
+    cols = [F.when(F.col("profile").isin(*users), extract(F.col("html"), pat, grp, ignore_case=ic)).alias(name)
+            for name, (pat, grp, ic, users) in RAW_MATCHES.items() if set(users) & set(profiles)]
+    fields = d.select("profile", F.col("url").alias("source_url"), "capture_id", "fetched_at", *cols)
+    rest = [c for c in fields.columns if c not in ("profile", "source_url", "fetched_at", "capture_id")]
+    agg = fields.groupBy("profile", "source_url").agg(F.max(F.struct("fetched_at", "capture_id", *rest)).alias("_c"))
+    return agg.select("profile", "source_url", F.col("_c.capture_id").alias("capture_id"),
+                      *[F.col(f"_c.{c}").alias(c) for c in rest])
+
+
+def _urgency(text, phrases):
+    return F.when(contains_any(text, phrases), "high").otherwise("normal")
+
+
+def finish_gumtree_listings(m: DataFrame) -> DataFrame:
+    desc = F.coalesce(cut(ustrip(first_nonempty(F.col("key_desc"), F.col("class_desc"))), 1000), F.lit(""))
+    out = m.select(
+        "source_url", "capture_id", ustrip(F.col("h1")).alias("post_title"), desc.alias("post_description"),
+        _strip_or(first_nonempty(F.col("key_loc"), F.col("class_loc")), "London", 255).alias("location"),
+        cut(collapse_space(ustrip(F.col("ph_any"))), 20).alias("phone"), F.col("email"),
+        F.upper(F.col("postcode")).alias("postcode"),
+        F.coalesce(ustrip(first_nonempty(F.col("key_seller"), F.col("class_seller"))), F.lit("")).alias("customer_name"),
+        first_nonempty(F.col("key_date"), F.col("datetime")).alias("date_posted"))
+    urg = _urgency(lower_text(F.col("post_title"), F.col("post_description")), P.URGENCY_A)
     return _finish(out, "gumtree", "Captured gumtree listing", {"urgency": urg})
 
 
-def gumtree_wanted(pages: DataFrame) -> DataFrame:
-    """Wanted adverts, dropping trade adverts by their title."""
-    p = profile_captures(pages, "gumtree_wanted")
-    raw_title = extract(F.col("html"), R.H1)
-    loc = first_nonempty(extract(F.col("html"), R.key("location")))
-    out = p.select("source_url", "capture_id", "fetched_at", raw_title.alias("_title"),
-                   F.coalesce(cut(first_nonempty(extract(F.col("html"), R.key("description", "{20,}"))), 1000), F.lit(""))
-                   .alias("post_description"),
+def finish_gumtree_wanted(m: DataFrame) -> DataFrame:
+    loc = first_nonempty(F.col("key_loc"))
+    out = m.select("source_url", "capture_id", F.col("h1").alias("_title"),
+                   F.coalesce(cut(first_nonempty(F.col("key_desc")), 1000), F.lit("")).alias("post_description"),
                    F.when(loc.isNull(), F.lit("London")).otherwise(cut(loc, 255)).alias("location"),
-                   _postcode().alias("postcode"))
-    out = latest_per_url(out)
+                   F.upper(F.col("postcode")).alias("postcode"))
     out = out.filter(~contains_any(F.lower(F.col("_title")), P.ADS_TITLE))
-    out = out.withColumn("post_title", cut(ustrip(F.col("_title")), 500)).drop("_title")
+    out = out.withColumn("post_title", cut(ustrip(F.col("_title")), 500))
     return _finish(out, "gumtree_wanted", "Captured gumtree wanted advert",
                    {"phone": F.lit(""), "email": F.lit(""), "urgency": F.lit("normal")})
 
 
-def freeads_services(pages: DataFrame) -> DataFrame:
-    """Title, description and mobile or landline; every page is kept."""
-    p = profile_captures(pages, "freeads_services")
-    out = p.select("source_url", "capture_id", "fetched_at", ustrip(extract(F.col("html"), R.H1)).alias("post_title"),
-                   cut(extract(F.col("html"), R.css_class("description", "{20,}")), 1000).alias("post_description"),
-                   cut(extract(F.col("html"), R.PH_UK, 1), 20).alias("phone"), _postcode().alias("postcode"))
-    out = latest_per_url(out)
+def finish_freeads_services(m: DataFrame) -> DataFrame:
+    out = m.select("source_url", "capture_id", ustrip(F.col("h1")).alias("post_title"),
+                   cut(F.col("class_desc"), 1000).alias("post_description"), cut(F.col("ph_uk"), 20).alias("phone"),
+                   F.upper(F.col("postcode")).alias("postcode"))
     return _finish(out, "freeads", "Captured freeads service advert",
                    {"location": F.lit("London"), "email": F.lit(""), "urgency": F.lit("normal")})
 
 
-def friday_ad(pages: DataFrame) -> DataFrame:
-    """Title, description and mobile; every page is kept."""
-    p = profile_captures(pages, "friday_ad")
-    out = p.select("source_url", "capture_id", "fetched_at", ustrip(extract(F.col("html"), R.H1)).alias("post_title"),
-                   cut(extract(F.col("html"), R.css_class("desc", "{20,}")), 1000).alias("post_description"),
-                   cut(extract(F.col("html"), R.PH_MOB, 1), 20).alias("phone"), _postcode().alias("postcode"))
-    out = latest_per_url(out)
+def finish_friday_ad(m: DataFrame) -> DataFrame:
+    out = m.select("source_url", "capture_id", ustrip(F.col("h1")).alias("post_title"),
+                   cut(F.col("class_desc_short"), 1000).alias("post_description"),
+                   cut(F.col("ph_mob"), 20).alias("phone"), F.upper(F.col("postcode")).alias("postcode"))
     return _finish(out, "friday-ad", "Captured friday-ad advert",
                    {"location": F.lit("London"), "email": F.lit(""), "urgency": F.lit("normal")})
 
 
-def gumtree_intent(pages: DataFrame) -> DataFrame:
-    """Adverts with customer intent and no trade wording."""
-    p = profile_captures(pages, "gumtree_intent")
-    title = ustrip(extract(F.col("html"), R.H1))
-    desc = F.coalesce(cut(ustrip(first_nonempty(extract(F.col("html"), R.key("description", "{20,}")),
-                                                extract(F.col("html"), R.PROP_DESC))), 1000), F.lit(""))
-    loc = _strip_or(first_nonempty(extract(F.col("html"), R.key("location"))), "London", 255)
-    phone = cut(F.replace(extract(F.col("html"), R.PH_MOB3, 0), F.lit(" "), F.lit("")), 20)
-    out = p.select("source_url", "capture_id", "fetched_at", title.alias("_title"), desc.alias("post_description"),
-                   loc.alias("location"), phone.alias("phone"), _email().alias("email"),
-                   _postcode().alias("postcode"))
-    out = latest_per_url(out)
+def finish_gumtree_intent(m: DataFrame) -> DataFrame:
+    desc = F.coalesce(cut(ustrip(first_nonempty(F.col("key_desc"), F.col("prop_desc"))), 1000), F.lit(""))
+    out = m.select("source_url", "capture_id", ustrip(F.col("h1")).alias("_title"), desc.alias("post_description"),
+                   _strip_or(first_nonempty(F.col("key_loc")), "London", 255).alias("location"),
+                   cut(F.replace(F.col("ph_mob3"), F.lit(" "), F.lit("")), 20).alias("phone"), F.col("email"),
+                   F.upper(F.col("postcode")).alias("postcode"))
     t = lower_text(F.col("_title"), F.col("post_description"))
     out = out.filter(contains_any(t, P.INTENT) & ~contains_any(t, P.TRADE))
-    out = out.withColumn("urgency", F.when(contains_any(t, P.URGENCY_B), "high").otherwise("normal"))
-    out = out.withColumn("post_title", cut(F.col("_title"), 500)).drop("_title")
+    out = out.withColumn("urgency", _urgency(t, P.URGENCY_B)).withColumn("post_title", cut(F.col("_title"), 500))
     return _finish(out, "gumtree", "Captured gumtree wanted advert")
 
 
-def lovejunk(pages: DataFrame) -> DataFrame:
-    """Collection requests with markup stripped; pages without a title are dropped."""
-    p = profile_captures(pages, "lovejunk")
-    raw_desc = extract(F.col("html"), R.key("description", "{20,}"))
-    out = p.select("source_url", "capture_id", "fetched_at", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
-                   raw_desc.alias("_raw_desc"), cut(extract(F.col("html"), R.PH_MOB, 1), 20).alias("phone"),
-                   _postcode().alias("postcode"))
-    out = latest_per_url(out)
+def finish_lovejunk(m: DataFrame) -> DataFrame:
+    out = m.select("source_url", "capture_id", clean_markup(F.col("h1")).alias("_title"),
+                   F.col("key_desc").alias("_raw_desc"), cut(F.col("ph_mob"), 20).alias("phone"),
+                   F.upper(F.col("postcode")).alias("postcode"))
     out = out.filter(F.col("_title") != "")
-    urg = F.when(contains_any(lower_text(F.col("_title"), F.col("_raw_desc")), P.URGENCY_C), "high").otherwise("normal")
-    out = out.select("*", urg.alias("urgency"), cut(F.col("_title"), 500).alias("post_title"),
-                     cut(clean_markup(F.col("_raw_desc")), 1000).alias("post_description")).drop("_title", "_raw_desc")
+    out = out.select("*", _urgency(lower_text(F.col("_title"), F.col("_raw_desc")), P.URGENCY_C).alias("urgency"),
+                     cut(F.col("_title"), 500).alias("post_title"),
+                     cut(clean_markup(F.col("_raw_desc")), 1000).alias("post_description"))
     return _finish(out, "lovejunk", "Captured lovejunk collection request",
                    {"location": F.lit("London"), "email": F.lit("")})
 
 
-def trashnothing(pages: DataFrame) -> DataFrame:
-    """Group posts; body from the post-body block, else from embedded JSON."""
-    p = profile_captures(pages, "trashnothing")
-    body = F.coalesce(first_nonempty(extract(F.col("html"), R.POST_BODY), extract(F.col("html"), R.key("description", "{20,}"))), F.lit(""))
-    out = p.select("source_url", "capture_id", "fetched_at", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
-                   cut(clean_markup(body), 1000).alias("post_description"), _postcode().alias("postcode"))
-    out = latest_per_url(out)
-    out = out.filter(F.col("_title") != "").withColumn("post_title", cut(F.col("_title"), 500)).drop("_title")
+def finish_trashnothing(m: DataFrame) -> DataFrame:
+    body = F.coalesce(first_nonempty(F.col("post_body"), F.col("key_desc")), F.lit(""))
+    out = m.select("source_url", "capture_id", clean_markup(F.col("h1")).alias("_title"),
+                   cut(clean_markup(body), 1000).alias("post_description"), F.upper(F.col("postcode")).alias("postcode"))
+    out = out.filter(F.col("_title") != "").withColumn("post_title", cut(F.col("_title"), 500))
     return _finish(out, "trashnothing", "Captured trashnothing group post",
                    {"location": F.lit("London"), "phone": F.lit(""), "email": F.lit(""), "urgency": F.lit("normal")})
 
 
-def gumtree_free(pages: DataFrame) -> DataFrame:
-    """Wanted and free adverts, dropping trade adverts and untitled pages."""
-    p = profile_captures(pages, "gumtree_free")
-    loc = first_nonempty(extract(F.col("html"), R.key("location")))
-    out = p.select("source_url", "capture_id", "fetched_at", ustrip(extract(F.col("html"), R.H1)).alias("_title"),
-                   ustrip(extract(F.col("html"), R.key("description", "{20,}"))).alias("_desc"),
+def finish_gumtree_free(m: DataFrame) -> DataFrame:
+    loc = first_nonempty(F.col("key_loc"))
+    out = m.select("source_url", "capture_id", ustrip(F.col("h1")).alias("_title"),
+                   ustrip(F.col("key_desc")).alias("_desc"),
                    F.when(loc.isNull(), F.lit("London")).otherwise(cut(loc, 255)).alias("location"),
-                   cut(extract(F.col("html"), R.PH_MOB3, 0), 20).alias("phone"), _postcode().alias("postcode"))
-    out = latest_per_url(out)
+                   cut(F.col("ph_mob3"), 20).alias("phone"), F.upper(F.col("postcode")).alias("postcode"))
     t = lower_text(F.col("_title"), F.col("_desc"))
     out = out.filter((F.col("_title") != "") & ~contains_any(t, P.ADS_TEXT))
-    out = out.select("*", F.when(contains_any(t, P.URGENCY_D), "high").otherwise("normal").alias("urgency"),
-                     cut(F.col("_title"), 500).alias("post_title"), cut(F.col("_desc"), 1000).alias("post_description")) \
-        .drop("_title", "_desc")
+    out = out.select("*", _urgency(t, P.URGENCY_D).alias("urgency"), cut(F.col("_title"), 500).alias("post_title"),
+                     cut(F.col("_desc"), 1000).alias("post_description"))
     return _finish(out, "gumtree", "Captured gumtree free or wanted advert", {"email": F.lit("")})
 
 
-def freeads_wanted(pages: DataFrame) -> DataFrame:
-    """Titles and mobile numbers; pages without a title are dropped."""
-    p = profile_captures(pages, "freeads_wanted")
-    out = p.select("source_url", "capture_id", "fetched_at", clean_markup(extract(F.col("html"), R.H1)).alias("_title"),
-                   cut(extract(F.col("html"), R.PH_MOB, 1), 20).alias("phone"), _postcode().alias("postcode"))
-    out = latest_per_url(out)
-    out = out.filter(F.col("_title") != "").withColumn("post_title", cut(F.col("_title"), 500)).drop("_title")
+def finish_freeads_wanted(m: DataFrame) -> DataFrame:
+    out = m.select("source_url", "capture_id", clean_markup(F.col("h1")).alias("_title"),
+                   cut(F.col("ph_mob"), 20).alias("phone"), F.upper(F.col("postcode")).alias("postcode"))
+    out = out.filter(F.col("_title") != "").withColumn("post_title", cut(F.col("_title"), 500))
     return _finish(out, "freeads", "Captured freeads wanted advert",
                    {"post_description": F.lit(""), "location": F.lit("London"), "email": F.lit(""),
                     "urgency": F.lit("normal")})
@@ -210,18 +222,37 @@ def freeads_wanted(pages: DataFrame) -> DataFrame:
 # Customer-advert profiles in priority order: when two yield the same URL,
 # the earlier one wins.
 CUSTOMER_PROFILES = [
-    ("gumtree", gumtree_listings),
-    ("gumtree_wanted", gumtree_wanted),
-    ("freeads_services", freeads_services),
-    ("friday_ad", friday_ad),
-    ("gumtree_intent", gumtree_intent),
-    ("lovejunk", lovejunk),
-    ("trashnothing", trashnothing),
-    ("gumtree_free", gumtree_free),
-    ("freeads_wanted", freeads_wanted),
+    ("gumtree", finish_gumtree_listings),
+    ("gumtree_wanted", finish_gumtree_wanted),
+    ("freeads_services", finish_freeads_services),
+    ("friday_ad", finish_friday_ad),
+    ("gumtree_intent", finish_gumtree_intent),
+    ("lovejunk", finish_lovejunk),
+    ("trashnothing", finish_trashnothing),
+    ("gumtree_free", finish_gumtree_free),
+    ("freeads_wanted", finish_freeads_wanted),
 ]
 
 
+def _single(profile: str, finish):
+    def job(pages: DataFrame) -> DataFrame:
+        return finish(customer_matches(pages, [profile]))
+    job.__name__ = finish.__name__.replace("finish_", "")
+    job.__doc__ = f"Customer adverts of the {profile} profile (latest capture per URL)."
+    return job
+
+
+gumtree_listings = _single("gumtree", finish_gumtree_listings)
+gumtree_wanted = _single("gumtree_wanted", finish_gumtree_wanted)
+freeads_services = _single("freeads_services", finish_freeads_services)
+friday_ad = _single("friday_ad", finish_friday_ad)
+gumtree_intent = _single("gumtree_intent", finish_gumtree_intent)
+lovejunk = _single("lovejunk", finish_lovejunk)
+trashnothing = _single("trashnothing", finish_trashnothing)
+gumtree_free = _single("gumtree_free", finish_gumtree_free)
+freeads_wanted = _single("freeads_wanted", finish_freeads_wanted)
+
+
 def _rating_fields(df: DataFrame) -> DataFrame:
     """Rating and review count, 0 when absent; a malformed rating is flagged.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import extract as X
 from leadflow.operators.frontier import capped_frontier, page_links
+from leadflow.session import cut_lineage
 from leadflow.operators.ingest import CUSTOMER_LOAD_COLUMNS, first_per_key, load_summary, new_by_key, \
     staged_violations, parse_posted
 
@@ -19,11 +20,17 @@ CONTRACTOR_PROFILES = [("checkatrade", X.checkatrade_pages), ("yell", X.yell_pag
 
 
 def customer_candidates(pages: DataFrame) -> DataFrame:
-    """Extracted adverts of pages the frontier keeps, tagged with profile priority."""
+    """Extracted adverts of pages the frontier keeps, tagged with profile priority.
+
+    The detail pages of all nine profiles are matched in one scan and the
+    small match table is checkpointed, so the HTML is read once; the
+    profiles then finish their fields from the matches.
+    """
     kept = capped_frontier(pages).select("profile", F.col("url").alias("source_url")).distinct()
+    matches = cut_lineage(X.customer_matches(pages))
     parts = []
-    for rank, (profile, job) in enumerate(X.CUSTOMER_PROFILES):
-        rows = job(pages).select(*[c for c in CUSTOMER_LOAD_COLUMNS])
+    for rank, (profile, finish) in enumerate(X.CUSTOMER_PROFILES):
+        rows = finish(matches.where(F.col("profile") == profile)).select(*CUSTOMER_LOAD_COLUMNS)
         rows = rows.join(kept.where(F.col("profile") == profile).select("source_url"), "source_url", "left_semi")
         parts.append(rows.withColumn("profile_rank", F.lit(rank)))
     out = parts[0]
