@@ -36,17 +36,6 @@ def profile_captures(pages: DataFrame, profile: str, status: int | None = None)
     return pages.filter(cond).select(F.col("url").alias("source_url"), "capture_id", "fetched_at", "html")
 
 
-def latest_per_url(fields: DataFrame) -> DataFrame:
-    """Keep the fields of each URL's latest capture (by fetched_at, capture_id).
-
-    Runs after extraction, so only the small extracted fields are shuffled,
-    never the page HTML.
-    """
-    rest = [c for c in fields.columns if c not in ("source_url", "fetched_at", "capture_id")]
-    agg = fields.groupBy("source_url").agg(F.max(F.struct("fetched_at", "capture_id", *rest)).alias("_c"))
-    return agg.select("source_url", F.col("_c.capture_id").alias("capture_id"), *[F.col(f"_c.{c}").alias(c) for c in rest])
-
-
 def _postcode(ignore_case: bool = True) -> Column:
     return F.upper(extract(F.col("html"), R.POSTCODE, 1, ignore_case=ignore_case))
 
@@ -101,22 +90,30 @@ RAW_MATCHES = {
 }
 
 
-def customer_matches(pages: DataFrame, profiles=CUSTOMER_PROFILE_NAMES) -> DataFrame:
-    """Raw matches of every detail capture of ``profiles`` in one scan.
+def latest_capture(fields: DataFrame, keys=("profile", "source_url")) -> DataFrame:
+    """Keep the columns of each key's latest capture (by fetched_at, capture_id)."""
+    rest = [c for c in fields.columns if c not in (*keys, "fetched_at", "capture_id")]
+    agg = fields.groupBy(*keys).agg(F.max(F.struct("fetched_at", "capture_id", *rest)).alias("_c"))
+    return agg.select(*keys, F.col("_c.capture_id").alias("capture_id"), *[F.col(f"_c.{c}").alias(c) for c in rest])
+
+
+def customer_capture_matches(pages: DataFrame, profiles=CUSTOMER_PROFILE_NAMES) -> DataFrame:
+    """Raw matches of every detail capture of ``profiles``, one row per capture.
 
     Each capture is matched only against the patterns its own profile
-    reads, so one pass over the HTML serves every profile; then each URL
-    keeps its latest capture, shuffling the small matches, never the HTML.
+    reads, so one pass over the HTML serves every profile.
     """
     cond = F.col("profile").isin(*profiles) & (F.col("page_kind") == "detail") & F.col("html").isNotNull()
     d = pages.filter(cond)
     cols = [F.when(F.col("profile").isin(*users), extract(F.col("html"), pat, grp, ignore_case=ic)).alias(name)
             for name, (pat, grp, ic, users) in RAW_MATCHES.items() if set(users) & set(profiles)]
-    fields = d.select("profile", F.col("url").alias("source_url"), "capture_id", "fetched_at", *cols)
-    rest = [c for c in fields.columns if c not in ("profile", "source_url", "fetched_at", "capture_id")]
-    agg = fields.groupBy("profile", "source_url").agg(F.max(F.struct("fetched_at", "capture_id", *rest)).alias("_c"))
-    return agg.select("profile", "source_url", F.col("_c.capture_id").alias("capture_id"),
-                      *[F.col(f"_c.{c}").alias(c) for c in rest])
+    return d.select("profile", F.col("url").alias("source_url"), "capture_id", "fetched_at", *cols)
+
+
+def customer_matches(pages: DataFrame, profiles=CUSTOMER_PROFILE_NAMES) -> DataFrame:
+    """Raw matches of each URL's latest capture; only the small matches are
+    shuffled, never the HTML."""
+    return latest_capture(customer_capture_matches(pages, profiles))
 
 
 def _urgency(text, phrases):
@@ -271,8 +268,8 @@ def _rating_fields(df: DataFrame) -> DataFrame:
     return df.withColumn("_r", rtext).drop("_raw_rating", "_raw_reviews")
 
 
-def checkatrade_pages(pages: DataFrame) -> DataFrame:
-    """Checkatrade profiles with every field, including pages in error."""
+def checkatrade_capture_fields(pages: DataFrame) -> DataFrame:
+    """Checkatrade fields of every capture, including pages in error."""
     p = profile_captures(pages, "checkatrade")
     company = cut(ustrip(first_nonempty(extract(F.col("html"), R.H1_NAME), extract(F.col("html"), R.key("tradingName", "{3,100}")))), 255)
     loc = _strip_or(first_nonempty(extract(F.col("html"), R.key("(?:area|location|town|city)", "{3,60}")),
@@ -286,11 +283,11 @@ def checkatrade_pages(pages: DataFrame) -> DataFrame:
     out = out.withColumn("services_offered", cut(F.concat(F.lit("Rubbish/Waste Clearance. Checkatrade verified. "
                                                                 "Reviews: "), n, F.lit(". Score: "), F.col("_r")), 1000))
     out = out.withColumn("notes", F.concat(F.lit("Checkatrade verified. "), n, F.lit(" reviews. Score: "), F.col("_r")))
-    return latest_per_url(out.drop("html", "_r")).withColumn("source_platform", F.lit("checkatrade"))
+    return out.drop("html", "_r").withColumn("source_platform", F.lit("checkatrade"))
 
 
-def yell_pages(pages: DataFrame) -> DataFrame:
-    """Yell listings fetched with status 200, including pages in error."""
+def yell_capture_fields(pages: DataFrame) -> DataFrame:
+    """Yell fields of every capture fetched with status 200, including pages in error."""
     p = profile_captures(pages, "yell", status=200)
     company = cut(ustrip(first_nonempty(extract(F.col("html"), R.H1_NAME), extract(F.col("html"), R.key("name", "{5,80}")))), 255)
     phone = cut(ustrip(first_nonempty(extract(F.col("html"), R.PH_TEL), extract(F.col("html"), R.PH_TEL_LOOSE))), 20)
@@ -305,7 +302,23 @@ def yell_pages(pages: DataFrame) -> DataFrame:
                                                           F.col("_r"), F.lit(". Reviews: "), n), 1000))
     out = out.withColumn("notes", cut(F.concat(F.lit("Yell.com. Postcode: "), F.col("postcode"), F.lit(". Rating: "),
                                                F.col("_r"), F.lit("/5 ("), n, F.lit(" reviews)")), 500))
-    return latest_per_url(out.drop("html", "_r")).withColumn("source_platform", F.lit("yell"))
+    return out.drop("html", "_r").withColumn("source_platform", F.lit("yell"))
+
+
+def contractor_capture_fields(pages: DataFrame) -> DataFrame:
+    """Fields of every directory capture, tagged with its profile."""
+    return checkatrade_capture_fields(pages).withColumn("profile", F.lit("checkatrade")).unionByName(
+        yell_capture_fields(pages).withColumn("profile", F.lit("yell")))
+
+
+def checkatrade_pages(pages: DataFrame) -> DataFrame:
+    """Each Checkatrade URL's latest capture, with every field."""
+    return latest_capture(checkatrade_capture_fields(pages), keys=("source_url",))
+
+
+def yell_pages(pages: DataFrame) -> DataFrame:
+    """Each Yell URL's latest status-200 capture, with every field."""
+    return latest_capture(yell_capture_fields(pages), keys=("source_url",))
 
 
 def accepted_contractors(extracted: DataFrame) -> DataFrame:

@@ -116,7 +116,12 @@ def capped_frontier(pages: DataFrame, page_caps: dict = PAGE_CAPS, run_caps: dic
     first-seen step is an aggregation, so a URL repeated on many pages
     costs one row after map-side combining.
     """
-    links = page_links(pages).withColumn("run_date", F.to_date("fetched_at"))
+    return capped_frontier_from_links(page_links(pages), page_caps, run_caps)
+
+
+def capped_frontier_from_links(links: DataFrame, page_caps: dict = PAGE_CAPS, run_caps: dict = RUN_CAPS) -> DataFrame:
+    """``capped_frontier`` over already extracted search-page links."""
+    links = links.withColumn("run_date", F.to_date("fetched_at"))
     page_cap = _cap_for(F.col("profile"), page_caps)
     links = links.filter(page_cap.isNull() | (F.col("link_pos") <= page_cap))
     first = links.groupBy("profile", "run_date", "url").agg(F.min(F.struct("page_seq", "link_pos")).alias("_at"))

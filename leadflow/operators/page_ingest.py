@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.operators import extract as X
-from leadflow.operators.frontier import capped_frontier, page_links
+from leadflow.operators.frontier import capped_frontier_from_links, page_links
 from leadflow.session import cut_lineage
 from leadflow.operators.ingest import CUSTOMER_LOAD_COLUMNS, first_per_key, load_summary, new_by_key, \
     staged_violations, parse_posted
 
-CONTRACTOR_PROFILES = [("checkatrade", X.checkatrade_pages), ("yell", X.yell_pages)]
+CONTRACTOR_PROFILES = ["checkatrade", "yell"]
 
 
 def customer_candidates(pages: DataFrame) -> DataFrame:
@@ -26,8 +26,12 @@ def customer_candidates(pages: DataFrame) -> DataFrame:
     small match table is checkpointed, so the HTML is read once; the
     profiles then finish their fields from the matches.
     """
-    kept = capped_frontier(pages).select("profile", F.col("url").alias("source_url")).distinct()
-    matches = cut_lineage(X.customer_matches(pages))
+    return customer_candidates_from(page_links(pages), cut_lineage(X.customer_matches(pages)))
+
+
+def customer_candidates_from(links: DataFrame, matches: DataFrame) -> DataFrame:
+    """Candidates from search-page links and each URL's latest raw matches."""
+    kept = capped_frontier_from_links(links).select("profile", F.col("url").alias("source_url")).distinct()
     parts = []
     for rank, (profile, finish) in enumerate(X.CUSTOMER_PROFILES):
         rows = finish(matches.where(F.col("profile") == profile)).select(*CUSTOMER_LOAD_COLUMNS)
@@ -53,12 +57,17 @@ def load_customer_pages(cand: DataFrame, customers: DataFrame) -> dict:
 
 def contractor_candidates(pages: DataFrame) -> DataFrame:
     """Directory pages some search page of the same profile links to."""
-    linked = page_links(pages).select("profile", F.col("url").alias("source_url")).distinct()
+    return contractor_candidates_from(page_links(pages), X.latest_capture(X.contractor_capture_fields(pages)))
+
+
+def contractor_candidates_from(links: DataFrame, fields: DataFrame) -> DataFrame:
+    """Candidates from search-page links and each URL's latest directory fields."""
+    linked = links.select("profile", F.col("url").alias("source_url")).distinct()
     parts = []
-    for rank, (profile, job) in enumerate(CONTRACTOR_PROFILES):
-        rows = job(pages).join(linked.where(F.col("profile") == profile).select("source_url"), "source_url",
-                               "left_semi")
-        parts.append(rows.withColumn("profile_rank", F.lit(rank)))
+    for rank, profile in enumerate(CONTRACTOR_PROFILES):
+        rows = fields.where(F.col("profile") == profile).join(
+            linked.where(F.col("profile") == profile).select("source_url"), "source_url", "left_semi")
+        parts.append(rows.drop("profile").withColumn("profile_rank", F.lit(rank)))
     return parts[0].unionByName(parts[1])
 
 

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.timeutil import DEFAULT_AS_OF
+from leadflow.operators import extract as X
 from leadflow.operators import ingest, page_ingest
+from leadflow.operators.frontier import page_links
 from leadflow.operators.classify import opted_out
 from leadflow.session import run_folder
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import read_table, valid_text
 from leadflow.streaming.common import latest_per_key, read_epochs, run_until_done, stream_table, write_epoch
 
 
@@ -68,17 +70,28 @@ def page_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigg
                        max_files_per_trigger: int | None = None):
     """Extract leads from newly captured pages, adding only unseen URLs.
 
-    Each micro-batch's captures are kept; links and detail pages may arrive
-    in any order, so candidates are recomputed over all captures kept so
-    far and only URLs never inserted before are added.
+    Each capture's HTML is read once, in the micro-batch that brings it:
+    the batch adds its search-page links, raw customer matches and
+    directory fields to small state tables.  Links and detail pages may
+    arrive in any order, so candidates are then rebuilt from the state
+    (latest capture per URL, frontier caps over all links) and only URLs
+    never inserted before are added.
     """
     customers = read_table(spark, tables_dir, "customer_leads")
     contractors = read_table(spark, tables_dir, "contractor_leads")
-    captures_dir, added_dir, summary_dir = f"{out_dir}/captures", f"{out_dir}/added", f"{out_dir}/summary"
+    state = {name: f"{out_dir}/state/{name}" for name in ("links", "matches", "fields")}
+    added_dir, summary_dir = f"{out_dir}/added", f"{out_dir}/summary"
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, captures_dir, epoch_id)
-        pages = read_epochs(spark, captures_dir).where(F.col("epoch") <= epoch_id).drop("epoch")
+        batch = batch.withColumn("html", valid_text(F.col("html")))
+        write_epoch(page_links(batch), state["links"], epoch_id)
+        write_epoch(X.customer_capture_matches(batch), state["matches"], epoch_id)
+        write_epoch(X.contractor_capture_fields(batch), state["fields"], epoch_id)
+
+        def upto(name):
+            return read_epochs(spark, state[name]).where(F.col("epoch") <= epoch_id).drop("epoch")
+
+        links = upto("links")
         earlier = read_epochs(spark, added_dir, before=epoch_id)
 
         def known(table: DataFrame, name: str) -> DataFrame:
@@ -87,10 +100,12 @@ def page_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigg
                 return base
             return base.unionByName(earlier.where(F.col("lead_table") == name).select("source_url"))
 
-        cust = page_ingest.load_customer_pages(page_ingest.customer_candidates(pages),
-                                               known(customers, "customer_leads"))
-        cont = page_ingest.load_contractor_pages(page_ingest.contractor_candidates(pages),
-                                                 known(contractors, "contractor_leads"))
+        cust = page_ingest.load_customer_pages(
+            page_ingest.customer_candidates_from(links, X.latest_capture(upto("matches"))),
+            known(customers, "customer_leads"))
+        cont = page_ingest.load_contractor_pages(
+            page_ingest.contractor_candidates_from(links, X.latest_capture(upto("fields"))),
+            known(contractors, "contractor_leads"))
         rows = cust["added"].select(F.lit("customer_leads").alias("lead_table"), "source_url", "source_platform") \
             .unionByName(cont["added"].select(F.lit("contractor_leads").alias("lead_table"), "source_url",
                                               "source_platform"))

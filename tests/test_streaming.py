@@ -104,3 +104,25 @@ def test_current_status_ignores_redelivery(spark):
                                      "delivered_at timestamp_ntz")
     r = feed.current_status(df).first()
     assert (r.status, r.deleted, r.changes) == ("sent", False, 3)
+
+
+def test_page_stream_equals_batch_across_restart(spark, sf001, tables, tmp_path):
+    from leadflow.operators import page_ingest
+    from leadflow.sources.tables import read_pages
+    _copy(sf001, tables, "customer_leads")
+    _copy(sf001, tables, "contractor_leads")
+    rest = _split_table(sf001, tables, "page_captures", ["page_seq", "capture_id"])
+    out = str(tmp_path / "out")
+    run_until_done(jobs.page_ingest_stream(spark, tables, out))
+    _add_rest(rest, tables, "page_captures")
+    run_until_done(jobs.page_ingest_stream(spark, tables, out))
+    got = [(r.lead_table, r.source_url) for r in read_epochs(spark, f"{out}/added").collect()]
+    assert len(got) == len(set(got))
+    pages = read_pages(spark, sf001)
+    cust = page_ingest.load_customer_pages(page_ingest.customer_candidates(pages),
+                                           read_table(spark, sf001, "customer_leads"))["added"]
+    cont = page_ingest.load_contractor_pages(page_ingest.contractor_candidates(pages),
+                                             read_table(spark, sf001, "contractor_leads"))["added"]
+    expected = {("customer_leads", r.source_url) for r in cust.collect()} | \
+        {("contractor_leads", r.source_url) for r in cont.collect()}
+    assert set(got) == expected
