@@ -30,7 +30,7 @@ def outreach_queue_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     out = RunOutputs(spark, "outreach_queue_run", out_dir)
     res = outreach.queue_outreach(t.contractor_leads, t.do_not_contact, as_of, message)
     queued = out.write(res["messages"], "queued")
-    out.write(t.outreach_logs.unionByName(res["log_rows"]), "outreach_logs.parquet")
+    out.append(res["log_rows"], "outreach_logs.parquet")
     out.write(res["next_contractors"], "contractor_leads.parquet")
     return queued.select("lead_id", "lead_type", "channel", "message_template", "message_body", "delivery_status",
                          "sent_at", "queue_rank")

@@ -1,8 +1,10 @@
 """Where runnable jobs write what they produce.
 
 Each run writes into its own new folder (by default under the session's
-checkpoint root): appended rows, next versions of changed tables, rows set
-aside with reasons, backups and summaries.  Results are read back from the
+checkpoint root): rows to append to a stored table (written as
+``<table>.parquet`` holding only the new rows), whole next versions of
+tables whose rows change, rows set aside with reasons, backups and
+summaries.  Results are read back from the
 written files, which also cuts the lineage of long jobs.
 """
 
