@@ -30,12 +30,17 @@ def customer_candidates(pages: DataFrame) -> DataFrame:
 
 
 def customer_candidates_from(links: DataFrame, matches: DataFrame) -> DataFrame:
-    """Candidates from search-page links and each URL's latest raw matches."""
+    """Candidates from search-page links and each URL's latest raw matches.
+
+    The matches are narrowed to the frontier with one semi join on
+    (profile, url) and checkpointed, so the nine profiles finish from a
+    small table instead of each joining the frontier again.
+    """
     kept = capped_frontier_from_links(links).select("profile", F.col("url").alias("source_url")).distinct()
+    in_frontier = cut_lineage(matches.join(kept, ["profile", "source_url"], "left_semi"))
     parts = []
     for rank, (profile, finish) in enumerate(X.CUSTOMER_PROFILES):
-        rows = finish(matches.where(F.col("profile") == profile)).select(*CUSTOMER_LOAD_COLUMNS)
-        rows = rows.join(kept.where(F.col("profile") == profile).select("source_url"), "source_url", "left_semi")
+        rows = finish(in_frontier.where(F.col("profile") == profile)).select(*CUSTOMER_LOAD_COLUMNS)
         parts.append(rows.withColumn("profile_rank", F.lit(rank)))
     out = parts[0]
     for p in parts[1:]:
