@@ -4,8 +4,9 @@ Two contractors are linked when they share a phone, e-mail, or name plus
 locality key.  Keys shared by implausibly many rows (a site placeholder
 number, a default town) would join unrelated leads and make one giant hot
 group, so they are ignored above a threshold.  Components are found by
-min-label propagation through the keys: each iteration is two aggregations and
-two joins, the labels are checkpointed to cut lineage, and the loop stops
+min-label propagation through the keys plus one pointer jump (each label
+takes its label's label): each iteration is two aggregations and three joins,
+the labels are checkpointed to cut lineage, and the loop stops
 when no label changes (or fails after ``max_iterations``).  Each iteration brings
 back a single yes-or-no answer.
 """
@@ -43,8 +44,13 @@ def components(pairs: DataFrame, max_iterations: int = 100) -> DataFrame:
     for _ in range(max_iterations):
         key_min = pairs.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kmin"))
         cand = pairs.join(key_min, "key").groupBy("id").agg(F.min("_kmin").alias("_cand"))
-        best = F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label")))
-        nxt = cut_lineage(labels.join(cand, "id", "left").select(
+        hop = labels.join(cand, "id", "left").select(
+            "id", "label", F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label"))).alias("_hop"))
+        # The label of a label lies in the same component, so following it
+        # is safe and halves the remaining chain length each iteration.
+        via = labels.select(F.col("id").alias("_hop"), F.col("label").alias("_via"))
+        best = F.least(F.col("_hop"), F.coalesce(F.col("_via"), F.col("_hop")))
+        nxt = cut_lineage(hop.join(via, "_hop", "left").select(
             "id", best.alias("label"), (best != F.col("label")).alias("_changed")))
         labels = nxt.select("id", "label")
         if nxt.where("_changed").isEmpty():

@@ -90,3 +90,22 @@ def test_groups_match_union_find(spark, sf001):
     expected = brute_force(pd.read_parquet(f"{sf001}/contractor_leads.parquet"))
     assert got == expected
     assert len(got) > 0
+
+
+def test_long_chain_settles_in_few_iterations(spark):
+    """A chain of 200 contractors, linked alternately by phone and e-mail
+    (made-up values), with the smallest id at one end: one hop per iteration
+    would need 199 iterations; following labels of labels needs far fewer."""
+    from datetime import datetime
+
+    from tests.test_cases import contractors
+
+    n = 200
+    rows = [{"id": f"c{i:04d}", "company_name": f"Chain Firm {i}", "phone": f"0700 {i // 2:06d}",
+             "email": f"chain{(i + 1) // 2}@example.test", "contact_status": "new",
+             "created_at": datetime(2025, 1, 1)} for i in range(n)]
+    groups = dedup.duplicate_groups(contractors(spark, rows), max_iterations=15).collect()
+    assert len(groups) == n
+    assert {g["group_id"] for g in groups} == {"c0000"}
+    assert sum(g["survivor"] for g in groups) == 1
+    assert Counter(g["new_status"] for g in groups) == Counter({"new": 1, "invalid": n - 1})
