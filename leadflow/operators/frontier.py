@@ -142,18 +142,22 @@ def latest_detail_captures(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("captures"))
 
 
-def detail_page_match(pages: DataFrame) -> DataFrame:
-    """Pair each linked listing with its latest captured detail page."""
-    linked = page_links(pages).select("profile", "url").distinct()
+def detail_page_match(pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Pair each linked listing with its latest captured detail page.
+
+    ``links`` are the already extracted search-page links, if any, so the
+    search-page HTML is not read again.
+    """
+    linked = (page_links(pages) if links is None else links).select("profile", "url").distinct()
     matched = linked.join(latest_detail_captures(pages), ["profile", "url"], "left")
     return matched.select("profile", "url", F.col("_latest.capture_id").alias("capture_id"),
                           F.coalesce(F.col("captures"), F.lit(0)).alias("captures"),
                           F.col("_latest.status").alias("status"))
 
 
-def uncaptured_link_count(pages: DataFrame) -> DataFrame:
+def uncaptured_link_count(pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """One row: how many linked listings were never captured."""
-    return detail_page_match(pages).agg(F.count_if(F.col("capture_id").isNull()).alias("uncaptured"))
+    return detail_page_match(pages, links).agg(F.count_if(F.col("capture_id").isNull()).alias("uncaptured"))
 
 
 def search_frontier(sources: DataFrame, pages: int = 5) -> DataFrame:

@@ -19,14 +19,16 @@ from leadflow.operators.ingest import CUSTOMER_LOAD_COLUMNS, first_per_key, load
 CONTRACTOR_PROFILES = ["checkatrade", "yell"]
 
 
-def customer_candidates(pages: DataFrame) -> DataFrame:
+def customer_candidates(pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Extracted adverts of pages the frontier keeps, tagged with profile priority.
 
     The detail pages of all nine profiles are matched in one scan and the
     small match table is checkpointed, so the HTML is read once; the
-    profiles then finish their fields from the matches.
+    profiles then finish their fields from the matches.  ``links`` are the
+    already extracted search-page links, if any.
     """
-    return customer_candidates_from(page_links(pages), cut_lineage(X.customer_matches(pages)))
+    links = page_links(pages) if links is None else links
+    return customer_candidates_from(links, cut_lineage(X.customer_matches(pages)))
 
 
 def customer_candidates_from(links: DataFrame, matches: DataFrame) -> DataFrame:
