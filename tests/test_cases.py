@@ -276,6 +276,15 @@ def test_mark_sent_and_failed(spark):
     assert failed["m1"] == ("failed", datetime(2025, 1, 1)) and failed["m2"] == ("delivered", datetime(2025, 1, 2))
 
 
+def test_lookup_contractors_by_id(spark):
+    c = contractors(spark, [{"id": "a", "company_name": "Alpha"}, {"id": "b", "company_name": "Beta"},
+                            {"id": None, "company_name": "No id"}])
+    ids = spark.createDataFrame([("a",), ("a",), ("zz",), (None,)], "id string")
+    rows = search.lookup_contractors(c, ids).collect()
+    assert [(r.id, r.company_name) for r in rows] == [("a", "Alpha")]
+    assert rows[0].asDict().keys() == {f.name for f in CONTRACTOR_LEADS.fields}
+
+
 def test_lead_json_backup_round_trip(spark, tmp_path):
     from leadflow.schemas import STAGED_LEAD_FIELDS
     from leadflow.sources.tables import read_lead_json, write_lead_json
