@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.ranking import rank_within, running_sum_within
+from leadflow.operators.reports import count_where, round_ratio_1
 
 # Per-page caps (first n links of a search page, repeats included).
 PAGE_CAPS = {"freeads_services": 10, "friday_ad": 10, "gumtree_wanted": 10,
@@ -171,3 +172,38 @@ def search_frontier(sources: DataFrame, pages: int = 5) -> DataFrame:
     url = F.when((F.col("source_type") == "directory") & (F.col("page_no") == 1), F.col("source_url")) \
         .otherwise(F.concat(F.col("source_url"), F.lit("&page="), F.col("page_no").cast("string")))
     return expanded.select("source_id", F.col("page_no").cast("int").alias("page_no"), url.alias("search_url"))
+
+
+def crawl_yield(pages: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per site profile and capture day: pages captured, links found, leads stored.
+
+    ``leads`` holds ``source_url`` and ``lead_score`` of stored leads of
+    either table.  A stored lead counts on the day its URL was first captured
+    as a detail page of the profile.  Leads are counted per URL before the
+    join, so a URL stored many times costs one row; the three parts meet in
+    one aggregation, so null profiles and days stay their own groups.
+    """
+    keys = ["profile", "capture_date"]
+    day = F.to_date("fetched_at").alias("capture_date")
+    zero = F.lit(0).cast("long")
+    captured = pages.groupBy("profile", day).agg(
+        count_where(F.col("page_kind") == "search").alias("search_pages"),
+        count_where(F.col("page_kind") == "detail").alias("detail_pages"))
+    found = page_links(pages).groupBy("profile", day).agg(
+        F.count(F.lit(1)).alias("links_found"), F.count_distinct("url").alias("unique_links"))
+    first = pages.filter((F.col("page_kind") == "detail") & F.col("url").isNotNull()) \
+        .groupBy("profile", "url").agg(F.min("fetched_at").alias("fetched_at"))
+    per_url = leads.filter(F.col("source_url").isNotNull()).groupBy(F.col("source_url").alias("url")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("lead_score").cast("long")).alias("_s"),
+        F.count("lead_score").alias("_k"))
+    stored = first.join(per_url, "url").groupBy("profile", day).agg(
+        F.sum("_n").alias("leads_stored"), F.sum("_s").alias("_s"), F.sum("_k").alias("_k"))
+    cols = ["search_pages", "detail_pages", "links_found", "unique_links", "leads_stored", "_s", "_k"]
+
+    def part(df):
+        return df.select(*keys, *[F.coalesce(F.col(n).cast("long"), zero).alias(n) if n in df.columns
+                                  else zero.alias(n) for n in cols])
+
+    both = part(captured).unionByName(part(found)).unionByName(part(stored))
+    out = both.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in cols])
+    return out.select(*keys, *cols[:5], round_ratio_1(F.col("_s"), F.col("_k")).alias("avg_score"))

@@ -27,10 +27,13 @@ def round_mean_1(values: Column) -> Column:
     Uses exact integer arithmetic on the sum and count, so the rounding is
     that of the exact mean, not of its binary approximation.
     """
-    s = F.sum(values.cast("long"))
-    n = F.count(values)
-    q = F.floor((F.abs(s) * 20 + n) / (n * 2))
-    return F.when(n > 0, F.signum(s) * q / F.lit(10.0)).cast("double")
+    return round_ratio_1(F.sum(values.cast("long")), F.count(values))
+
+
+def round_ratio_1(total: Column, n: Column) -> Column:
+    """``total / n`` of integers rounded half away from zero to one decimal; null when ``n`` is 0."""
+    q = F.floor((F.abs(total) * 20 + n) / (n * 2))
+    return F.when(n > 0, F.signum(total) * q / F.lit(10.0)).cast("double")
 
 
 def share_pct(count: Column, total: Column) -> Column:

@@ -22,6 +22,14 @@ def link_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.link_yield(_pages(spark, tables_dir))
 
 
+def crawl_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sites and days give pages, links and stored leads, and of what score."""
+    t = Tables(spark, tables_dir)
+    leads = t.contractor_leads.select("source_url", "lead_score").unionByName(
+        t.customer_leads.select("source_url", "lead_score"))
+    return ops.crawl_yield(_pages(spark, tables_dir), leads)
+
+
 def capped_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.capped_frontier(_pages(spark, tables_dir))
 

@@ -67,3 +67,66 @@ def test_yell(pages, pdf):
 
 def test_listing_links(pages, pdf):
     _same(frontier.listing_links(pages), B.listing_links(pdf), ["capture_id", "link_pos"])
+
+
+def _crawl_yield_rows(folder):
+    """Crawl yield computed row by row with pandas and plain Python."""
+    pdf = pd.read_parquet(f"{folder}/page_captures.parquet")
+    leads = pd.concat([pd.read_parquet(f"{folder}/{t}.parquet", columns=["source_url", "lead_score"])
+                       for t in ("contractor_leads", "customer_leads")])
+
+    def day(ts):
+        return None if ts is None or pd.isna(ts) else pd.Timestamp(ts).date()
+
+    def profile(p):
+        return None if p is None or (isinstance(p, float) and math.isnan(p)) else p
+
+    groups = {}
+
+    def g(k):
+        return groups.setdefault(k, dict(search_pages=0, detail_pages=0, links_found=0, unique=set(),
+                                          leads_stored=0, s=0, k=0))
+
+    by_capture = {}
+    for r in pdf.itertuples():
+        k = (profile(r.profile), day(r.fetched_at))
+        by_capture[r.capture_id] = k
+        g(k)["search_pages"] += r.page_kind == "search"
+        g(k)["detail_pages"] += r.page_kind == "detail"
+    for link in B.listing_links(pdf):
+        e = g(by_capture[link["capture_id"]])
+        e["links_found"] += 1
+        e["unique"].add(link["url"])
+    first = {}
+    for r in pdf[(pdf.page_kind == "detail") & pdf.url.notna()].itertuples():
+        key = (profile(r.profile), r.url)
+        ts = None if pd.isna(r.fetched_at) else r.fetched_at
+        if key not in first or (ts is not None and (first[key] is None or ts < first[key])):
+            first[key] = ts
+    for (prof, url), ts in first.items():
+        rows = leads[leads.source_url == url]
+        if len(rows):
+            e = g((prof, day(ts)))
+            e["leads_stored"] += len(rows)
+            scores = [int(v) for v in rows.lead_score if not pd.isna(v)]
+            e["s"] += sum(scores)
+            e["k"] += len(scores)
+    out = []
+    for (prof, d), e in groups.items():
+        avg = None
+        if e["k"]:
+            q = (abs(e["s"]) * 20 + e["k"]) // (2 * e["k"])
+            avg = (1 if e["s"] > 0 else -1 if e["s"] < 0 else 0) * q / 10.0
+        out.append(dict(profile=prof, capture_date=d, search_pages=e["search_pages"], detail_pages=e["detail_pages"],
+                        links_found=e["links_found"], unique_links=len(e["unique"]),
+                        leads_stored=e["leads_stored"], avg_score=avg))
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_crawl_yield(spark, which, request):
+    from leadflow.plans import pages as page_jobs
+
+    folder = request.getfixturevalue(which)
+    got = page_jobs.crawl_yield(spark, folder)
+    _same(got, _crawl_yield_rows(folder), ["profile", "capture_date"])
