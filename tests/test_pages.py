@@ -130,3 +130,33 @@ def test_crawl_yield(spark, which, request):
     folder = request.getfixturevalue(which)
     got = page_jobs.crawl_yield(spark, folder)
     _same(got, _crawl_yield_rows(folder), ["profile", "capture_date"])
+
+
+def test_crawl_yield_null_groups_and_repeats(spark):
+    """Made-up captures: a null profile, a null fetch time, a URL captured
+    twice, a link repeated on its search page, and a stored URL twice."""
+    from datetime import date, datetime
+
+    from leadflow.schemas import PAGE_CAPTURES
+
+    site = "https://www.gumtree.example"
+    html = '<a href="/p/a/1">A</a> <a href="/p/a/1">A again</a> <a href="/p/b/2">B</a>'
+    pages_df = spark.createDataFrame([
+        (1, f"{site}/search?q=x", "gumtree", "search", 1, 200, html, datetime(2025, 1, 1, 10)),
+        (2, f"{site}/p/a/1", "gumtree", "detail", 2, 200, "<h1>A</h1>", datetime(2025, 1, 2, 9)),
+        (3, f"{site}/p/a/1", "gumtree", "detail", 3, 200, "<h1>A</h1>", datetime(2025, 1, 1, 11)),
+        (4, "https://other.example/p/c/3", None, "detail", 4, 200, "<h1>C</h1>", datetime(2025, 1, 3, 8)),
+        (5, f"{site}/p/b/2", "gumtree", "detail", 5, 200, "<h1>B</h1>", None),
+    ], PAGE_CAPTURES)
+    leads = spark.createDataFrame([(f"{site}/p/a/1", 7), (f"{site}/p/a/1", None), ("https://other.example/p/c/3", 4),
+                                   (f"{site}/p/b/2", 5), ("https://never.example/x", 9)],
+                                  "source_url string, lead_score int")
+    got = {(r.profile, r.capture_date): (r.search_pages, r.detail_pages, r.links_found, r.unique_links,
+                                         r.leads_stored, r.avg_score)
+           for r in frontier.crawl_yield(pages_df, leads).collect()}
+    assert got == {
+        ("gumtree", date(2025, 1, 1)): (1, 1, 3, 2, 2, 7.0),
+        ("gumtree", date(2025, 1, 2)): (0, 1, 0, 0, 0, None),
+        (None, date(2025, 1, 3)): (0, 1, 0, 0, 1, 4.0),
+        ("gumtree", None): (0, 1, 0, 0, 1, 5.0),
+    }
