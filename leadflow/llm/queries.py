@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, exact_dedup, mixing, site_style, topk, toxicity, url_rules
+from leadflow.llm import bpe, exact_dedup, fuzzy_lines, minhash, mixing, site_style, topk, toxicity, url_rules
 from leadflow.llm.common import read, text_or_empty
 
 SITE_RULES = [url_rules.site_rule("block", "net/"), url_rules.site_rule("allow", "example.net/en/"),
@@ -78,3 +78,13 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
         "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     return topk.top_k(rows.select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document its class of near copies and whether it is the one that stays."""
+    return minhash.near_duplicates(read(spark, sf_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats or nearly repeats."""
+    return fuzzy_lines.dedup_lines(read(spark, sf_dir, "documents").select("doc_id", "text"))
