@@ -41,13 +41,23 @@ def components(links: DataFrame, labels: DataFrame | None = None) -> DataFrame:
             return now
 
 
+def pairs_apart(state: DataFrame) -> DataFrame:
+    """Pairs (a, b) of rows of a bucket that lie in different parts."""
+    own = [c for c in state.columns if c not in ("bucket", "id", "part", "weight", "largest", "first", "all")]
+    side = lambda s: state.select("bucket", F.col("id").alias(s), F.col("part").alias(f"part_{s}"), *[F.col(c).alias(f"{c}_{s}") for c in own])
+    return side("a").join(side("b"), "bucket").where("part_a != part_b and a < b")
+
+
 def link_buckets(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
-                 verify: Callable[[DataFrame, DataFrame], DataFrame], rounds: int = 6) -> tuple[DataFrame, DataFrame | None]:
+                 verify: Callable[[DataFrame, DataFrame], DataFrame], rounds: int = 3,
+                 rest: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Verified links (a, b) and the components (id, label) of the distinct ``members`` (bucket, id).
 
     ``contents`` gets the ids that share a bucket and returns what ``verify``
-    needs to compare them; ``verify`` gets that and pairs (a, b), and keeps the similar ones.  The
-    components are those of all similar pairs that share a bucket; items
+    needs to compare them; ``verify`` gets that and pairs (a, b), and keeps the similar ones.
+    ``rest`` may pick the last pairs itself from (bucket, id, part, all), where
+    rows of equal part are connected and ``all`` counts the bucket's members.
+    The components are those of all similar pairs that share a bucket; items
     without a link are not listed, and with no shared bucket there are none.
     """
     size = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -68,12 +78,10 @@ def link_buckets(members: DataFrame, contents: Callable[[DataFrame], DataFrame],
         left = buckets.agg(F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2).alias("pairs"), F.sum("all").alias("rows")).first()
         if not left["pairs"]:
             break
-        state = stored(state.join(buckets.select("bucket", "largest", "first"), "bucket"), "bucket-members")
+        state = stored(state.join(buckets.select("bucket", "largest", "first", "all"), "bucket"), "bucket-members")
         last = step == rounds or left["pairs"] <= 2 * left["rows"]
         if last:
-            other = state.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"))
-            pairs = (state.where("part != largest").select("bucket", F.col("id").alias("a"), "part").join(other, "bucket")
-                     .where("part != part_b"))
+            pairs = (rest or pairs_apart)(state)
         else:
             if step:
                 outside = state.where("part != largest").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("lead"))

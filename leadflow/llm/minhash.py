@@ -16,13 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.bpe import slices
 from leadflow.llm.common import stored, text_or_empty
-from leadflow.llm.links import link_buckets
+from leadflow.llm.links import link_buckets, pairs_apart
 
 RARE = 1000  # a shingle is frequent if more than one document in so many holds it
 BASE = 0x9E3779B97F4A7C15
@@ -146,6 +147,18 @@ def samples(owner: np.ndarray, value: np.ndarray, weight: np.ndarray, n: int) ->
     return out
 
 
+def alike(group: pd.DataFrame, least: int) -> pd.DataFrame:
+    """Pairs of rows in different parts whose samples agree at ``least`` times or more."""
+    drawn = np.stack(group["samples"])
+    ids, parts = group["id"].to_numpy(), group["part"].to_numpy()
+    found = []
+    for i in range(len(ids) - 1):
+        near = np.flatnonzero(((drawn[i + 1:] == drawn[i]).sum(1) >= least) & (parts[i + 1:] != parts[i])) + i + 1
+        found.append(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1))
+    found = np.concatenate(found) if found else np.empty((0, 2), np.int64)
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, ``class_id``, ``class_size``, ``n_links`` and ``kept``.
@@ -168,22 +181,23 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 12, ro
         for batch in batches:
             for part in slices(batch, "text"):
                 owner, value, count = shingles(part["text"].to_pylist())
-                keys = [None] * part.num_rows
+                keys, draws = [None] * part.num_rows, [None] * part.num_rows
                 if len(owner):
                     drawn = samples(owner, value, weigh(value, count), bands * rows)
                     band_keys = np.zeros((bands, drawn.shape[1]), np.uint64)
                     for j in range(rows):
                         band_keys = mix(band_keys * np.uint64(BASE) + drawn[j::rows] + np.uint64(1))
                     band_keys = mix(band_keys + np.arange(bands, dtype=np.uint64)[:, None]).T.view(np.int64)
-                    for i, k in zip(np.unique(owner), band_keys):
-                        keys[i] = k
-                yield pa.RecordBatch.from_arrays([part["id"], part["item"], pa.array(keys, pa.list_(pa.int64()))], ["id", "item", "bands"])
+                    for i, k, d in zip(np.unique(owner), band_keys, drawn.astype(np.uint32).view(np.int32).T):
+                        keys[i], draws[i] = k, d
+                yield pa.RecordBatch.from_arrays([part["id"], part["item"], pa.array(keys, pa.list_(pa.int64())),
+                                                  pa.array(draws, pa.list_(pa.int32()))], ["id", "item", "bands", "samples"])
 
     texts = rows_in.withColumn("item", F.xxhash64("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    signed = stored(texts.mapInArrow(band, f"id {id_type}, item long, bands array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(band, f"id {id_type}, item long, bands array<long>, samples array<int>"), "signatures")
     items = stored(signed.groupBy("item").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"),
-                                              F.first("bands").alias("bands")), "distinct-texts")
+                                              F.first("bands").alias("bands"), F.first("samples").alias("samples")), "distinct-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,12 +224,27 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 12, ro
         side = lambda s: known.select(F.col("item").alias(s), F.col("text").alias(f"text_{s}"))
         return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
-    links, labels = link_buckets(items.select(F.explode("bands").alias("bucket"), F.col("item").alias("id")), contents, verify)
+    # Samples of similar texts agree threshold * n times on average; three and a half deviations less is the least.
+    n = bands * rows
+    least = max(1, int(n * threshold - 3.5 * (n * threshold * (1 - threshold)) ** 0.5))
+
+    def rest(state: DataFrame) -> DataFrame:
+        """Pairs in different parts whose samples agree often enough; large buckets are searched in square blocks."""
+        rows_ = stored(state.select("bucket", "id", "part", "all").join(items.select(F.col("item").alias("id"), "samples"), "id"), "bucket-samples")
+        agree = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))
+        few = pairs_apart(rows_.where(F.col("all") <= 32)).where(agree >= least).select("a", "b")
+        blocks = F.ceil(F.col("all") / 256).cast("int")
+        many = rows_.where(F.col("all") > 32).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        many = (many.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
+        return few.union(many.groupBy("bucket", "i", "j").applyInPandas(lambda group: alike(group, least), "a long, b long"))
+
+    links, labels = link_buckets(items.select(F.explode("bands").alias("bucket"), F.col("item").alias("id")), contents, verify, rest=rest)
     if labels is None:
         grouped = items.select("item", F.col("item").alias("label"), F.lit(0).cast("long").alias("n_links"), "first", "copies")
     else:
         degree = links.distinct().select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n_links"))
-        grouped = (items.drop("bands").join(labels.withColumnRenamed("id", "item"), "item", "left").join(degree, "item", "left")
+        grouped = (items.drop("bands", "samples").join(labels.withColumnRenamed("id", "item"), "item", "left").join(degree, "item", "left")
                    .select("item", F.coalesce("label", "item").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "first", "copies"))
     grouped = stored(grouped, "document-classes")
     classes = grouped.groupBy("label").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))

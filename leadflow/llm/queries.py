@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, exact_dedup, fuzzy_lines, minhash, mixing, site_style, topk, toxicity, url_rules
+from leadflow.llm import bpe, exact_dedup, fuzzy_lines, minhash, mixing, repeats, site_style, topk, toxicity, url_rules
 from leadflow.llm.common import read, text_or_empty
 
 SITE_RULES = [url_rules.site_rule("block", "net/"), url_rules.site_rule("allow", "example.net/en/"),
@@ -88,3 +88,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats or nearly repeats."""
     return fuzzy_lines.dedup_lines(read(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier."""
+    left = repeats.remove_repeats(read(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
