@@ -1,7 +1,8 @@
 """Removing repeated and nearly repeated lines.
 
 Lines are normalised to lower-case words.  A line's SimHash has a bit set
-where most hashes of its words have it; similar lines differ in few bits.
+where most hashes of its longer words have it (short words are so common that
+they make unlike lines agree); similar lines differ in few bits.
 The 64 bits are cut into four blocks and lines sharing any two are compared,
 so no pair that differs in up to two bits is missed, and most that differ in a
 few more are found.  Pairs are verified by edit similarity, and of every
@@ -19,6 +20,9 @@ from leadflow.llm.common import stored, text_or_empty
 from leadflow.llm.links import link_buckets
 
 BITS, BLOCKS, SHARED = 64, 4, 2
+LONG_WORD = 5  # letters; a line of fewer than three such words counts all its words
+MOST_BITS = 14  # a pair that differs in more bits is not compared as text
+FEW_EDITS = 32
 LANES = 3  # counters of 21 bits in one sum, enough for lines of two million words
 
 
@@ -64,10 +68,13 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
     count as one document; the null id comes first.
     """
     lines = text_lines(docs, id_col, text_col)
-    hashed = (lines.select("id", "pos", "line", F.explode(F.split("words", " ")).alias("word"))
-              .groupBy("id", "pos", "line").agg(F.count(F.lit(1)).alias("n"), *bit_sums(F.xxhash64("word"))))
-    signed = stored(hashed.select("id", "pos", "line", "n", *[block(b, F.col("n")).cast("int").alias(f"b{b}") for b in range(BLOCKS)]), "line-hashes")
-    distinct = (signed.where(F.col("n") >= least_words).groupBy("line").agg(*[F.min(f"b{b}").alias(f"b{b}") for b in range(BLOCKS)]))
+    every = F.split("words", " ")
+    long = F.filter(every, lambda word: F.length(word) >= LONG_WORD)
+    hashed = (lines.select("id", "pos", "line", F.size(every).alias("n_words"), F.explode(F.when(F.size(long) >= 3, long).otherwise(every)).alias("word"))
+              .groupBy("id", "pos", "line", "n_words").agg(F.count(F.lit(1)).alias("n"), *bit_sums(F.xxhash64("word"))))
+    signed = stored(hashed.select("id", "pos", "line", "n_words", *[block(b, F.col("n")).cast("int").alias(f"b{b}") for b in range(BLOCKS)]), "line-hashes")
+    distinct = stored(signed.where(F.col("n_words") >= least_words).groupBy("line")
+                      .agg(*[F.min(f"b{b}").alias(f"b{b}") for b in range(BLOCKS)]), "distinct-lines")
     keys = F.array(*[F.xxhash64(F.lit(i), *[F.col(f"b{b}") for b in chosen]) for i, chosen in enumerate(combinations(range(BLOCKS), SHARED))])
     members = distinct.select(F.explode(keys).alias("bucket"), F.col("line").alias("id"))
 
@@ -77,10 +84,14 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
 
     def verify(known: DataFrame, pairs: DataFrame) -> DataFrame:
         side = lambda s: known.select(F.col("line").alias(s), F.col("words").alias(f"words_{s}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        bits = lambda s: distinct.select(F.col("line").alias(s), F.array(*[f"b{b}" for b in range(BLOCKS)]).alias(f"bits_{s}"))
+        apart = sum((F.bit_count(F.col("bits_a")[b].bitwiseXOR(F.col("bits_b")[b])) for b in range(BLOCKS)), F.lit(0))
+        near = stored(pairs.join(bits("a"), "a").join(bits("b"), "b").where(apart <= MOST_BITS).select("a", "b"), "near-lines")
+        both = near.join(side("a"), "a").join(side("b"), "b")
         longer, shorter = (f(F.length("words_a"), F.length("words_b")) for f in (F.greatest, F.least))
         both = both.withColumn("_edits", F.floor(longer * F.lit(1 - similarity) + 1e-9).cast("int")).where(longer - shorter <= F.col("_edits"))
-        return both.where(F.expr("levenshtein(words_a, words_b, _edits) >= 0"))
+        # Most similar lines differ in a few letters, which is quick to see; the full limit costs time in long lines.
+        return both.where(F.expr(f"levenshtein(words_a, words_b, least(_edits, {FEW_EDITS})) >= 0 or levenshtein(words_a, words_b, _edits) >= 0"))
 
     _, labels = link_buckets(members, contents, verify)
     grouped = signed.select("id", "pos", F.col("line").alias("label"))
