@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from leadflow.functions.patterns import U
 
 
-def lit_or_col(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
 def extract(col: Column, pattern: str, group: int = 1, ignore_case: bool = False) -> Column:
     """Leftmost Unicode-aware match of ``pattern`` in ``col``; '' when none."""
     flags = "(?iU)" if ignore_case else U
@@ -47,10 +43,6 @@ def first_nonempty(*cols: Column) -> Column:
     return F.coalesce(*[F.nullif(c, F.lit("")) for c in cols])
 
 
-def or_default(col: Column, default: str) -> Column:
-    return F.coalesce(F.nullif(col, F.lit("")), F.lit(default))
-
-
 def blank_to_null(col: Column) -> Column:
     """Null when the value is null or only white space."""
     return F.when(ustrip(col) == "", F.lit(None).cast("string")).otherwise(col)
@@ -105,10 +97,3 @@ def like_pattern(text: str) -> str:
             out.append(ch)
         i += 1
     return "%" + "".join(out) + "%"
-
-
-def float_text(value: Column) -> Column:
-    """Print a double the way Python prints a float: at least one decimal."""
-    s = F.cast_as_text(value) if hasattr(F, "cast_as_text") else value.cast("string")
-    return F.when(s.contains(".") | s.contains("E") | s.contains("e") | s.contains("N") | s.contains("I"), s) \
-        .otherwise(F.concat(s, F.lit(".0")))

@@ -71,6 +71,13 @@ def lookup_contractors(c: DataFrame, ids: DataFrame) -> DataFrame:
     return c.join(ids.select("id").distinct(), "id", "left_semi")
 
 
+def contractor_detail(c: DataFrame, o: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored records of the given contractors with the number of messages to each and when the last was made."""
+    sent = (o.where(F.col("lead_type") == "contractor").join(ids.select(F.col("id").alias("lead_id")).distinct(), "lead_id", "left_semi")
+            .groupBy(F.col("lead_id").alias("id")).agg(F.count(F.lit(1)).alias("messages"), F.max("created_at").alias("last_message_at")))
+    return (lookup_contractors(c, ids).join(sent, "id", "left").select(*c.columns, F.coalesce("messages", F.lit(0)).alias("messages"), "last_message_at"))
+
+
 def contractor_history(c: DataFrame, o: DataFrame) -> DataFrame:
     """Each contractor's contractor-type messages, newest first, with its name."""
     msgs = o.filter(F.col("lead_type") == "contractor").select(

@@ -48,6 +48,20 @@ ORDER BY lead_score DESC NULLS LAST, created_at DESC NULLS FIRST, id LIMIT 100
 """
 
 
+def contractor_detail(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Detail pages of the contractors in ``ids`` (column ``id``), by default of all that were edited there."""
+    t = Tables(spark, tables_dir)
+    return ops.contractor_detail(t.contractor_leads, t.outreach_logs, t.status_changes if ids is None else ids)
+
+
+CONTRACTOR_DETAIL_SQL = """
+SELECT c.*, count(o.id) AS messages, max(o.created_at) AS last_message_at
+FROM contractor_leads c LEFT JOIN outreach_logs o ON o.lead_type = 'contractor' AND o.lead_id = c.id
+WHERE c.id IN (SELECT id FROM status_changes)
+GROUP BY ALL
+"""
+
+
 def contractor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.contractor_history(t.contractor_leads, t.outreach_logs)

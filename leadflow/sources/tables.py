@@ -50,8 +50,19 @@ def write_lead_json(leads: DataFrame, path: str) -> str:
 
 
 def read_lead_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read staged-lead backups: JSON Lines or JSON arrays, possibly empty."""
-    return spark.read.schema(STAGED_LEAD_JSON).option("multiLine", "true").json(path)
+    """Every lead of the staged-lead backups in ``path``: one file or a folder of them.
+
+    A file holds either one object per line or JSON arrays, which may span
+    lines.  Only a file with an array has a line that begins with a bracket.
+    An empty file or array gives no rows.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.trim("value").startswith("[").alias("array"))
+    forms = lines.groupBy("file").agg(F.max("array").alias("array")).collect()
+    leads = spark.createDataFrame([], STAGED_LEAD_JSON)
+    for array in (False, True):
+        if files := [r["file"] for r in forms if r["array"] == array]:
+            leads = leads.unionByName(spark.read.schema(STAGED_LEAD_JSON).option("multiLine", str(array).lower()).json(files))
+    return leads
 
 
 def write_curated_sheet(sheet: DataFrame, path: str) -> str:

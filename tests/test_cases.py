@@ -302,3 +302,42 @@ def test_lead_json_backup_round_trip(spark, tmp_path):
     assert read_lead_json(spark, empty).count() == 0
     (tmp_path / "array.json").write_text("[]")
     assert read_lead_json(spark, str(tmp_path / "array.json")).count() == 0
+
+
+def test_lead_json_backups_come_back_whole_in_both_forms(spark, tmp_path):
+    """Made-up leads, saved as lines in one file and as an array over many lines in another."""
+    import json
+
+    from leadflow.schemas import STAGED_LEAD_FIELDS
+    from leadflow.sources.tables import read_lead_json
+    leads = [{f: f"{f} {i}\n[x" for f in STAGED_LEAD_FIELDS} for i in range(20)]
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, leads[:9])))
+    (tmp_path / "array.json").write_text(json.dumps(leads[9:], indent=2))
+    (tmp_path / "empty.json").write_text("")
+    back = [r.asDict() for r in read_lead_json(spark, str(tmp_path)).collect()]
+    assert sorted(back, key=str) == sorted(leads, key=str)
+
+
+def test_register_fields_of_a_wrong_shape_read_as_missing(spark):
+    """Made-up register items whose nested fields hold objects and lists."""
+    import json
+
+    from leadflow.operators.register import flatten_register
+    items = [{"registrationNumber": "R1", "holder": {"name": {"first": "x"}}, "site": {"siteAddress": {"locality": ["a", "b"], "postcode": {}}}},
+             {"registrationNumber": "R2", "holder": {"name": None}, "site": [], "tier": {"label": ["Upper"]}},
+             {"registrationNumber": ["R3"]}]
+    df = spark.createDataFrame([(1, 200, json.dumps({"items": items}), datetime(2025, 1, 1))],
+                               "response_id long, http_status int, body string, fetched_at timestamp_ntz")
+    rows = {r.registration_number: r for r in flatten_register(df).collect()}
+    assert {n: (r.company_name, r.location) for n, r in rows.items()} == {"R1": ("Carrier R1", "London"), "R2": ("Carrier R2", "London")}
+    assert "Upper" not in rows["R2"].services_offered and "{" not in rows["R1"].notes
+
+
+def test_contractor_detail_counts_contractor_messages(spark):
+    """Made-up contractor and messages."""
+    c = spark.createDataFrame([("a", "Alpha"), ("b", "Beta")], "id string, company_name string")
+    at = datetime(2025, 1, 2)
+    o = spark.createDataFrame([("1", "a", "contractor", at), ("2", "a", "customer", datetime(2025, 2, 1))],
+                              "id string, lead_id string, lead_type string, created_at timestamp_ntz")
+    ids = spark.createDataFrame([("a",), ("a",), ("b",), ("zz",)], "id string")
+    assert sorted(map(tuple, search.contractor_detail(c, o, ids).collect())) == [("a", "Alpha", 1, at), ("b", "Beta", 0, None)]
