@@ -22,7 +22,6 @@ from leadflow.llm.links import link_buckets
 BITS, BLOCKS, SHARED = 64, 4, 2
 LONG_WORD = 5  # letters; a line of fewer than three such words counts all its words
 MOST_BITS = 14  # a pair that differs in more bits is not compared as text
-FEW_EDITS = 32
 LANES = 3  # counters of 21 bits in one sum, enough for lines of two million words
 
 
@@ -61,8 +60,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
     """``docs`` without later copies of lines, plus ``n_lines`` and ``n_removed``.
 
     The first line of a group is the one with the smallest document id and
-    place.  Lines are alike if their edit similarity, one less the edits per
-    character of the longer one, is ``similarity`` or more; lines of fewer than
+    place.  Lines are alike if their edit similarity, one less the changed words
+    per word of the longer one, is ``similarity`` or more; lines of fewer than
     ``least_words`` words only if their words are equal.  Lines without words
     always stay.  A null text stays null.  Rows repeated with the same id
     count as one document; the null id comes first.
@@ -80,18 +79,18 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
 
     def contents(wanted: DataFrame) -> DataFrame:
         found = lines.select("line", "words").join(wanted, F.col("line") == wanted["id"], "left_semi")
-        return stored(found.dropDuplicates(["line"]), "compared-lines")
+        # One printable character per word: edits are counted in words, on strings that short.
+        code = F.array_join(F.transform(F.split("words", " "), lambda w: F.char(33 + F.pmod(F.xxhash64(w), F.lit(94)))), "")
+        return stored(found.select("line", code.alias("code")).dropDuplicates(["line"]), "compared-lines")
 
     def verify(known: DataFrame, pairs: DataFrame) -> DataFrame:
-        side = lambda s: known.select(F.col("line").alias(s), F.col("words").alias(f"words_{s}"))
+        side = lambda s: known.select(F.col("line").alias(s), F.col("code").alias(f"code_{s}"))
         bits = lambda s: distinct.select(F.col("line").alias(s), F.array(*[f"b{b}" for b in range(BLOCKS)]).alias(f"bits_{s}"))
         apart = sum((F.bit_count(F.col("bits_a")[b].bitwiseXOR(F.col("bits_b")[b])) for b in range(BLOCKS)), F.lit(0))
         near = stored(pairs.join(bits("a"), "a").join(bits("b"), "b").where(apart <= MOST_BITS).select("a", "b"), "near-lines")
         both = near.join(side("a"), "a").join(side("b"), "b")
-        longer, shorter = (f(F.length("words_a"), F.length("words_b")) for f in (F.greatest, F.least))
-        both = both.withColumn("_edits", F.floor(longer * F.lit(1 - similarity) + 1e-9).cast("int")).where(longer - shorter <= F.col("_edits"))
-        # Most similar lines differ in a few letters, which is quick to see; the full limit costs time in long lines.
-        return both.where(F.expr(f"levenshtein(words_a, words_b, least(_edits, {FEW_EDITS})) >= 0 or levenshtein(words_a, words_b, _edits) >= 0"))
+        edits = F.floor(F.greatest(F.length("code_a"), F.length("code_b")) * F.lit(1 - similarity) + 1e-9).cast("int")
+        return both.withColumn("_edits", edits).where(F.expr("levenshtein(code_a, code_b, _edits) >= 0"))
 
     _, labels = link_buckets(members, contents, verify)
     grouped = signed.select("id", "pos", F.col("line").alias("label"))
