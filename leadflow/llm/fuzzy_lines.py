@@ -3,7 +3,7 @@
 Lines are normalised to lower-case words.  A line's SimHash has a bit set
 where most hashes of its longer words have it (short words are so common that
 they make unlike lines agree); similar lines differ in few bits.
-The 64 bits are cut into four blocks and lines sharing any two are compared,
+The 63 bits are cut into four blocks and lines sharing any two are compared,
 so no pair that differs in up to two bits is missed, and most that differ in a
 few more are found.  Pairs are verified by edit similarity, and of every
 connected group the first line stays.  Built-in expressions only.
@@ -11,6 +11,7 @@ connected group the first line stays.  Built-in expressions only.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -19,40 +20,50 @@ from pyspark.sql import functions as F
 from leadflow.llm.common import stored, text_or_empty
 from leadflow.llm.links import link_buckets
 
-BITS, BLOCKS, SHARED = 64, 4, 2
+BLOCKS, SHARED, BLOCK_BITS = 4, 2, 16
+BITS = 63
 LONG_WORD = 5  # letters; a line of fewer than three such words counts all its words
 MOST_BITS = 14  # a pair that differs in more bits is not compared as text
-LANES = 3  # counters of 21 bits in one sum, enough for lines of two million words
+NARROW, WIDE = 9, 21  # bits of a counter; 63 is a multiple of both
 
 
-def bit_sums(word_hash: Column) -> list[Column]:
-    """Sums that count each hash bit over the rows of a group, LANES bits in each."""
-    def lanes(first: int) -> Column:
-        parts = [F.shiftleft(F.shiftright(word_hash, i).bitwiseAND(F.lit(1)), 21 * (i - first)) for i in range(first, min(first + LANES, BITS))]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.bitwiseOR(part)
-        return out
+def simhash(hashes: Column, n: Column, width: int) -> Column:
+    """The bits that more than half of ``n`` hashes have, ``n`` being less than 2 ** (width - 1).
 
-    return [F.sum(lanes(i)).alias(f"_s{i}") for i in range(0, BITS, LANES)]
+    A sum holds counters of ``width`` bits, here for the bits i, i + width and
+    so on.  They start so high that the count of one more than half the hashes
+    sets a counter's highest bit.
+    """
+    ones = F.lit(sum(1 << at for at in range(0, BITS, width)))
+    start = (F.lit((1 << width - 1) - 1) - F.shiftright(n, 1)).cast("long") * ones
+
+    def bits(i: int) -> Column:
+        total = F.aggregate(hashes, start, lambda so_far, word: so_far + F.shiftright(word, i).bitwiseAND(ones))
+        return F.shiftleft(F.shiftright(total, width - 1).bitwiseAND(ones), i)
 
+    return reduce(Column.bitwiseOR, map(bits, range(width)))
 
-def block(b: int, n_words: Column) -> Column:
-    """Bits of block ``b`` of the SimHash from the sums of ``bit_sums``."""
-    width = BITS // BLOCKS
-    out = F.lit(0)
-    for k in range(width):
-        i = b * width + k
-        count = F.shiftright(F.col(f"_s{i - i % LANES}"), 21 * (i % LANES)).bitwiseAND(F.lit((1 << 21) - 1))
-        out = out + F.when(count * 2 > n_words, 1 << k).otherwise(0)
-    return out
+
+def line_hashes(lines: DataFrame) -> DataFrame:
+    """(id, pos, line, n_words, sim) of lines with their SimHash; a line without words has 0 words."""
+    long = F.regexp_extract_all("words", F.lit(rf"[^ ]{{{LONG_WORD},}}"), F.lit(0))
+    every = F.split("words", " ")
+    # Each step is a column of its own, so that none is computed twice.
+    hashed = (lines.withColumn("long", long)
+              .withColumn("hashes", F.transform(F.when(F.size("long") >= 3, F.col("long")).otherwise(every), lambda word: F.xxhash64(word)))
+              .select("id", "pos", "line", F.when(F.col("words") == "", 0).otherwise(F.size(every)).alias("n_words"),
+                      F.size("hashes").alias("n"), "hashes"))
+    # A line of a million long words or more is only compared as a whole: its counters would overflow.
+    sim = F.when(F.col("n") < 1 << NARROW - 1, simhash(F.col("hashes"), F.col("n"), NARROW)).when(
+        F.col("n") < 1 << WIDE - 1, simhash(F.col("hashes"), F.col("n"), WIDE)).otherwise(F.col("line"))
+    return hashed.select("id", "pos", "line", "n_words", sim.alias("sim"))
 
 
 def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, pos, words, line): every line that holds a word, normalised, with a hash of it."""
+    """(id, pos, words, line): every line, normalised, with a hash of it."""
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("pos", "raw"))
     words = F.trim(F.regexp_replace(F.lower("raw"), r"[^\p{L}\p{N}]+", " "))
-    return lines.select("id", "pos", words.alias("words")).where("words != ''").withColumn("line", F.xxhash64("words"))
+    return lines.select("id", "pos", words.alias("words")).withColumn("line", F.xxhash64("words"))
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
@@ -67,14 +78,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
     count as one document; the null id comes first.
     """
     lines = text_lines(docs, id_col, text_col)
-    every = F.split("words", " ")
-    long = F.filter(every, lambda word: F.length(word) >= LONG_WORD)
-    hashed = (lines.select("id", "pos", "line", F.size(every).alias("n_words"), F.explode(F.when(F.size(long) >= 3, long).otherwise(every)).alias("word"))
-              .groupBy("id", "pos", "line", "n_words").agg(F.count(F.lit(1)).alias("n"), *bit_sums(F.xxhash64("word"))))
-    signed = stored(hashed.select("id", "pos", "line", "n_words", *[block(b, F.col("n")).cast("int").alias(f"b{b}") for b in range(BLOCKS)]), "line-hashes")
-    distinct = stored(signed.where(F.col("n_words") >= least_words).groupBy("line")
-                      .agg(*[F.min(f"b{b}").alias(f"b{b}") for b in range(BLOCKS)]), "distinct-lines")
-    keys = F.array(*[F.xxhash64(F.lit(i), *[F.col(f"b{b}") for b in chosen]) for i, chosen in enumerate(combinations(range(BLOCKS), SHARED))])
+    signed = stored(line_hashes(lines), "line-hashes").where("n_words > 0")
+    distinct = stored(signed.where(F.col("n_words") >= least_words).groupBy("line").agg(F.min("sim").alias("sim")), "distinct-lines")
+    blocks = [F.shiftright("sim", BLOCK_BITS * b).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for b in range(BLOCKS)]
+    keys = F.array(*[F.xxhash64(F.lit(i), *chosen) for i, chosen in enumerate(combinations(blocks, SHARED))])
     members = distinct.select(F.explode(keys).alias("bucket"), F.col("line").alias("id"))
 
     def contents(wanted: DataFrame) -> DataFrame:
@@ -85,8 +92,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
 
     def verify(known: DataFrame, pairs: DataFrame) -> DataFrame:
         side = lambda s: known.select(F.col("line").alias(s), F.col("code").alias(f"code_{s}"))
-        bits = lambda s: distinct.select(F.col("line").alias(s), F.array(*[f"b{b}" for b in range(BLOCKS)]).alias(f"bits_{s}"))
-        apart = sum((F.bit_count(F.col("bits_a")[b].bitwiseXOR(F.col("bits_b")[b])) for b in range(BLOCKS)), F.lit(0))
+        bits = lambda s: distinct.select(F.col("line").alias(s), F.col("sim").alias(f"sim_{s}"))
+        apart = F.bit_count(F.col("sim_a").bitwiseXOR(F.col("sim_b")))
         near = stored(pairs.join(bits("a"), "a").join(bits("b"), "b").where(apart <= MOST_BITS).select("a", "b"), "near-lines")
         both = near.join(side("a"), "a").join(side("b"), "b")
         edits = F.floor(F.greatest(F.length("code_a"), F.length("code_b")) * F.lit(1 - similarity) + 1e-9).cast("int")

@@ -147,3 +147,13 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for f in (exact_dedup.exact_duplicates, minhash.near_duplicates, fuzzy_lines.dedup_lines, mixing.mix_sources, repeats.remove_repeats):
         assert f(none).count() == 0
+
+
+def test_simhash_counts_bits_in_both_widths(spark):
+    draw = random.Random(1)
+    rows = [([draw.getrandbits(64) - 2 ** 63 for _ in range(n)],) for n in (1, 2, 3, 7, 100, 254, 255)]
+    df = spark.createDataFrame(rows, "h array<long>").withColumn("n", F.size("h"))
+    both = [fuzzy_lines.simhash(F.col("h"), F.col("n"), width) for width in (fuzzy_lines.NARROW, fuzzy_lines.WIDE)]
+    for row in df.select("h", "n", F.array(*both).alias("found")).collect():
+        expected = sum(1 << i for i in range(63) if 2 * sum(h >> i & 1 for h in row["h"]) > row["n"])
+        assert row["found"] == [expected, expected]
