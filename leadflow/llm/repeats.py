@@ -5,11 +5,14 @@ with the smallest hash.  Every possible start of a repeated string belongs to
 one anchor, so suffixes with a common beginning meet in the same group, and
 only anchors that occur more than once need their text.
 
-Each group gets the suffix array of its pieces, cut at ``length`` bytes.
-Among suffixes equal so far the array is in corpus order, so the previous
-smaller position of a suffix is its neighbour, and the longest previous factor
-reaches ``length`` exactly where that neighbour's bytes are equal.  The first
-occurrence always stays.
+Equal pieces of text around an anchor are counted by their hash: all but the
+first are repeated from end to end.  Different pieces of one anchor get a
+suffix array, cut at ``length`` bytes.  Among suffixes equal so far the array
+is in corpus order, so the previous smaller position of a suffix is its
+neighbour, and the longest previous factor reaches ``length`` exactly where
+that neighbour's bytes are equal.  An anchor with very many different pieces
+has its suffixes dealt out by a hash of their first ``length`` bytes instead,
+so no task holds them all.  The first occurrence always stays.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.bpe import slices
 from leadflow.llm.common import stored, text_or_empty
-from leadflow.llm.minhash import BASE, mix
+from leadflow.llm.minhash import BASE, mix, powers
 
 PIECE = 32
 GROUP_BYTES = 8_000_000
@@ -38,9 +41,9 @@ def doubled(values: np.ndarray, width: int, join) -> np.ndarray:
     return values
 
 
-def anchored_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of starts that share an anchor: text number, anchor hash, first start in the text, number of starts."""
-    none = tuple(np.empty(0, np.int64) for _ in range(4))
+def anchored_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Runs of starts that share an anchor: text number, hashes of the anchor and of all bytes of the run's strings, first start in the text, number of starts."""
+    none = tuple(np.empty(0, np.int64) for _ in range(5))
     flat = np.frombuffer(b"".join(texts), np.uint8)
     if len(flat) < length:
         return none
@@ -60,8 +63,12 @@ def anchored_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
         return none
     owner, anchor = owner[inside], anchor[inside]
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
-    return (owner[first], piece[anchor[first]].view(np.int64), inside[first] - begins[owner[first]],
-            np.diff(np.r_[first, len(inside)]))
+    count = np.diff(np.r_[first, len(inside)])
+    # A run's hash is a difference of prefix sums of byte * base**place, moved to place 0.
+    total = np.r_[np.zeros(1, np.uint64), np.cumsum(value * powers(BASE, len(flat)), dtype=np.uint64)]
+    begin = inside[first]
+    content = mix((total[begin + count + length - 1] - total[begin]) * powers(pow(BASE, -1, 1 << 64), len(flat))[begin])
+    return owner[first], piece[anchor[first]].view(np.int64), content.view(np.int64), begin - begins[owner[first]], count
 
 
 def earlier_matches(pieces: list[bytes], starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,13 +95,21 @@ def earlier_matches(pieces: list[bytes], starts: np.ndarray, length: int) -> tup
     return low, high
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def later_ones(strings: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``strings`` (id, start, doc and ``keys``) whose keys also stand at an earlier place."""
+    place = F.struct("id", "start", "doc")
+    groups = strings.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    return strings.join(groups.drop("last"), keys).where(~place.eqNullSafe(F.col("first"))).drop("first")
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, most_pieces: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of each row's text.
 
     Every byte is removed that lies in a string of ``length`` bytes which also
     starts earlier, in a document with a smaller id or earlier in the same one.  Matches are judged on the
     input.  Null counts as the empty text, and the null id comes first.  Rows
-    repeated with the same id and text are one document.
+    repeated with the same id and text are one document.  Anchors with more than
+    ``most_pieces`` different pieces are dealt out; the result is the same.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.encode(text_or_empty(text_col), "UTF-8").alias("text"))
@@ -103,21 +118,26 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                owner, anchor, start, n = anchored_runs(part["text"].to_pylist(), length)
+                owner, anchor, content, start, n = anchored_runs(part["text"].to_pylist(), length)
                 owner = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(owner), part["doc"].take(owner), pa.array(anchor), pa.array(start), pa.array(n)], ["id", "doc", "anchor", "start", "n"])
+                    [part["id"].take(owner), part["doc"].take(owner), pa.array(anchor), pa.array(content), pa.array(start), pa.array(n)],
+                    ["id", "doc", "anchor", "content", "start", "n"])
 
-    found = rows.mapInArrow(runs, f"id {id_type}, doc long, anchor long, start long, n long")
+    found = rows.mapInArrow(runs, f"id {id_type}, doc long, anchor long, content long, start long, n long")
     often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
     shared = stored(found.join(often, "anchor"), "shared-anchors")
-    wanted = shared.groupBy("id", "doc").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
+    copies = later_ones(shared, ["anchor", "content"]).select("id", "doc", F.col("start").alias("first"), (F.col("start") + F.col("n") - 1 + length).alias("end"))
+    firsts = stored(shared.groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "doc", "n")).alias("run")), "distinct-pieces")
+    rivals = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1")
+    wanted = (firsts.join(rivals, "anchor").groupBy("run.id", "run.doc")
+              .agg(F.collect_list(F.struct("anchor", "run.start", "run.n", "pieces")).alias("runs")))
     same = lambda other: rows["id"].eqNullSafe(other["id"]) & (rows["doc"] == other["doc"])
-    pieces = (rows.join(wanted, same(wanted)).select(rows["id"], rows["doc"], "text", F.explode("runs").alias("run"))
-              .select("id", "doc", "run.*", F.substring("text", F.col("run.start").cast("int") + 1, F.col("run.n").cast("int") + length - 1).alias("piece")))
+    pieces = stored(rows.join(wanted, same(wanted)).select(rows["id"], rows["doc"], "text", F.explode("runs").alias("run")).select(
+        "id", "doc", "run.*", F.substring("text", F.col("run.start").cast("int") + 1, F.col("run.n").cast("int") + length - 1).alias("piece")), "pieces")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive sorted by anchor, piece and corpus order; whole anchors are matched together."""
+        """Rows arrive sorted by anchor and corpus order; whole anchors are matched together."""
         held, size = [], 0
         for batch in batches:
             held.append(batch)
@@ -134,29 +154,26 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             yield spans(pa.Table.from_batches(held))
 
     def spans(table: pa.Table) -> pa.RecordBatch:
-        anchor, start, n = (table[c].to_numpy() for c in ("anchor", "start", "n"))
-        piece = table["piece"].to_pylist()
-        # Equal pieces are neighbours; all but the first are repeated from end to end.
-        new = np.array([True, *(a != b for a, b in zip(piece[1:], piece))]) | np.r_[True, anchor[1:] != anchor[:-1]]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        low, high = np.where(new, -1, 0), np.where(new, -1, n - 1)
-        ids, docs_ = table["id"].to_pylist(), table["doc"].to_numpy()
-        again = np.flatnonzero(~new)
-        itself = [i for i in again if ids[i] == ids[f := first[i]] and start[i] == start[f] and docs_[i] == docs_[f]]
-        leads = np.flatnonzero(new)
-        mixed = leads[np.r_[False, anchor[leads][1:] == anchor[leads][:-1]] | np.r_[anchor[leads][1:] == anchor[leads][:-1], False]]
-        if len(mixed):
-            mixed = np.array(sorted(mixed, key=lambda i: (ids[i] is not None, ids[i] if ids[i] is not None else 0, start[i])))
-            low[mixed], high[mixed] = earlier_matches([piece[i] for i in mixed], n[mixed], length)
-        for i in itself:  # a repeated row: the same occurrence once more
-            low[i], high[i] = low[first[i]], high[first[i]]
+        table = table.combine_chunks()
+        ids, docs_, anchor, start = (table[c].to_pylist() for c in ("id", "doc", "anchor", "start"))
+        places = list(zip(anchor, ids, start, docs_))
+        # A repeated row gives the same occurrence once more.
+        table = table.take(pa.array([i for i, p in enumerate(places) if not i or p != places[i - 1]], pa.int64())).combine_chunks()
+        start, n = table["start"].to_numpy(), table["n"].to_numpy()
+        low, high = earlier_matches(table["piece"].to_pylist(), n, length)
         hit = pa.array(np.flatnonzero(high >= 0))
-        return pa.RecordBatch.from_arrays([table["id"].combine_chunks().take(hit), table["doc"].combine_chunks().take(hit), pa.array((start + low)[hit]),
-                                           pa.array((start + high)[hit] + length)], ["id", "doc", "first", "end"])
+        return pa.RecordBatch.from_arrays([table["id"].combine_chunks().take(hit), table["doc"].combine_chunks().take(hit), pa.array((start + low)[high >= 0]),
+                                           pa.array((start + high)[high >= 0] + length)], ["id", "doc", "first", "end"])
 
-    order = ["anchor", "piece", F.col("id").asc_nulls_first(), "start"]
-    ranked = pieces.repartition("anchor").sortWithinPartitions(*order)
+    ranked = (pieces.where(F.col("pieces") <= most_pieces).drop("pieces").repartition("anchor")
+              .sortWithinPartitions("anchor", F.col("id").asc_nulls_first(), "start", "doc"))
     matched = ranked.mapInArrow(match, f"id {id_type}, doc long, first long, end long")
+    crowded = pieces.where(F.col("pieces") > most_pieces).withColumn("at", F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)))
+    string = F.substring("piece", F.col("at") + 1, F.lit(length))
+    strings = stored(crowded.select("id", "doc", (F.col("start") + F.col("at")).alias("start"), "anchor", F.xxhash64(string).alias("string"),
+                                    F.crc32(string).alias("check")), "crowded-strings")
+    again = later_ones(strings, ["anchor", "string", "check"]).select("id", "doc", F.col("start").alias("first"), (F.col("start") + length).alias("end"))
+    matched = matched.union(copies).union(again)
     removed = stored(matched.groupBy("id", "doc").agg(F.collect_list(F.struct("first", "end")).alias("spans")), "repeated-spans")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,8 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert row.ids == ids and row.decoded == reference.decode(ids, skip_special_tokens=False)
 
 
-def test_repeated_strings_are_removed_like_by_brute_force(docs):
+@pytest.mark.parametrize("most_pieces", [2000, 1])
+def test_repeated_strings_are_removed_like_by_brute_force(docs, most_pieces):
     small = docs.where("doc_id is null or doc_id != 9")
     rows = {(r[0], r[1]) for r in ROWS if r[0] != 9}
     seen, want = set(), {}
@@ -64,7 +65,7 @@ def test_repeated_strings_are_removed_like_by_brute_force(docs):
             gone[at:at + 100] |= piece in seen
             seen.add(piece)
         want[i] = bytes(np.frombuffer(data, np.uint8)[~gone])
-    got = repeats.remove_repeats(small).collect()
+    got = repeats.remove_repeats(small, most_pieces=most_pieces).collect()
     assert len(got) == len(ROWS) - 1
     assert {r.doc_id: bytes(r.kept) for r in got} == want
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in got)
