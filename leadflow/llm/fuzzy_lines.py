@@ -24,6 +24,7 @@ BLOCKS, SHARED, BLOCK_BITS = 4, 2, 16
 BITS = 63
 LONG_WORD = 5  # letters; a line of fewer than three such words counts all its words
 MOST_BITS = 14  # a pair that differs in more bits is not compared as text
+FEW_EDITS = (16, 256)
 NARROW, WIDE = 9, 21  # bits of a counter; 63 is a multiple of both
 
 
@@ -71,8 +72,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
     """``docs`` without later copies of lines, plus ``n_lines`` and ``n_removed``.
 
     The first line of a group is the one with the smallest document id and
-    place.  Lines are alike if their edit similarity, one less the changed words
-    per word of the longer one, is ``similarity`` or more; lines of fewer than
+    place.  Lines are alike if their edit similarity, one less the edits per
+    character of the longer one, is ``similarity`` or more; lines of fewer than
     ``least_words`` words only if their words are equal.  Lines without words
     always stay.  A null text stays null.  Rows repeated with the same id
     count as one document; the null id comes first.
@@ -86,18 +87,20 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
 
     def contents(wanted: DataFrame) -> DataFrame:
         found = lines.select("line", "words").join(wanted, F.col("line") == wanted["id"], "left_semi")
-        # One printable character per word: edits are counted in words, on strings that short.
-        code = F.array_join(F.transform(F.split("words", " "), lambda w: F.char(33 + F.pmod(F.xxhash64(w), F.lit(94)))), "")
-        return stored(found.select("line", code.alias("code")).dropDuplicates(["line"]), "compared-lines")
+        return stored(found.dropDuplicates(["line"]).withColumn("n_chars", F.length("words")), "compared-lines")
 
     def verify(known: DataFrame, pairs: DataFrame) -> DataFrame:
-        side = lambda s: known.select(F.col("line").alias(s), F.col("code").alias(f"code_{s}"))
+        length = lambda s: known.select(F.col("line").alias(s), F.col("n_chars").alias(f"n_{s}"))
+        side = lambda s: known.select(F.col("line").alias(s), F.col("words").alias(f"words_{s}"))
         bits = lambda s: distinct.select(F.col("line").alias(s), F.col("sim").alias(f"sim_{s}"))
         apart = F.bit_count(F.col("sim_a").bitwiseXOR(F.col("sim_b")))
         near = stored(pairs.join(bits("a"), "a").join(bits("b"), "b").where(apart <= MOST_BITS).select("a", "b"), "near-lines")
-        both = near.join(side("a"), "a").join(side("b"), "b")
-        edits = F.floor(F.greatest(F.length("code_a"), F.length("code_b")) * F.lit(1 - similarity) + 1e-9).cast("int")
-        return both.withColumn("_edits", edits).where(F.expr("levenshtein(code_a, code_b, _edits) >= 0"))
+        longer, shorter = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
+        sized = near.join(length("a"), "a").join(length("b"), "b").withColumn("_edits", F.floor(longer * F.lit(1 - similarity) + 1e-9).cast("int"))
+        both = stored(sized.where(longer - shorter <= F.col("_edits")), "sized-lines").join(side("a"), "a").join(side("b"), "b")
+        # The time grows with the limit, and most similar lines differ in a few letters: low limits come first.
+        limits = [f"least(_edits, {most})" for most in FEW_EDITS] + ["_edits"]
+        return both.where(F.expr(" or ".join(f"levenshtein(words_a, words_b, {most}) >= 0" for most in limits)))
 
     _, labels = link_buckets(members, contents, verify)
     grouped = signed.select("id", "pos", F.col("line").alias("label"))

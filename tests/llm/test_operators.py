@@ -87,6 +87,14 @@ def test_lines_keep_their_first_occurrence(spark):
         [(1, rows[0][1], 0), (2, "new words here", 2), (2, "new words here", 2), (3, None, 0), (4, "", 0)], key=str)
 
 
+def test_lines_with_small_spelling_differences_are_alike(spark):
+    """Three of twelve words have one other letter each."""
+    line = "the garden waste collection service clears household rubbish from an old shed"
+    near = line.replace("the", "tha", 1).replace("an old", "on old").replace("from", "fram")
+    got = {r.doc_id: r.n_removed for r in fuzzy_lines.dedup_lines(spark.createDataFrame([(1, line), (2, near)], "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 1}
+
+
 def test_site_rules_and_word_rules(spark):
     rules = [url_rules.site_rule("block", "net/"), url_rules.site_rule("allow", "example.net/en/"), url_rules.word_rule("block", "free bets")]
     urls = {"http://A.example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://example.net": ("example.net", "", None, "allow"),
