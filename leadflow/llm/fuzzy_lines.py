@@ -1,63 +1,45 @@
 """Removing repeated and nearly repeated lines.
 
-Lines are normalised to lower-case words.  A line's SimHash has a bit set
-where most hashes of its longer words have it (short words are so common that
-they make unlike lines agree); similar lines differ in few bits.
-The 63 bits are cut into four blocks and lines sharing any two are compared,
-so no pair that differs in up to two bits is missed, and most that differ in a
-few more are found.  Pairs are verified by edit similarity, and of every
-connected group the first line stays.  Built-in expressions only.
+Lines are normalised to lower-case words.  Similar lines have some words in
+a row in common: edits in m words cut a line into m + 1 unchanged pieces, so one
+piece is long if m is small.  Lines are compared if they share a run of three
+longer words (short words are so common that unlike lines share their runs);
+lines with few longer words also if they share a shorter run.  So no pair is
+missed that differs in up to a fifth of its longer words, however much these
+differ.  Pairs are verified by edit similarity, and of every connected group the
+first line stays.  Built-in expressions only.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import stored, text_or_empty
-from leadflow.llm.links import link_buckets
+from leadflow.llm.links import link_buckets, pairs_apart
 
-BLOCKS, SHARED, BLOCK_BITS = 4, 2, 16
-BITS = 63
-LONG_WORD = 5  # letters; a line of fewer than three such words counts all its words
-MOST_BITS = 14  # a pair that differs in more bits is not compared as text
+LONG_WORD = 5  # letters
+FEW_LONG = 20  # a line of fewer longer words is also found by two of them in a row
+FEWER_LONG = 9  # and one of fewer than these by two words of any length
 FEW_EDITS = (16, 256)
-NARROW, WIDE = 9, 21  # bits of a counter; 63 is a multiple of both
-
-
-def simhash(hashes: Column, n: Column, width: int) -> Column:
-    """The bits that more than half of ``n`` hashes have, ``n`` being less than 2 ** (width - 1).
-
-    A sum holds counters of ``width`` bits, here for the bits i, i + width and
-    so on.  They start so high that the count of one more than half the hashes
-    sets a counter's highest bit.
-    """
-    ones = F.lit(sum(1 << at for at in range(0, BITS, width)))
-    start = (F.lit((1 << width - 1) - 1) - F.shiftright(n, 1)).cast("long") * ones
 
-    def bits(i: int) -> Column:
-        total = F.aggregate(hashes, start, lambda so_far, word: so_far + F.shiftright(word, i).bitwiseAND(ones))
-        return F.shiftleft(F.shiftright(total, width - 1).bitwiseAND(ones), i)
 
-    return reduce(Column.bitwiseOR, map(bits, range(width)))
+def runs(hashes: str, n: int) -> Column:
+    """Hashes of every ``n`` neighbours in an array column."""
+    starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (n - 1), F.lit(0)))
+    return F.transform(starts, lambda word, i: F.xxhash64(F.lit(n), word, *[F.get(hashes, i + k) for k in range(1, n)]))
 
 
-def line_hashes(lines: DataFrame) -> DataFrame:
-    """(id, pos, line, n_words, sim) of lines with their SimHash; a line without words has 0 words."""
+def line_runs(lines: DataFrame) -> DataFrame:
+    """(bucket, id, n_chars): the runs of words by which each line is found, and its length."""
     long = F.regexp_extract_all("words", F.lit(rf"[^ ]{{{LONG_WORD},}}"), F.lit(0))
-    every = F.split("words", " ")
     # Each step is a column of its own, so that none is computed twice.
-    hashed = (lines.withColumn("long", long)
-              .withColumn("hashes", F.transform(F.when(F.size("long") >= 3, F.col("long")).otherwise(every), lambda word: F.xxhash64(word)))
-              .select("id", "pos", "line", F.when(F.col("words") == "", 0).otherwise(F.size(every)).alias("n_words"),
-                      F.size("hashes").alias("n"), "hashes"))
-    # A line of a million long words or more is only compared as a whole: its counters would overflow.
-    sim = F.when(F.col("n") < 1 << NARROW - 1, simhash(F.col("hashes"), F.col("n"), NARROW)).when(
-        F.col("n") < 1 << WIDE - 1, simhash(F.col("hashes"), F.col("n"), WIDE)).otherwise(F.col("line"))
-    return hashed.select("id", "pos", "line", "n_words", sim.alias("sim"))
+    hashed = (lines.withColumn("long", F.transform(long, lambda word: F.xxhash64(word)))
+              .withColumn("every", F.when(F.size("long") < FEWER_LONG, F.transform(F.split("words", " "), lambda word: F.xxhash64(word)))
+                          .otherwise(F.array().cast("array<bigint>"))))
+    none = F.array().cast("array<bigint>")
+    found = F.concat(runs("long", 3), F.when(F.size("long") < FEW_LONG, runs("long", 2)).otherwise(none), runs("every", 2))
+    return hashed.select(F.explode(found).alias("bucket"), F.col("line").alias("id"), F.length("words").alias("n_chars"))
 
 
 def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -79,30 +61,36 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
     count as one document; the null id comes first.
     """
     lines = text_lines(docs, id_col, text_col)
-    signed = stored(line_hashes(lines), "line-hashes").where("n_words > 0")
-    distinct = stored(signed.where(F.col("n_words") >= least_words).groupBy("line").agg(F.min("sim").alias("sim")), "distinct-lines")
-    blocks = [F.shiftright("sim", BLOCK_BITS * b).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for b in range(BLOCKS)]
-    keys = F.array(*[F.xxhash64(F.lit(i), *chosen) for i, chosen in enumerate(combinations(blocks, SHARED))])
-    members = distinct.select(F.explode(keys).alias("bucket"), F.col("line").alias("id"))
+    n_words = F.when(F.col("words") == "", 0).otherwise(F.size(F.split("words", " ")))
+    signed = stored(lines.select("id", "pos", "line", n_words.alias("n_words")), "line-hashes").where("n_words > 0")
+    found = line_runs(lines.where(F.size(F.split("words", " ")) >= least_words))
+    # Most runs stand in one line only; those go before lines are matched.
+    common = stored(found.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least != most").select("bucket"), "common-runs")
+    members = stored(found.join(common, "bucket", "left_semi").distinct(), "line-runs")
+    lengths = stored(members.select("id", "n_chars").distinct(), "line-lengths")
+
+    def edits(a: str, b: str) -> Column:
+        return F.floor(F.greatest(a, b) * F.lit(1 - similarity) + 1e-9).cast("int")
+
+    def rest(state: DataFrame) -> DataFrame:
+        """Pairs in different parts whose lengths allow them to be similar."""
+        pairs = pairs_apart(state.select("bucket", "id", "part").join(lengths, "id"))
+        return pairs.where(F.abs(F.col("n_chars_a") - F.col("n_chars_b")) <= edits("n_chars_a", "n_chars_b")).select("a", "b")
 
     def contents(wanted: DataFrame) -> DataFrame:
         found = lines.select("line", "words").join(wanted, F.col("line") == wanted["id"], "left_semi")
-        return stored(found.dropDuplicates(["line"]).withColumn("n_chars", F.length("words")), "compared-lines")
+        return stored(found.dropDuplicates(["line"]), "compared-lines")
 
     def verify(known: DataFrame, pairs: DataFrame) -> DataFrame:
-        length = lambda s: known.select(F.col("line").alias(s), F.col("n_chars").alias(f"n_{s}"))
+        length = lambda s: lengths.select(F.col("id").alias(s), F.col("n_chars").alias(f"n_{s}"))
         side = lambda s: known.select(F.col("line").alias(s), F.col("words").alias(f"words_{s}"))
-        bits = lambda s: distinct.select(F.col("line").alias(s), F.col("sim").alias(f"sim_{s}"))
-        apart = F.bit_count(F.col("sim_a").bitwiseXOR(F.col("sim_b")))
-        near = stored(pairs.join(bits("a"), "a").join(bits("b"), "b").where(apart <= MOST_BITS).select("a", "b"), "near-lines")
-        longer, shorter = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
-        sized = near.join(length("a"), "a").join(length("b"), "b").withColumn("_edits", F.floor(longer * F.lit(1 - similarity) + 1e-9).cast("int"))
-        both = stored(sized.where(longer - shorter <= F.col("_edits")), "sized-lines").join(side("a"), "a").join(side("b"), "b")
+        sized = pairs.join(length("a"), "a").join(length("b"), "b").withColumn("_edits", edits("n_a", "n_b"))
+        both = stored(sized.where(F.abs(F.col("n_a") - F.col("n_b")) <= F.col("_edits")), "sized-lines").join(side("a"), "a").join(side("b"), "b")
         # The time grows with the limit, and most similar lines differ in a few letters: low limits come first.
         limits = [f"least(_edits, {most})" for most in FEW_EDITS] + ["_edits"]
         return both.where(F.expr(" or ".join(f"levenshtein(words_a, words_b, {most}) >= 0" for most in limits)))
 
-    _, labels = link_buckets(members, contents, verify)
+    _, labels = link_buckets(members.select("bucket", "id"), contents, verify, rest=rest)
     grouped = signed.select("id", "pos", F.col("line").alias("label"))
     if labels is not None:
         moved = labels.where("id != label").select(F.col("id").alias("line"), "label")

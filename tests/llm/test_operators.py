@@ -95,6 +95,31 @@ def test_lines_with_small_spelling_differences_are_alike(spark):
     assert got == {1: 0, 2: 1}
 
 
+def edits(a, b):
+    """Edit distance of two strings."""
+    row = np.arange(len(b) + 1)
+    codes, places = np.array([ord(c) for c in b]), np.arange(len(b) + 1)
+    for i, c in enumerate(a, 1):
+        best = np.r_[i, np.minimum(row[1:] + 1, row[:-1] + (codes != ord(c)))]
+        row = np.minimum.accumulate(best - places) + places
+    return row[-1]
+
+
+def test_lines_with_changed_long_words_are_found_like_by_brute_force(spark):
+    """Every line has a later copy in which up to a fifth of the long words are replaced by others."""
+    draw, rows = random.Random(8), []
+    for i, n in enumerate([6, 8, 10, 12, 15, 20, 30, 50] * 12):
+        line = words(1000 + i, n).split()
+        long = [k for k, word in enumerate(line) if len(word) >= 5]
+        near = line.copy()
+        for k in draw.sample(long, draw.randint(1, max(1, len(long) // 5))):
+            near[k] = "".join(draw.choices("qrstuvwxyz", k=len(line[k])))
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(near))]
+    alike = {b for (_, x), (b, y) in zip(rows[::2], rows[1::2]) if edits(x, y) <= 0.2 * max(len(x), len(y)) + 1e-9}
+    got = fuzzy_lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
+    assert len(alike) > 60 and {r.doc_id for r in got} == alike
+
+
 def test_site_rules_and_word_rules(spark):
     rules = [url_rules.site_rule("block", "net/"), url_rules.site_rule("allow", "example.net/en/"), url_rules.word_rule("block", "free bets")]
     urls = {"http://A.example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://example.net": ("example.net", "", None, "allow"),
@@ -156,13 +181,3 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for f in (exact_dedup.exact_duplicates, minhash.near_duplicates, fuzzy_lines.dedup_lines, mixing.mix_sources, repeats.remove_repeats):
         assert f(none).count() == 0
-
-
-def test_simhash_counts_bits_in_both_widths(spark):
-    draw = random.Random(1)
-    rows = [([draw.getrandbits(64) - 2 ** 63 for _ in range(n)],) for n in (1, 2, 3, 7, 100, 254, 255)]
-    df = spark.createDataFrame(rows, "h array<long>").withColumn("n", F.size("h"))
-    both = [fuzzy_lines.simhash(F.col("h"), F.col("n"), width) for width in (fuzzy_lines.NARROW, fuzzy_lines.WIDE)]
-    for row in df.select("h", "n", F.array(*both).alias("found")).collect():
-        expected = sum(1 << i for i in range(63) if 2 * sum(h >> i & 1 for h in row["h"]) > row["n"])
-        assert row["found"] == [expected, expected]
