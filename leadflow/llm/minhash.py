@@ -7,8 +7,9 @@ of their weighted Jaccard similarity.  Samples are joined into bands; documents
 sharing a band are compared by their whole weighted shingle sets.
 
 Shingles that fewer than one document in a thousand holds all count as rare,
-so only the frequent ones need a count, and there are at most a thousand
-times as many of them as shingles in an average document.
+so only the frequent ones need to be known, and there are at most a thousand
+times as many of them as shingles in an average document.  Which ones these are
+is decided by their counts over the whole corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from leadflow.llm.common import stored, text_or_empty
 from leadflow.llm.links import link_buckets, pairs_apart
 
 RARE = 1000  # a shingle is frequent if more than one document in so many holds it
+RANGE_BYTES = 1 << 24  # of text whose shingles are summed at once
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
@@ -96,24 +98,39 @@ class Weights:
 
 
 def corpus_weights(docs: DataFrame, text_col: str) -> Weights:
-    """Count the frequent shingles over all documents.
+    """Count all shingles over all documents and keep the frequent ones.
 
-    A slice of the corpus reports the shingles that more than one in RARE of
-    its documents hold.  A shingle frequent in the corpus is frequent in some
-    slice, and what other slices leave out is below one document in RARE.
+    The shingles of a slice are packed by ranges of their hash, so that a range
+    of the whole corpus is summed at once and few rows are shuffled.
     """
+    texts = docs.select(F.col(text_col).alias("text"))
+    documents, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    ranges = size // RANGE_BYTES + 1
+    least = max(1, documents / RARE)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 _, value, _ = shingles(part["text"].to_pylist())
                 value, n = np.unique(value, return_counts=True)
-                often = n > max(1, part.num_rows / RARE)
-                yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(n[often].astype(np.int64))], ["shingle", "n"])
-
-    texts = docs.select(F.col(text_col).alias("text"))
-    documents = texts.count()
-    found = (texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-             .where(F.col("n") > max(1, documents / RARE)).toPandas())
+                own = ((value >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]][:len(own)])
+                ends = np.r_[first[1:], len(own)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(own[first]), pa.array([value[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+                    pa.array([n[a:b].astype(np.int32).tobytes() for a, b in zip(first, ends)], pa.binary())], ["range", "shingles", "counts"])
+
+    def total(packed: pa.Table) -> pa.Table:
+        value = np.frombuffer(b"".join(packed["shingles"].to_pylist()), np.int64)
+        n = np.frombuffer(b"".join(packed["counts"].to_pylist()), np.int32)
+        order = np.argsort(value)
+        value, n = value[order], n[order]
+        first = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
+        n = np.add.reduceat(n, first, dtype=np.int64)
+        return pa.table({"shingle": value[first][n > least], "n": n[n > least]})
+
+    found = (texts.mapInArrow(count, "range long, shingles binary, counts binary").groupBy("range")
+             .applyInArrow(total, "shingle long, n long").toPandas())
     keys = found["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return Weights((keys[order], found["n"].to_numpy(np.float64)[order]), documents)

@@ -78,6 +78,16 @@ def test_near_duplicates_share_a_class(docs):
     assert all(got[i].class_id == i for i in (6, 7, 8, 9, 10)) and got[4].class_id == got[5].class_id == 4
 
 
+@pytest.mark.parametrize("parts", [1, 16])
+def test_shingle_counts_cover_all_documents(spark, parts):
+    """A passage that one document in forty holds is counted whole, however the table is partitioned."""
+    texts = [words(i, 30) + (" " + words(-1, 20) if i % 40 == 0 else "") for i in range(400)]
+    found = minhash.corpus_weights(spark.createDataFrame([(t,) for t in texts], "text string").repartition(parts), "text")
+    _, value, _ = minhash.shingles(texts)
+    value, n = np.unique(value, return_counts=True)
+    assert found.documents == 400 and dict(zip(found.keys, found.found)) == dict(zip(value[n > 1], n[n > 1]))
+
+
 def test_lines_keep_their_first_occurrence(spark):
     line = words(5, 40)
     near = line + " ab"
