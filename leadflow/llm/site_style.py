@@ -9,7 +9,8 @@ place whose texts hardly vary.
 
 Menus, headers, footers, side bars, adverts, forms and comments often differ
 from page to page, so their elements and class names mark them first;
-entropy removes the boilerplate that carries no such mark.
+entropy removes the boilerplate that carries no such mark.  Pages of a host
+with equal blocks count as one: copies of an article do not make it boilerplate.
 """
 
 from __future__ import annotations
@@ -93,19 +94,23 @@ def key(place: str, text: str = "") -> int:
 
 
 def style_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each page's distinct places and, for each, its distinct texts; the place itself has text key 0."""
+    """For each page a key of all its blocks, its distinct places and, for each, its distinct texts; the place itself has text key 0."""
     for batch in batches:
         rows = []
         for host, page in zip(batch["host"], batch["html"]):
-            found = set(blocks(page))
-            rows += [(host, key(p), key(p, t)) for p, t in found] + [(host, key(p), 0) for p in {p for p, _ in found}]
-        yield pd.DataFrame(rows, columns=["host", "place", "content"])
+            found = blocks(page)
+            keys = [(key(p), key(p, t)) for p, t in dict.fromkeys(found)]
+            keys += [(place, 0) for place in {place for place, _ in keys}]
+            rows.append((host, key("\0".join(f"{p}\0{t}" for p, t in found)), [k for k, _ in keys], [k for _, k in keys]))
+        yield pd.DataFrame(rows, columns=["host", "page", "places", "contents"])
 
 
 def unimportant(pages: DataFrame, least_pages: int = 20, importance: float = 0.05) -> DataFrame:
     """(host, keys): texts and places of importance up to ``importance``, on hosts with ``least_pages`` such places."""
-    seen = (pages.mapInPandas(style_rows, "host string, place long, content long")
-            .groupBy("host", "place", "content").agg(F.count(F.lit(1)).alias("n")))
+    different = (pages.mapInPandas(style_rows, "host string, page long, places array<long>, contents array<long>")
+                 .dropDuplicates(["host", "page"]))
+    seen = (different.select("host", F.explode(F.arrays_zip("places", "contents")).alias("at"))
+            .groupBy("host", F.col("at.places").alias("place"), F.col("at.contents").alias("content")).agg(F.count(F.lit(1)).alias("n")))
     seen = stored(seen, "site-styles")
     n = F.when(F.col("content") != 0, F.col("n"))
     places = (seen.groupBy("host", "place").agg(F.max(F.when(F.col("content") == 0, F.col("n"))).alias("pages"),

@@ -177,6 +177,13 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert all(got[i] == words(i, 12) for i in range(3, 33))
 
 
+def test_copies_of_one_article_are_no_boilerplate(spark):
+    article = "<article>" + "".join(f"<p>{words(i, 12)}</p>" for i in range(3)) + "</article>"
+    rows = [(i, f"http://a.b/story?from={i}", article) for i in range(40)]
+    got = site_style.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.text for r in got} == {"\n".join(words(i, 12) for i in range(3))}
+
+
 def test_toxic_words_are_learned_and_found(spark):
     """Made-up insults 'grolk...' mark the toxic texts."""
     text = lambda i: words(i, 60) + (f" grolk{i % 7} and grolkan " + words(-i, 40) + " grolker" if i % 5 == 0 else "")
