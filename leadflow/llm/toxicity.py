@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -163,6 +164,24 @@ def segments(hits: list[tuple[int, float]], charge: float) -> list[tuple[int, in
     return [(a, b, after - before) for a, b, before, after in found]
 
 
+def new_evidence(tokens: list[str], hits: list[tuple[int, float]], found: list[tuple[int, int, float]], charge: float) -> list[float]:
+    """Scores of the segments ``found`` in which each word counts once in the text, since a repeated word is no new evidence.
+
+    The best segment comes first, so a word counts where it stands among others of its kind.
+    """
+    places = [i for i, _ in hits]
+    seen: set[str] = set()
+    scores = []
+    for first, last, _ in sorted(found, key=lambda segment: -segment[2]):
+        new = []
+        for place, score in hits[bisect_left(places, first):bisect_right(places, last)]:
+            if tokens[place] not in seen:
+                seen.add(tokens[place])
+                new.append((place, score))
+        scores += [score for _, _, score in segments(new, charge)]
+    return scores
+
+
 def probability(scores: list[float], chances: float, decay: float, prior: float) -> float:
     """Probability that a text is toxic, from the scores of its segments.
 
@@ -200,12 +219,10 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> Da
                 if len(known) > CACHED_WORDS:
                     known.clear()
                 known.update((w, word_score(scores, w)) for w in set(tokens).difference(known))
-                # A repeated word is no new evidence, so its first place alone scores.
-                firsts = {w: i for i, w in reversed(list(enumerate(tokens))) if known[w]}
-                hits = sorted((i, known[w]) for w, i in firsts.items())
+                hits = [(i, known[w]) for i, w in enumerate(tokens) if known[w]]
                 found = segments(hits, charge)
                 chances = max(1.0, starts * len(tokens))
-                results.append(probability([s for _, _, s in found], chances, decay, prior))
+                results.append(probability(new_evidence(tokens, hits, found, charge), chances, decay, prior))
                 passages.append([{"first_word": a, "last_word": b, "score": s} for a, b, s in found
                                  if decay * s > math.log(chances)])
             yield pd.DataFrame({"score": results, "passages": passages})

@@ -194,6 +194,16 @@ def test_toxic_words_are_learned_and_found(spark):
         assert 0 <= r.score <= 1 and (r.score >= 0.3) == (r.doc_id % 5 == 0 and r.doc_id > 0)
 
 
+def test_passages_of_repeated_words_are_listed(spark):
+    """Made-up insults, first apart from each other and then together again."""
+    lexicon = toxicity.Lexicon(0.1, charge=0.05, decay=1.0, starts=0.05, scores={"grolk": 3.0, "grelk": 3.0})
+    text = f"grolk grelk {words(1, 300)} grelk grolk"
+    row = toxicity.score_texts(spark.createDataFrame([(text,)], "text string"), lexicon).first()
+    once = toxicity.score_texts(spark.createDataFrame([(text[:-11] + "other words",)], "text string"), lexicon).first()
+    assert [(p.first_word, p.last_word) for p in row.passages] == [(0, 1), (302, 303)]
+    assert row.score == pytest.approx(once.score)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for f in (exact_dedup.exact_duplicates, minhash.near_duplicates, fuzzy_lines.dedup_lines, mixing.mix_sources, repeats.remove_repeats):
