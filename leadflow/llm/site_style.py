@@ -32,6 +32,7 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textar
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+APART = frozenset("nav footer aside head button dialog menu article".split())  # an article inside is a teaser or a comment
 ASIDE = frozenset("nav header footer aside form head button dialog menu".split())
 # Words in class, id and role values that mark what is not part of an article.
 ASIDE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -43,28 +44,29 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
     """(place, text) of each block outside marked elements, in page order.
 
     If the page has an ``article`` or ``main`` element only blocks inside one
-    count.  White space becomes single spaces and empty blocks are left out.
+    count.  An element that wraps one is not marked, whatever its class says,
+    unless the inner one is marked itself.  White space becomes single spaces and empty blocks are left out.
     """
-    found: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool]] = []  # element, place, aside
+    found: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, tuple[int, ...]]] = []  # element, place, marked elements around it by where they start
+    wrappers: set[int] = set()  # marked elements that turn out to hold the article
     parts: list[str] = []
-    inside, place, aside, at = 0, "", False, 0
+    inside, place, marks, at = 0, "", (), 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append((place, text, inside > 0))
+            found.append((place, text, inside > 0, marks))
 
     for tag in TAG.finditer(page or ""):
-        if not aside:
-            parts.append(page[at:tag.start()])
+        parts.append(page[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
         if name in INLINE:
-            if name == "br" and not aside:
+            if name == "br":
                 parts.append(" ")
             continue
         close()
@@ -78,15 +80,18 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
                 stack.pop()
             values = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4] or "")).lower()
             marked = name in ASIDE and not (name == "header" and inside) or bool(ASIDE_NAMES & set(re.split(r"[^a-z]+", values)))
-            above = stack[-1] if stack else ("", "", False)
-            inside += name in ("article", "main")
-            stack.append((name, f"{above[1]}>{name}" + (f".{values}" if values else ""), above[2] or marked and name not in ("html", "body")))
-        place, aside = stack[-1][1:] if stack else ("", False)
-    if not aside:
-        parts.append((page or "")[at:])
+            above = stack[-1] if stack else ("", "", ())
+            if name in ("article", "main"):
+                inside += 1
+                if above[2] and not marked and (name == "main" or not any(e[0] in APART for e in stack)):
+                    wrappers.update(above[2])
+            stack.append((name, f"{above[1]}>{name}" + (f".{values}" if values else ""), above[2] + ((tag.start(),) if marked and name not in ("html", "body") else ())))
+        place, marks = stack[-1][1:] if stack else ("", ())
+    parts.append((page or "")[at:])
     close()
-    main = any(i for _, _, i in found)
-    return [(p, t) for p, t, i in found if i or not main]
+    found = [block for block in found if wrappers.issuperset(block[3])]
+    main = any(i for _, _, i, _ in found)
+    return [(p, t) for p, t, i, _ in found if i or not main]
 
 
 def key(place: str, text: str = "") -> int:

@@ -184,6 +184,18 @@ def test_copies_of_one_article_are_no_boilerplate(spark):
     assert {r.text for r in got} == {"\n".join(words(i, 12) for i in range(3))}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content no-sidebar'><p>menu</p><article>one</article></div>", "one"),
+    ("<div class='site has-sticky-header'><nav>menu</nav><main><h1>one</h1></main></div>", "one"),
+    ("<form><div class=share>menu</div><article>one</article></form>", "one"),
+    ("<main><div class='no-sidebar'><h1>one</h1><article>two</article></div></main>", "one\ntwo"),
+    ("<div class=sidebar><article class=ad>buy</article></div><p>one</p>", "one"),
+    ("<article>one<div class=comments><article>me too</article></div></article><aside><article>more</article></aside>", "one"),
+])
+def test_marked_wrappers_keep_their_article(page, text):
+    assert "\n".join(t for _, t in site_style.blocks(page)) == text
+
+
 def test_toxic_words_are_learned_and_found(spark):
     """Made-up insults 'grolk...' mark the toxic texts."""
     text = lambda i: words(i, 60) + (f" grolk{i % 7} and grolkan " + words(-i, 40) + " grolker" if i % 5 == 0 else "")
