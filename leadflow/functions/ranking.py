@@ -51,12 +51,7 @@ def running_sum_within(df: DataFrame, groups: list[str], order: list[Column], va
     one.  Each task sums its slice, and the totals of earlier slices of the
     same group are added on.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    parted = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
-    parted = cut_lineage(parted)
-    parted = parted.withColumn("_v", value)
+    parted = in_slices(df, groups, order, partitions).withColumn("_v", value)
     upto = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = parted.withColumn("_local", F.sum("_v").over(upto))
     sizes = parted.groupBy("_part", *groups).agg(F.sum("_v").alias("_n"))
@@ -69,3 +64,33 @@ def running_sum_within(df: DataFrame, groups: list[str], order: list[Column], va
     cond = [F.col("_part") == F.col("_p2")] + [F.col(g).eqNullSafe(F.col(renamed[g])) for g in groups]
     ranked = local.join(offsets, cond).drop("_p2", *renamed.values())
     return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset", "_v")
+
+
+def in_slices(df: DataFrame, groups: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` range partitioned on the group columns, then the order, with each row's slice in ``_part``.
+
+    The result is checkpointed, so a row stays in its slice.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    return cut_lineage(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
+
+
+def neighbour_within(sliced: DataFrame, groups: list[str], order: list[str], cols: list[str], name: str,
+                     ahead: bool = False) -> DataFrame:
+    """Add struct ``name``: ``cols`` of the row before (``ahead``: after) in the same group, null at the end.
+
+    ``sliced`` comes from ``in_slices`` with the same groups and ``order``
+    ascending, and may have been filtered since.  A group may span slices: the
+    neighbour of a slice's outermost row is the row next to it in the slice
+    beside it, so one row per slice is all that tasks exchange.
+    """
+    toward = [F.col(c).desc() if ahead else F.col(c).asc() for c in order]
+    near = F.lag(F.struct(*cols)).over(Window.partitionBy("_part", *groups).orderBy(*toward))
+    pick = F.min_by if ahead else F.max_by
+    outermost = sliced.groupBy("_part").agg(pick(F.struct(F.struct(*groups).alias("group"), F.struct(*cols).alias("value")),
+                                                 F.struct(*groups, *order)).alias("_edge"))
+    beside = Window.orderBy(F.col("_part").desc() if ahead else F.col("_part").asc())
+    carried = outermost.select("_part", F.lag("_edge").over(beside).alias("_edge"))
+    return (sliced.withColumn(name, near).join(F.broadcast(carried), "_part", "left")
+            .withColumn(name, F.coalesce(name, F.when(F.col("_edge.group").eqNullSafe(F.struct(*groups)), F.col("_edge.value")))).drop("_edge"))

@@ -17,3 +17,14 @@ def ts_ntz(value) -> Column:
     if isinstance(value, datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one ``timestamp_ntz`` to another, whatever the session's time zone."""
+    seconds = (end - start).cast("interval second").cast("decimal(24,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def hour_of(at: Column) -> Column:
+    """The start of the hour a ``timestamp_ntz`` lies in, whatever the session's time zone."""
+    return F.to_date(at).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(at))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions.ranking import in_slices, neighbour_within
+from leadflow.functions.timeutil import micros_between
+
 
 def conversion_funnel(c: DataFrame, o: DataFrame) -> DataFrame:
     """Per platform: leads, messaged, replied and registered, with step rates.
@@ -44,7 +47,7 @@ def reply_delays(o: DataFrame, replies: DataFrame) -> DataFrame:
     m = o.select(F.col("id").alias("outreach_id"), "channel", "created_at")
     j = replies.select("outreach_id", "received_at").join(m, "outreach_id")
     j = j.where(F.col("received_at") >= F.col("created_at"))
-    micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
+    micros = micros_between(F.col("created_at"), F.col("received_at"))
     return j.select("channel", (micros / F.lit(3_600_000_000.0)).alias("delay"))
 
 
@@ -54,3 +57,29 @@ def reply_delay_quantiles(o: DataFrame, replies: DataFrame, accuracy: int = 1000
     g = d.groupBy("channel").agg(F.count(F.lit(1)).alias("replies"),
                                  F.percentile_approx("delay", [0.5, 0.9], accuracy).alias("_q"))
     return g.select("channel", "replies", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+
+
+def status_stays(changes: DataFrame) -> DataFrame:
+    """Every stay of a lead or message in one status: since when, and what followed when.
+
+    Changes count once however often they were delivered, in the order they
+    happened.  Changes that leave the status as it is lengthen the stay.  The
+    status after a deletion is null; ``next`` is null while a stay lasts.
+    """
+    key, order = ["lead_table", "row_id"], ["changed_at", "change_id"]
+    status = F.when(F.col("op") != "delete", F.col("new_status"))
+    seen = changes.select(*key, *order, status.alias("status")).dropDuplicates(["change_id"])
+    sliced = in_slices(seen, key, [F.col(c).asc() for c in order])
+    before = neighbour_within(sliced, key, order, ["status"], "_before")
+    starts = before.where(F.col("_before").isNull() | ~F.col("_before.status").eqNullSafe(F.col("status"))).drop("_before")
+    return neighbour_within(starts, key, order, ["status", "changed_at"], "next", ahead=True).select(
+        *key, "status", F.col("changed_at").alias("since"), "next")
+
+
+def status_transitions(changes: DataFrame) -> DataFrame:
+    """How many stays in each status led to which next one, and their mean length in hours."""
+    stays = status_stays(changes).where(F.col("status").isNotNull())
+    following = F.when(F.col("next").isNull(), "open").otherwise(F.coalesce("next.status", F.lit("deleted")))
+    length = micros_between(F.col("since"), F.col("next.changed_at"))
+    return stays.groupBy("lead_table", "status", following.alias("next_status")).agg(
+        F.count(F.lit(1)).alias("stays"), (F.sum(length) / F.count(length) / F.lit(3_600_000_000.0)).alias("avg_hours"))

@@ -1,12 +1,15 @@
-"""Data-safety audit and duplicate URL listing."""
+"""Data-safety audit, messages to suppressed leads and duplicate URL listing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions.keys import email_lower, phone_nospace
 from leadflow.operators.reports import count_where
 
+WENT_OUT = ["sent", "delivered", "bounced"]
+
 
 def duplicate_urls(c: DataFrame, u: DataFrame, staged: DataFrame) -> DataFrame:
     """URLs occurring more than once per table (null URLs left out)."""
@@ -79,3 +82,30 @@ def compliance_audit(c: DataFrame, u: DataFrame, o: DataFrame, dnc: DataFrame, s
 def audit_totals(audit: DataFrame) -> DataFrame:
     """One row: how many checks passed and failed."""
     return audit.agg(F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("failed"))
+
+
+def first_listed(leads: DataFrame, dnc: DataFrame) -> DataFrame:
+    """(lead_type, lead_id, listed_at): since when each listed lead is on the do-not-contact list.
+
+    Phones and e-mails are looked up one after the other with inner joins, so
+    leads and entries without one never reach a shuffle.
+    """
+    def by(column: str, key) -> DataFrame:
+        listed = dnc.select(key(F.col(column)).alias("key"), "date_added").where("key is not null") \
+            .groupBy("key").agg(F.min("date_added").alias("listed_at"))
+        return leads.select("lead_type", "lead_id", key(F.col(column)).alias("key")).join(listed, "key").drop("key")
+
+    return by("phone", phone_nospace).unionByName(by("email", email_lower)) \
+        .groupBy("lead_type", "lead_id").agg(F.min("listed_at").alias("listed_at"))
+
+
+def contact_breaches(o: DataFrame, c: DataFrame, u: DataFrame, dnc: DataFrame) -> DataFrame:
+    """Messages that went out to a lead at or after the time it was first listed.
+
+    Later repeats of an entry change nothing; one row per message.
+    """
+    leads = c.select(F.lit("contractor").alias("lead_type"), F.col("id").alias("lead_id"), "phone", "email").unionByName(
+        u.select(F.lit("customer").alias("lead_type"), F.col("id").alias("lead_id"), "phone", "email"))
+    out = o.where(F.col("delivery_status").isin(*WENT_OUT)).select(F.col("id").alias("message_id"), "lead_type", "lead_id", "channel", "sent_at")
+    return out.join(first_listed(leads, dnc), ["lead_type", "lead_id"]).where("sent_at >= listed_at").select(
+        "message_id", "lead_type", "lead_id", "channel", "sent_at", "listed_at")

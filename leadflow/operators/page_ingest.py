@@ -32,13 +32,18 @@ def customer_candidates(pages: DataFrame, links: DataFrame | None = None) -> Dat
 
 
 def customer_candidates_from(links: DataFrame, matches: DataFrame) -> DataFrame:
-    """Candidates from search-page links and each URL's latest raw matches.
+    """Candidates from search-page links and each URL's latest raw matches."""
+    return customer_candidates_kept(capped_frontier_from_links(links), matches)
+
+
+def customer_candidates_kept(frontier: DataFrame, matches: DataFrame) -> DataFrame:
+    """Candidates from the frontier (profile, url) and each URL's latest raw matches.
 
     The matches are narrowed to the frontier with one semi join on
     (profile, url) and checkpointed, so the nine profiles finish from a
     small table instead of each joining the frontier again.
     """
-    kept = capped_frontier_from_links(links).select("profile", F.col("url").alias("source_url")).distinct()
+    kept = frontier.select("profile", F.col("url").alias("source_url")).distinct()
     in_frontier = cut_lineage(matches.join(kept, ["profile", "source_url"], "left_semi"))
     parts = []
     for rank, (profile, finish) in enumerate(X.CUSTOMER_PROFILES):

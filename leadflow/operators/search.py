@@ -146,6 +146,19 @@ def suppression_keys(dnc: DataFrame) -> tuple[DataFrame, DataFrame]:
     return phones, emails
 
 
+def _with_match_keys(leads: DataFrame) -> DataFrame:
+    """Add the phone and e-mail a lead is looked up by.
+
+    A lead without one gets a filler that no listed key can equal (listed
+    phones hold no white space, listed e-mails no capitals).  It differs per
+    row, so such leads spread over the tasks of a join instead of sharing the
+    null key.
+    """
+    row = F.xxhash64(*leads.columns).cast("string")
+    return leads.withColumn("_pkey", F.coalesce(phone_nospace(F.col("phone")), F.concat(F.lit(" "), row))) \
+        .withColumn("_ekey", F.coalesce(email_lower(F.col("email")), F.concat(F.lit("N"), row)))
+
+
 def flag_suppressed(leads: DataFrame, dnc: DataFrame) -> DataFrame:
     """Add ``by_phone`` and ``by_email`` flags to ``leads``.
 
@@ -155,8 +168,7 @@ def flag_suppressed(leads: DataFrame, dnc: DataFrame) -> DataFrame:
     phones, emails = suppression_keys(dnc)
     phones = phones.withColumn("_hit_p", F.lit(True))
     emails = emails.withColumn("_hit_e", F.lit(True))
-    keyed = leads.withColumn("_pkey", phone_nospace(F.col("phone"))).withColumn("_ekey", email_lower(F.col("email")))
-    out = keyed.join(phones, "_pkey", "left").join(emails, "_ekey", "left")
+    out = _with_match_keys(leads).join(phones, "_pkey", "left").join(emails, "_ekey", "left")
     return out.withColumn("by_phone", F.coalesce(F.col("_hit_p"), F.lit(False))) \
         .withColumn("by_email", F.coalesce(F.col("_hit_e"), F.lit(False))) \
         .drop("_pkey", "_ekey", "_hit_p", "_hit_e")
@@ -165,8 +177,7 @@ def flag_suppressed(leads: DataFrame, dnc: DataFrame) -> DataFrame:
 def unsuppressed(leads: DataFrame, dnc: DataFrame) -> DataFrame:
     """Leads whose phone and e-mail are both unlisted (two anti-joins)."""
     phones, emails = suppression_keys(dnc)
-    keyed = leads.withColumn("_pkey", phone_nospace(F.col("phone"))).withColumn("_ekey", email_lower(F.col("email")))
-    kept = keyed.join(phones, "_pkey", "left_anti").join(emails, "_ekey", "left_anti")
+    kept = _with_match_keys(leads).join(phones, "_pkey", "left_anti").join(emails, "_ekey", "left_anti")
     return kept.drop("_pkey", "_ekey")
 
 

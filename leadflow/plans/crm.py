@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.timeutil import DEFAULT_AS_OF
-from leadflow.operators import analytics, audit, dedup, feed, outreach
+from leadflow.operators import allocation, analytics, audit, dedup, feed, outreach
 from leadflow.plans.common import Tables
 from leadflow.plans.outputs import RunOutputs
 
@@ -30,8 +30,8 @@ def outreach_queue_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     out = RunOutputs(spark, "outreach_queue_run", out_dir)
     res = outreach.queue_outreach(t.contractor_leads, t.do_not_contact, as_of, message)
     queued = out.write(res["messages"], "queued")
-    out.append(res["log_rows"], "outreach_logs.parquet")
-    out.write(res["next_contractors"], "contractor_leads.parquet")
+    out.new_rows(res["log_rows"], "outreach_logs")
+    out.next_table(res["next_contractors"], "contractor_leads")
     return queued.select("lead_id", "lead_type", "channel", "message_template", "message_body", "delivery_status",
                          "sent_at", "queue_rank")
 
@@ -51,7 +51,7 @@ def outreach_outcome_apply(spark: SparkSession, tables_dir: str, out_dir: str |
     out = RunOutputs(spark, "outreach_outcome_apply", out_dir)
     res = outreach.apply_outcomes(t.outreach_logs, t.lead_changes)
     applied = out.write(res["applied"], "applied")
-    out.write(res["next_messages"], "outreach_logs.parquet")
+    out.next_table(res["next_messages"], "outreach_logs")
     return applied
 
 
@@ -72,7 +72,7 @@ def lead_status_apply(spark: SparkSession, tables_dir: str, out_dir: str | None
     res = outreach.apply_status_changes(t.contractor_leads, t.status_changes)
     out.write(res["invalid"], "invalid_changes")
     applied = out.write(res["applied"], "applied")
-    out.write(res["next_contractors"], "contractor_leads.parquet")
+    out.next_table(res["next_contractors"], "contractor_leads")
     return applied
 
 
@@ -94,7 +94,7 @@ def suppression_add(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     out = RunOutputs(spark, "suppression_add", out_dir)
     entries = out.write(outreach.suppressions_from_changes(t.status_changes, t.contractor_leads), "entries")
-    out.append(outreach.suppression_rows(entries, ["seq"], "changed_at"), "do_not_contact.parquet")
+    out.new_rows(outreach.suppression_rows(entries, ["seq"], "changed_at"), "do_not_contact")
     return entries.select("seq", "phone", "email", "name", "reason", "source")
 
 
@@ -113,10 +113,10 @@ def reply_apply(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_d
     out = RunOutputs(spark, "reply_apply", out_dir)
     res = outreach.apply_replies(t.outreach_logs, t.contractor_leads, t.customer_leads, t.reply_inbox, as_of)
     msgs = out.write(res["messages"], "replied_messages")
-    out.write(res["next_messages"], "outreach_logs.parquet")
-    out.write(res["next_contractors"], "contractor_leads.parquet")
-    out.write(res["next_customers"], "customer_leads.parquet")
-    out.append(res["new_suppressions"], "do_not_contact.parquet")
+    out.next_table(res["next_messages"], "outreach_logs")
+    out.next_table(res["next_contractors"], "contractor_leads")
+    out.next_table(res["next_customers"], "customer_leads")
+    out.new_rows(res["new_suppressions"], "do_not_contact")
     return msgs
 
 
@@ -152,7 +152,7 @@ def duplicate_groups(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     out = RunOutputs(spark, "duplicate_groups", out_dir)
     groups = out.write(dedup.duplicate_groups(t.contractor_leads), "groups")
-    out.write(dedup.invalidate_duplicates(t.contractor_leads, groups), "contractor_leads.parquet")
+    out.next_table(dedup.invalidate_duplicates(t.contractor_leads, groups), "contractor_leads")
     return groups
 
 
@@ -266,3 +266,58 @@ WITH due AS (SELECT * FROM outreach_logs
 SELECT l.lead_type, l.lead_id, l.id AS message_id, l.next_follow_up_date AS due_date, l.n AS due_messages
 FROM l JOIN ok ON ok.lead_type = l.lead_type AND ok.id = l.lead_id WHERE l.rn = 1
 """
+
+
+def contact_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that went out to leads already on the do-not-contact list."""
+    t = Tables(spark, tables_dir)
+    return audit.contact_breaches(t.outreach_logs, t.contractor_leads, t.customer_leads, t.do_not_contact)
+
+
+CONTACT_BREACHES_SQL = r"""
+WITH d AS (SELECT nullif(regexp_replace(phone, '[\s\p{Z}]+', '', 'g'), '') AS phone, nullif(lower(email), '') AS email, date_added
+           FROM do_not_contact),
+     leads AS (SELECT 'contractor' AS lead_type, id, phone, email FROM contractor_leads
+               UNION ALL SELECT 'customer', id, phone, email FROM customer_leads),
+     listed AS (SELECT l.lead_type, l.id, min(d.date_added) AS listed_at FROM leads l JOIN d
+                  ON regexp_replace(l.phone, '[\s\p{Z}]+', '', 'g') = d.phone OR lower(l.email) = d.email GROUP BY ALL)
+SELECT o.id AS message_id, o.lead_type, o.lead_id, o.channel, o.sent_at, l.listed_at
+FROM outreach_logs o JOIN listed l ON l.lead_type = o.lead_type AND l.id = o.lead_id
+WHERE o.delivery_status IN ('sent', 'delivered', 'bounced') AND o.sent_at >= l.listed_at
+"""
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How leads and messages move from status to status, and how long they stay in each."""
+    return analytics.status_transitions(Tables(spark, tables_dir).lead_changes)
+
+
+STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT change_id, lead_table, row_id, changed_at,
+                  CASE WHEN op = 'delete' OR new_status IS NULL THEN 'deleted' ELSE 's:' || new_status END AS s FROM lead_changes),
+     p AS (SELECT *, lag(s) OVER (PARTITION BY lead_table, row_id ORDER BY changed_at, change_id) AS before FROM d),
+     n AS (SELECT *, lead(s) OVER w AS next, lead(changed_at) OVER w AS next_at FROM p WHERE before IS DISTINCT FROM s
+           WINDOW w AS (PARTITION BY lead_table, row_id ORDER BY changed_at, change_id))
+SELECT lead_table, s[3:] AS status, CASE WHEN next IS NULL THEN 'open' WHEN next = 'deleted' THEN next ELSE next[3:] END AS next_status,
+       count(*) AS stays, avg(date_diff('microsecond', changed_at, next_at)) / 3600000000.0 AS avg_hours
+FROM n WHERE s <> 'deleted' GROUP BY ALL
+"""
+
+
+def job_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posted customer jobs shared out in turn to the registered contractors of their area."""
+    t = Tables(spark, tables_dir)
+    return allocation.allocate_jobs(t.customer_leads, t.contractor_leads, t.do_not_contact)
+
+
+JOB_ALLOCATION_SQL = r"""
+WITH j AS (SELECT id AS job_id, nullif(lower(regexp_replace(split_part(location, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS area,
+                  created_at FROM customer_leads WHERE contact_status = 'job_posted'),
+     c AS (SELECT c.id, nullif(lower(regexp_replace(split_part(location, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS area, lead_score
+           FROM contractor_leads c WHERE registration_status IN ('registered', 'active')
+             AND contact_status NOT IN ('do_not_contact', 'invalid') AND NOT coalesce(""" + _SUPPRESSED.strip() + """, false)),
+     cn AS (SELECT id, area, row_number() OVER (PARTITION BY area ORDER BY lead_score DESC NULLS LAST, id) - 1 AS turn,
+                   count(*) OVER (PARTITION BY area) AS n FROM c WHERE area IS NOT NULL),
+     jn AS (SELECT *, row_number() OVER (PARTITION BY area ORDER BY created_at, job_id) - 1 AS no FROM j)
+SELECT job_id, jn.area, cn.id AS contractor_id FROM jn LEFT JOIN cn ON cn.area = jn.area AND no % n = turn
+"""

@@ -71,6 +71,11 @@ LEAD_CHANGES = _struct(
     "changed_at timestamp_ntz, delivered_at timestamp_ntz"
 )
 
+CONTACT_CHANGES = _struct(
+    "change_id bigint, lead_table string, row_id string, field string, new_value string, changed_at timestamp_ntz, "
+    "delivered_at timestamp_ntz"
+)
+
 STAGED_LEADS = _struct(
     "batch_id bigint, batch_pos int, source_platform string, source_url string, customer_name string, "
     "phone string, email string, location string, postcode string, post_title string, "
@@ -109,6 +114,7 @@ TABLES = {
     "status_changes": STATUS_CHANGES,
     "reply_inbox": REPLY_INBOX,
     "lead_changes": LEAD_CHANGES,
+    "contact_changes": CONTACT_CHANGES,
     "staged_leads": STAGED_LEADS,
     "register_responses": REGISTER_RESPONSES,
     "page_captures": PAGE_CAPTURES,

@@ -44,3 +44,14 @@ def cut_lineage(df):
     """Materialise ``df`` reliably in the checkpoint folder and return it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_table(df, name: str):
+    """Write ``df`` as Parquet in the checkpoint folder and return it read back.
+
+    Unlike a checkpoint, later jobs read only the columns they need, and
+    Spark knows the table's size when it plans a join.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

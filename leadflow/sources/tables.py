@@ -1,7 +1,8 @@
 """Reading and writing tables.
 
 Every stored table is one Parquet dataset named after the table inside a
-table folder.  Scans apply the table's declared schema, so a job sees the
+table folder, or the parts that the newest version of a live folder lists
+(see ``versions``).  Scans apply the table's declared schema, so a job sees the
 same types whatever wrote the files, and Catalyst can prune columns and push
 filters into the Parquet reader.
 """
@@ -11,18 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.schemas import CURATED_SHEET_COLUMNS, STAGED_LEAD_JSON, TABLES
+from leadflow.schemas import CURATED_SHEET_COLUMNS, TABLES
+from leadflow.sources.versions import Parts, latest_version
 
 
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Typed scan of one stored table in ``location``."""
+def read_table(spark: SparkSession, location: str, name: str, parts: Parts | None = None) -> DataFrame:
+    """Typed scan of one stored table in ``location``.
+
+    ``parts`` are those of a version the caller already holds; without them
+    the newest version counts.
+    """
+    parts = latest_version(spark, location)[1] if parts is None else parts
     schema = TABLES.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(location, name))
+    return reader.parquet(*(parts[name].values() if name in parts else [table_path(location, name)]))
 
 
 def write_table(df: DataFrame, location: str, name: str, mode: str = "errorifexists") -> str:
@@ -43,28 +50,6 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     return pages.withColumn("html", valid_text(F.col("html")))
 
 
-def write_lead_json(leads: DataFrame, path: str) -> str:
-    """Back up staged leads as JSON Lines, writing a folder even for no rows."""
-    (leads.write.mode("errorifexists").option("ignoreNullFields", "false").json(path))
-    return path
-
-
-def read_lead_json(spark: SparkSession, path: str) -> DataFrame:
-    """Every lead of the staged-lead backups in ``path``: one file or a folder of them.
-
-    A file holds either one object per line or JSON arrays, which may span
-    lines.  Only a file with an array has a line that begins with a bracket.
-    An empty file or array gives no rows.
-    """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.trim("value").startswith("[").alias("array"))
-    forms = lines.groupBy("file").agg(F.max("array").alias("array")).collect()
-    leads = spark.createDataFrame([], STAGED_LEAD_JSON)
-    for array in (False, True):
-        if files := [r["file"] for r in forms if r["array"] == array]:
-            leads = leads.unionByName(spark.read.schema(STAGED_LEAD_JSON).option("multiLine", str(array).lower()).json(files))
-    return leads
-
-
 def write_curated_sheet(sheet: DataFrame, path: str) -> str:
     """Write a lead sheet as CSV with a header row, quoting as needed."""
     (sheet.select(*CURATED_SHEET_COLUMNS).write.mode("errorifexists")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.schemas import TABLES
+from leadflow.sources.versions import hadoop_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jpath, fs = hadoop_path(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
@@ -30,9 +29,10 @@ def stream_table(spark: SparkSession, location: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
 
-def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows to ``folder/epoch=<id>`` (replay-safe)."""
-    df.write.mode("overwrite").parquet(f"{folder}/epoch={epoch_id}")
+def write_epoch(df: DataFrame, folder: str, epoch_id: int, by: str | None = None) -> None:
+    """Write one micro-batch's rows to ``folder/epoch=<id>`` (replay-safe), in one folder per value of ``by``."""
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(f"{folder}/epoch={epoch_id}")
 
 
 def read_epochs(spark: SparkSession, folder: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
@@ -57,3 +57,10 @@ def run_until_done(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_with(writer, trigger: str | None):
+    """Start a query: to the end of the available input without a ``trigger``, else for ever at that interval."""
+    if trigger in (None, "availableNow"):
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=trigger).start()

@@ -1,15 +1,17 @@
 """The streaming jobs.
 
 * ``staged_lead_stream``  - staged backups to new customer leads.
-* ``page_ingest_stream``  - captured pages to new customer and contractor leads.
 * ``live_counts_stream``  - net dashboard counts from the change feed.
 * ``send_volume_stream``  - non-failed messages per trailing 24 hours.
 * ``optout_stream``       - leads that opted out by reply.
+* ``rescore_stream``      - leads whose contact details changed, scored afresh.
+
+Captured pages are loaded by the stream in ``pages``.
 
 Each ``*_stream`` function starts the query and returns it; the matching
 ``run_*`` function runs it to the end of the available input and returns
-the accumulated result.  URL uniqueness lasts for ever, so the ingest
-streams anti-join every micro-batch against the stored table plus every
+the accumulated result.  URL uniqueness lasts for ever, so the staged-lead
+stream anti-joins every micro-batch against the stored table plus every
 earlier micro-batch's inserts instead of relying on expiring state.
 """
 
@@ -18,20 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.timeutil import DEFAULT_AS_OF
-from leadflow.operators import extract as X
-from leadflow.operators import ingest, page_ingest
-from leadflow.operators.frontier import page_links
+from leadflow.functions.timeutil import DEFAULT_AS_OF, hour_of
+from leadflow.operators import ingest, rescoring
 from leadflow.operators.classify import opted_out
+from leadflow.plans.outputs import RunOutputs
 from leadflow.session import run_folder
-from leadflow.sources.tables import read_table, valid_text
-from leadflow.streaming.common import latest_per_key, read_epochs, run_until_done, stream_table, write_epoch
-
-
-def _trigger(writer, trigger):
-    if trigger in (None, "availableNow"):
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+from leadflow.sources.tables import read_table
+from leadflow.streaming.common import latest_per_key, read_epochs, run_until_done, start_with, stream_table, write_epoch
 
 
 def _stored_plus(spark: SparkSession, stored: DataFrame, folder: str, epoch_id: int, cols: list[str]) -> DataFrame:
@@ -56,7 +51,7 @@ def staged_lead_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigg
 
     source = stream_table(spark, tables_dir, "staged_leads", max_files_per_trigger)
     writer = source.writeStream.foreachBatch(load).option("checkpointLocation", f"{out_dir}/checkpoint")
-    return _trigger(writer, trigger).start()
+    return start_with(writer, trigger)
 
 
 def run_staged_lead_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,66 +61,6 @@ def run_staged_lead_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     return added.select("source_url", "source_platform", "post_title", "phone", "date_posted", "contact_status")
 
 
-def page_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None, as_of=DEFAULT_AS_OF,
-                       max_files_per_trigger: int | None = None):
-    """Extract leads from newly captured pages, adding only unseen URLs.
-
-    Each capture's HTML is read once, in the micro-batch that brings it:
-    the batch adds its search-page links, raw customer matches and
-    directory fields to small state tables.  Links and detail pages may
-    arrive in any order, so candidates are then rebuilt from the state
-    (latest capture per URL, frontier caps over all links) and only URLs
-    never inserted before are added.
-    """
-    customers = read_table(spark, tables_dir, "customer_leads")
-    contractors = read_table(spark, tables_dir, "contractor_leads")
-    state = {name: f"{out_dir}/state/{name}" for name in ("links", "matches", "fields")}
-    added_dir, summary_dir = f"{out_dir}/added", f"{out_dir}/summary"
-
-    def load(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.withColumn("html", valid_text(F.col("html")))
-        write_epoch(page_links(batch), state["links"], epoch_id)
-        write_epoch(X.customer_capture_matches(batch), state["matches"], epoch_id)
-        write_epoch(X.contractor_capture_fields(batch), state["fields"], epoch_id)
-
-        def upto(name):
-            return read_epochs(spark, state[name]).where(F.col("epoch") <= epoch_id).drop("epoch")
-
-        links = upto("links")
-        earlier = read_epochs(spark, added_dir, before=epoch_id)
-
-        def known(table: DataFrame, name: str) -> DataFrame:
-            base = table.select("source_url")
-            if earlier is None:
-                return base
-            return base.unionByName(earlier.where(F.col("lead_table") == name).select("source_url"))
-
-        cust = page_ingest.load_customer_pages(
-            page_ingest.customer_candidates_from(links, X.latest_capture(upto("matches"))),
-            known(customers, "customer_leads"))
-        cont = page_ingest.load_contractor_pages(
-            page_ingest.contractor_candidates_from(links, X.latest_capture(upto("fields"))),
-            known(contractors, "contractor_leads"))
-        rows = cust["added"].select(F.lit("customer_leads").alias("lead_table"), "source_url", "source_platform") \
-            .unionByName(cont["added"].select(F.lit("contractor_leads").alias("lead_table"), "source_url",
-                                              "source_platform"))
-        write_epoch(rows, added_dir, epoch_id)
-        added = read_epochs(spark, added_dir).where(F.col("epoch") == epoch_id)
-        summary = added.agg(F.count(F.lit(1)).alias("saved")).crossJoin(
-            cust["rejected"].agg(F.count(F.lit(1)).alias("rejected")))
-        write_epoch(summary, summary_dir, epoch_id)
-
-    source = stream_table(spark, tables_dir, "page_captures", max_files_per_trigger)
-    writer = source.writeStream.foreachBatch(load).option("checkpointLocation", f"{out_dir}/checkpoint")
-    return _trigger(writer, trigger).start()
-
-
-def run_page_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or run_folder(spark, "page_ingest_stream")
-    run_until_done(page_ingest_stream(spark, tables_dir, out_dir))
-    return read_epochs(spark, f"{out_dir}/added").select("lead_table", "source_url", "source_platform")
-
-
 def live_count_deltas(changes: DataFrame) -> DataFrame:
     """+1 for each change's new state and -1 for its old state."""
     t, op = F.col("lead_table"), F.col("op")
@@ -143,16 +78,16 @@ def live_count_deltas(changes: DataFrame) -> DataFrame:
 
 
 def live_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigger="30 seconds",
-                       dedup_window: str = "2 days", max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None):
     """Keep the net dashboard counts current, refreshed every ``trigger``.
 
-    Redelivered copies share their ``change_id`` and delivery time, so they
-    are dropped within a watermark on the delivery time; state stays bounded.
+    A change may be delivered again at any time, so the ids of all changes
+    seen stay in the stream's state: eight bytes each, spread over the
+    shuffle partitions.  A long-running stream should keep that state on disk
+    (``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB one).
     """
     source = stream_table(spark, tables_dir, "lead_changes", max_files_per_trigger)
-    deduped = source.withColumn("_delivered", F.col("delivered_at").cast("timestamp")) \
-        .withWatermark("_delivered", dedup_window).dropDuplicatesWithinWatermark(["change_id"])
-    totals = live_count_deltas(deduped).agg(
+    totals = live_count_deltas(source.dropDuplicates(["change_id"])).agg(
         F.sum("d_contractors").alias("net_contractors"), F.sum("d_customers").alias("net_customers"),
         F.sum("d_queued").alias("net_queued"), F.sum("d_sent").alias("net_sent"))
 
@@ -162,7 +97,7 @@ def live_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigg
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish) \
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-    return _trigger(writer, trigger).start()
+    return start_with(writer, trigger)
 
 
 def run_live_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,33 +108,64 @@ def run_live_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     return counts.join(last, "epoch").select("net_contractors", "net_customers", "net_queued", "net_sent")
 
 
-def send_volume_stream(spark: SparkSession, tables_dir: str, out_dir: str, cap: int = 50, trigger=None,
-                       lateness: str = "12 days", max_files_per_trigger: int | None = None):
-    """Non-failed messages per trailing 24 hours, sliding hourly.
+def send_volume_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None,
+                       max_files_per_trigger: int | None = None):
+    """Non-failed messages per hour of their send time.
 
-    Windows stay open for ``lateness`` past the newest send time seen, so
-    messages up to ten days late still count.
+    Every message counts, however late or early: there is one number per hour
+    to keep, so no hour is ever closed.  ``trailing_volume`` adds the hours up.
     """
     source = stream_table(spark, tables_dir, "outreach_logs", max_files_per_trigger)
-    counted = source.where(F.col("delivery_status").isNotNull() & (F.col("delivery_status") != "failed")) \
-        .withColumn("_ts", F.col("sent_at").cast("timestamp")).withWatermark("_ts", lateness)
-    windows = counted.groupBy(F.window("_ts", "24 hours", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
+    counted = source.where(F.col("delivery_status").isNotNull() & (F.col("delivery_status") != "failed") & F.col("sent_at").isNotNull())
+    hours = counted.groupBy(hour_of(F.col("sent_at")).alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                                 F.col("w.end").cast("timestamp_ntz").alias("window_end"), "messages"),
-                    f"{out_dir}/windows", epoch_id)
+        write_epoch(batch, f"{out_dir}/hours", epoch_id)
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(publish) \
+    writer = hours.writeStream.outputMode("update").foreachBatch(publish) \
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-    return _trigger(writer, trigger).start()
+    return start_with(writer, trigger)
+
+
+def trailing_volume(hours: DataFrame, cap: int = 50) -> DataFrame:
+    """Messages in every 24-hour window that starts on a whole hour, from counts per hour."""
+    starts = F.explode(F.sequence(F.col("hour") - F.expr("INTERVAL 23 HOURS"), F.col("hour"), F.expr("INTERVAL 1 HOUR")))
+    windows = hours.select(starts.alias("window_start"), "messages").groupBy("window_start").agg(F.sum("messages").alias("messages"))
+    return windows.select("window_start", (F.col("window_start") + F.expr("INTERVAL 24 HOURS")).alias("window_end"), "messages",
+                          (F.col("messages") >= cap).alias("cap_reached"))
 
 
 def run_send_volume_stream(spark: SparkSession, tables_dir: str, cap: int = 50, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_folder(spark, "send_volume_stream")
-    run_until_done(send_volume_stream(spark, tables_dir, out_dir, cap))
-    latest = latest_per_key(read_epochs(spark, f"{out_dir}/windows"), ["window_start"])
-    return latest.select("window_start", "window_end", "messages", (F.col("messages") >= cap).alias("cap_reached"))
+    run_until_done(send_volume_stream(spark, tables_dir, out_dir))
+    return trailing_volume(latest_per_key(read_epochs(spark, f"{out_dir}/hours"), ["hour"]), cap)
+
+
+def rescore_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None, max_files_per_trigger: int | None = None):
+    """Follow contact details as they change: the latest value of each, per lead.
+
+    The stream's state is one row per lead with changes.  Late changes and
+    copies are harmless, because the latest change of a detail decides.
+    """
+    changes = rescoring.applying_changes(stream_table(spark, tables_dir, "contact_changes", max_files_per_trigger))
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch, f"{out_dir}/details", epoch_id)
+
+    writer = rescoring.latest_details(changes).writeStream.outputMode("update").foreachBatch(publish) \
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+    return start_with(writer, trigger)
+
+
+def run_rescore_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rescore the leads whose details changed and write the next lead tables."""
+    outputs = RunOutputs(spark, "rescore_stream", out_dir)
+    run_until_done(rescore_stream(spark, tables_dir, outputs.root))
+    details = latest_per_key(read_epochs(spark, outputs.path("details")), ["lead_table", "row_id"])
+    c, u = read_table(spark, tables_dir, "contractor_leads"), read_table(spark, tables_dir, "customer_leads")
+    for table, leads in (("contractor_leads", c), ("customer_leads", u)):
+        outputs.next_table(rescoring.next_leads(leads, details, table), table)
+    return rescoring.rescored(c, u, details)
 
 
 def optout_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigger=None,
@@ -217,7 +183,7 @@ def optout_stream(spark: SparkSession, tables_dir: str, out_dir: str, trigger=No
 
     writer = per_lead.writeStream.outputMode("update").foreachBatch(publish) \
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-    return _trigger(writer, trigger).start()
+    return start_with(writer, trigger)
 
 
 def run_optout_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

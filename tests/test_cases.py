@@ -287,7 +287,7 @@ def test_lookup_contractors_by_id(spark):
 
 def test_lead_json_backup_round_trip(spark, tmp_path):
     from leadflow.schemas import STAGED_LEAD_FIELDS
-    from leadflow.sources.tables import read_lead_json, write_lead_json
+    from leadflow.sources import read_lead_json, write_lead_json
     # Made-up staged lead for the test.
     row = {f: "" for f in STAGED_LEAD_FIELDS}
     row.update(source_url="https://ads.example/p/1", post_title='Old sofa, "urgent"\nplease', date_posted=None)
@@ -309,7 +309,7 @@ def test_lead_json_backups_come_back_whole_in_both_forms(spark, tmp_path):
     import json
 
     from leadflow.schemas import STAGED_LEAD_FIELDS
-    from leadflow.sources.tables import read_lead_json
+    from leadflow.sources import read_lead_json
     leads = [{f: f"{f} {i}\n[x" for f in STAGED_LEAD_FIELDS} for i in range(20)]
     (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, leads[:9])))
     (tmp_path / "array.json").write_text(json.dumps(leads[9:], indent=2))

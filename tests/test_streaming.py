@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from leadflow.operators import feed, ingest
+from leadflow.plans import loads
 from leadflow.sources.tables import read_table
-from leadflow.streaming import jobs
+from leadflow.streaming import jobs, pages
 from leadflow.streaming.common import latest_per_key, read_epochs, run_until_done
-from tests.oracle import duck_rows
+from tests.oracle import assert_same, duck_rows
 
 
 def _split_table(src_dir, dst_dir, name, order_col):
@@ -28,7 +31,7 @@ def _add_rest(rest, dst_dir, name):
 
 
 def _copy(src_dir, dst_dir, name):
-    pd.read_parquet(f"{src_dir}/{name}.parquet").to_parquet(f"{dst_dir}/{name}.parquet", index=False)
+    shutil.copyfile(f"{src_dir}/{name}.parquet", f"{dst_dir}/{name}.parquet")
 
 
 @pytest.fixture()
@@ -54,30 +57,84 @@ def test_staged_stream_equals_batch_across_restart(spark, sf001, tables, tmp_pat
     assert set(urls) == {r.source_url for r in batch.collect()}
 
 
-def test_live_counts_across_restart(spark, sf001, tables, tmp_path):
-    rest = _split_table(sf001, tables, "lead_changes", ["delivered_at", "change_id"])
+def _in_files(src_dir, dst_dir, name, parts, order_cols=()):
+    """Copy a table into ``parts`` files, in stored order or that of ``order_cols``; returns how to add all but the first."""
+    df = pq.read_table(f"{src_dir}/{name}.parquet")
+    df = df.sort_by([(c, "ascending") for c in order_cols]) if order_cols else df
+    folder = f"{dst_dir}/{name}.parquet"
+    os.makedirs(folder)
+    cuts = [len(df) * i // parts for i in range(parts + 1)]
+    pieces = [df.slice(a, b - a) for a, b in zip(cuts, cuts[1:])]
+
+    def add(some):
+        for i in some:
+            pq.write_table(pieces[i], f"{folder}/part-{i}.parquet")
+            os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+    add([0])
+    return lambda: add(range(1, parts))
+
+
+def _twice(start, add_rest):
+    """Run a stream to the end of its input, add the other files and start it again."""
+    run_until_done(start())
+    add_rest()
+    run_until_done(start())
+
+
+def test_live_counts_count_every_change_once(spark, odd_dir, tables, tmp_path):
+    """Copies and late changes lie in other files, days apart from their neighbours."""
+    add_rest = _in_files(odd_dir, tables, "lead_changes", 3)
     out = str(tmp_path / "out")
-    run_until_done(jobs.live_counts_stream(spark, tables, out, trigger=None))
-    _add_rest(rest, tables, "lead_changes")
-    run_until_done(jobs.live_counts_stream(spark, tables, out, trigger=None))
+    _twice(lambda: jobs.live_counts_stream(spark, tables, out, trigger=None, max_files_per_trigger=1), add_rest)
     counts = read_epochs(spark, f"{out}/counts")
     last = counts.orderBy(counts.epoch.desc()).first()
     from leadflow.plans.streams import LIVE_COUNTS_STREAM_SQL
-    _, expected = duck_rows(sf001, LIVE_COUNTS_STREAM_SQL)
+    _, expected = duck_rows(odd_dir, LIVE_COUNTS_STREAM_SQL)
     assert (last.net_contractors, last.net_customers, last.net_queued, last.net_sent) == expected[0]
 
 
-def test_send_volume_any_batching(spark, sf001, tables, tmp_path):
-    rest = _split_table(sf001, tables, "outreach_logs", ["created_at", "id"])
+@pytest.mark.parametrize("first", ["late", "early"])
+def test_send_volume_counts_messages_of_any_time(spark, tables, tmp_path, first):
+    """Made-up messages a year apart, the newest read first or last."""
+    at = pd.to_datetime(["2024-03-31 00:30", "2025-03-30 01:30", "2026-01-01 23:59", "2025-03-30 02:00", "2025-03-30 01:00"]).astype("datetime64[us]")
+    messages = pd.DataFrame({"id": list("abcde"), "sent_at": at, "created_at": at, "delivery_status": ["sent", "queued", "sent", "failed", "bounced"]})
+    messages.to_parquet(f"{tables}/all.parquet", index=False)
+    os.makedirs(f"{tables}/source")
+    os.rename(f"{tables}/all.parquet", f"{tables}/source/outreach_logs.parquet")
+    add_rest = _in_files(f"{tables}/source", tables, "outreach_logs", 5, ["sent_at" if first == "early" else "id"])
+    out = str(tmp_path / "out")
+    _twice(lambda: jobs.send_volume_stream(spark, tables, out, max_files_per_trigger=1), add_rest)
+    got = jobs.trailing_volume(latest_per_key(read_epochs(spark, f"{out}/hours"), ["hour"]), cap=2).collect()
+    want = {}
+    for when, status in zip(at, messages["delivery_status"]):
+        for back in range(24) if status != "failed" else ():
+            start = (when.floor("h") - pd.Timedelta(hours=back)).to_pydatetime()
+            want[start] = want.get(start, 0) + 1
+    assert {r.window_start: r.messages for r in got} == want
+    assert all(r.cap_reached == (r.messages >= 2) for r in got)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_rescoring_is_the_same_for_any_batches(spark, odd_dir, tables, tmp_path, files):
+    for name in ("contractor_leads", "customer_leads"):
+        _copy(odd_dir, tables, name)
+    add_rest = _in_files(odd_dir, tables, "contact_changes", files)
     out = str(tmp_path / "out")
-    run_until_done(jobs.send_volume_stream(spark, tables, out))
-    _add_rest(rest, tables, "outreach_logs")
-    run_until_done(jobs.send_volume_stream(spark, tables, out))
-    got = {(r.window_start, r.messages) for r in latest_per_key(read_epochs(spark, f"{out}/windows"),
-                                                                ["window_start"]).collect()}
-    from leadflow.plans.streams import SEND_VOLUME_STREAM_SQL
-    _, expected = duck_rows(sf001, SEND_VOLUME_STREAM_SQL)
-    assert got == {(r[0], r[2]) for r in expected}
+    run_until_done(jobs.rescore_stream(spark, tables, out, max_files_per_trigger=1))
+    add_rest()
+    got = jobs.run_rescore_stream(spark, tables, out)
+    from leadflow.plans.streams import RESCORE_STREAM_SQL
+    assert_same(got, odd_dir, RESCORE_STREAM_SQL)
+    scores = {(r.lead_type, r.id): r for r in got.collect()}
+    for kind in ("contractor", "customer"):
+        stored = {r.id: r for r in read_table(spark, odd_dir, f"{kind}_leads").collect()}
+        after = spark.read.parquet(f"{out}/next/{kind}_leads.parquet").collect()
+        assert len(after) == len(stored)
+        for r in after:
+            new = scores.get((kind, r.id))
+            assert r.lead_score == (new.lead_score if new else stored[r.id].lead_score)
+            assert new is None or r.updated_at >= new.last_changed_at
 
 
 def test_optout_stream_adds_no_lead_twice(spark, sf001, tables, tmp_path):
@@ -106,23 +163,48 @@ def test_current_status_ignores_redelivery(spark):
     assert (r.status, r.deleted, r.changes) == ("sent", False, 3)
 
 
-def test_page_stream_equals_batch_across_restart(spark, sf001, tables, tmp_path):
-    from leadflow.operators import page_ingest
-    from leadflow.sources.tables import read_pages
-    _copy(sf001, tables, "customer_leads")
-    _copy(sf001, tables, "contractor_leads")
-    rest = _split_table(sf001, tables, "page_captures", ["page_seq", "capture_id"])
+@pytest.mark.parametrize("files", [4])
+def test_page_stream_equals_the_page_loads(spark, odd_dir, tables, tmp_path, files):
+    """Full rows of both tables, with a restart after the first of the micro-batches."""
+    _copy(odd_dir, tables, "customer_leads")
+    _copy(odd_dir, tables, "contractor_leads")
+    add_rest = _in_files(odd_dir, tables, "page_captures", files, ["page_seq", "capture_id"])
+    out = str(tmp_path / "out")
+    _twice(lambda: pages.page_ingest_stream(spark, tables, out, max_files_per_trigger=1), add_rest)
+    for table, load in (("customer_leads", loads.customer_page_ingest), ("contractor_leads", loads.contractor_page_ingest)):
+        load(spark, odd_dir, out_dir=str(tmp_path / table))
+        added = spark.read.parquet(str(tmp_path / table / "new_rows" / f"{table}.parquet"))
+        want = read_table(spark, odd_dir, table).unionByName(added)
+        assert sorted(map(str, read_table(spark, f"{out}/live", table).collect())) == sorted(map(str, want.collect()))
+    summary = read_epochs(spark, f"{out}/summary").groupBy().sum("saved", "withdrawn").first()
+    assert summary[0] - summary[1] == pages.page_stream_leads(spark, out).count()
+
+
+def test_page_stream_corrects_and_withdraws(spark, tables, tmp_path):
+    """Made-up pages: a newer capture changes one contractor's name and leaves another without one."""
+    columns = ["capture_id", "url", "profile", "page_kind", "page_seq", "status", "html", "fetched_at"]
+    site = "https://www.checkatrade.example"
+
+    def save(name, rows):
+        frame = pd.DataFrame(rows, columns=columns)
+        frame["fetched_at"] = pd.to_datetime(frame["fetched_at"]).astype("datetime64[us]")
+        os.makedirs(f"{tables}/page_captures.parquet", exist_ok=True)
+        frame["status"] = frame["status"].astype("int32")
+        frame.to_parquet(f"{tables}/page_captures.parquet/{name}.parquet", index=False)
+
+    def page(number, who, heading, day):
+        return (number, f"{site}/trades/{who}", "checkatrade", "detail", number, 200, f"<h1>{heading}</h1>", f"2025-05-{day:02}")
+
+    for table in ("customer_leads", "contractor_leads"):
+        read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", table).limit(0).write.parquet(f"{tables}/{table}.parquet")
+    links = "".join(f'<a href="{site}/trades/{w}">' for w in ("ann", "bob"))
+    save("a", [(1, f"{site}/search", "checkatrade", "search", 1, 200, links, "2025-05-01"), page(2, "ann", "Ann Ltd", 1), page(3, "bob", "Bob Ltd", 1)])
     out = str(tmp_path / "out")
-    run_until_done(jobs.page_ingest_stream(spark, tables, out))
-    _add_rest(rest, tables, "page_captures")
-    run_until_done(jobs.page_ingest_stream(spark, tables, out))
-    got = [(r.lead_table, r.source_url) for r in read_epochs(spark, f"{out}/added").collect()]
-    assert len(got) == len(set(got))
-    pages = read_pages(spark, sf001)
-    cust = page_ingest.load_customer_pages(page_ingest.customer_candidates(pages),
-                                           read_table(spark, sf001, "customer_leads"))["added"]
-    cont = page_ingest.load_contractor_pages(page_ingest.contractor_candidates(pages),
-                                             read_table(spark, sf001, "contractor_leads"))["added"]
-    expected = {("customer_leads", r.source_url) for r in cust.collect()} | \
-        {("contractor_leads", r.source_url) for r in cont.collect()}
-    assert set(got) == expected
+    names = lambda: {r.source_url[-3:]: r.company_name for r in read_table(spark, f"{out}/live", "contractor_leads").collect()}
+    run_until_done(pages.page_ingest_stream(spark, tables, out))
+    assert names() == {"ann": "Ann Ltd", "bob": "Bob Ltd"}
+    save("b", [page(4, "ann", "Ann and Sons", 3), page(5, "bob", "", 2), page(6, "ann", "Too late", 2)])
+    run_until_done(pages.page_ingest_stream(spark, tables, out))
+    assert names() == {"ann": "Ann and Sons"}
+    last = read_epochs(spark, f"{out}/summary").where("epoch = 1 and lead_table = 'contractor_leads'").first()
+    assert (last.saved, last.corrected, last.withdrawn) == (0, 1, 1)
