@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, exact_dedup, fuzzy_lines, minhash, mixing, repeats, site_style, topk, toxicity, url_rules
-from leadflow.llm.common import read, text_or_empty
+from leadflow.llm import bpe, exact_dedup, fuzzy_lines, minhash, mixing, ranked_search, repeats, site_style, topk, toxicity, url_rules, vector_codes
+from leadflow.llm.common import read, stored, text_or_empty
 
 SITE_RULES = [url_rules.site_rule("block", "net/"), url_rules.site_rule("allow", "example.net/en/"),
               url_rules.site_rule("block", "example.com/de/"), url_rules.site_rule("allow", "org/fr/")]
@@ -94,3 +94,17 @@ def repeated_strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occur earlier."""
     left = repeats.remove_repeats(read(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    found = ranked_search.search(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with the error of each vector and of each label."""
+    coded = stored(vector_codes.encode_vectors(read(spark, sf_dir, "embeddings")), "vector-codes")
+    per_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256")
