@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, exact_dedup, fuzzy_lines, minhash, mixing, ranked_search, repeats, site_style, topk, toxicity, url_rules, vector_codes
+from leadflow.llm import bpe, exact_dedup, fuzzy_lines, minhash, mixing, ranked_search, repeats, similar_sets, site_style, topk, toxicity, url_rules, vector_codes
 from leadflow.llm.common import read, stored, text_or_empty
 
 SITE_RULES = [url_rules.site_rule("block", "net/"), url_rules.site_rule("allow", "example.net/en/"),
@@ -108,3 +108,8 @@ def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     per_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
     return coded.join(per_label, F.col("label").eqNullSafe(F.col("same"))).select(
         F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256")
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document the group it belongs to by nearly equal word shingles."""
+    return similar_sets.similar_components(read(spark, sf_dir, "documents"))
