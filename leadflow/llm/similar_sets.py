@@ -7,8 +7,9 @@ large sets are joined differently:
 * A small set lists all its subsets of exactly that number.  Sets with a
   subset in common are linked, so no pair is compared.
 * A large set would have too many.  It enters the inverted lists of its rarest
-  shingles, enough of them that linked sets must meet in a list, and sets that
-  meet are compared.
+  shingles, enough of them that linked sets must meet in a list.  Of the sets
+  that meet, those whose shingles lie too differently in the range of hashes
+  cannot link; the others are read again and compared.
 
 The size that separates them is where listing subsets begins to cost more than
 scanning lists, by the lists' actual lengths.  Equal sets are one item.
@@ -30,6 +31,7 @@ from leadflow.llm.common import stored
 from leadflow.llm.links import components, link_buckets
 
 SLOTS = 1 << 21
+CELLS = 64
 MOST_SMALL = 29
 KNOWN_WORDS = 200_000
 ODD = tuple(np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64))
@@ -66,6 +68,11 @@ def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(mix(word[:-2] * ODD[0] + word[1:-1] * ODD[1] + word[2:] * ODD[2]))
 
 
+def set_number(values: np.ndarray) -> int:
+    """A 64-bit number that names a set."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes())).view(np.int64))
+
+
 def least_common(a: int, b: int, percent: int) -> int:
     """Shingles that sets of these sizes must share to link."""
     return -(-percent * (a + b) // (100 + percent))
@@ -97,42 +104,50 @@ def holders(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"slots": pa.array([slots.tobytes()], pa.binary())})
 
     # Tasks' tables are added up in four steps, so that few meet in one place.
-    tables = docs.select("text").mapInArrow(count, "slots binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint32).astype(np.uint64))
-    return tables.treeReduce(np.add, 4) if tables.getNumPartitions() else np.zeros(SLOTS, np.uint64)
+    tables = docs.select("text").mapInArrow(count, "slots binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint32))
+    return tables.treeReduce(np.add, 4) if tables.getNumPartitions() else np.zeros(SLOTS, np.uint32)
 
 
-def describe(docs: DataFrame, percent: int) -> DataFrame:
-    """(id, item, n, rarest, values): every document's set, its rarest shingles, and all of them if it is small.
+def rarest_shingles(values: np.ndarray, held: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles among which a linked set must have one in common, given that it picks its own the same way.
 
-    Shingles are ranked alike in all sets, by how many documents hold them and
-    then by hash.  Two linked sets have one of their first n - least + 1 in common.
+    They come first when ranked by how many documents hold them, then by hash;
+    all that tie with the last one are among them.
     """
+    needed = len(values) + (percent * len(values) % 100 == 0) - percent * len(values) // 100
+    rank = held[(values >> np.uint64(43)).astype(np.int64)].astype(np.uint64) << np.uint64(32) | values & np.uint64(0xFFFFFFFF)
+    return values[rank <= np.partition(rank, needed - 1)[needed - 1]]
+
+
+def describe(docs: DataFrame, percent: int) -> DataFrame:
+    """Every document's set: a number for it (``item``), its size ``n``, how many shingles lie in each cell of
+    the range of hashes, its rarest shingles, and all ``values`` of a small one."""
     held = docs.sparkSession.sparkContext.broadcast(holders(docs))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            items, sizes, rarest, small = [], [], [], []
+            items, sizes, cells, rarest, small = [], [], [], [], []
             for text in batch.column(1):
                 values = shingle_set(text.as_py(), hashes)
                 n = len(values)
-                order = np.lexsort((values, held.value[(values >> np.uint64(43)).astype(np.int64)]))
-                items.append(xxhash.xxh3_128_digest(values.tobytes()))
+                items.append(set_number(values))
                 sizes.append(n)
-                rarest.append(values[order[:n + (percent * n % 100 == 0) - percent * n // 100]].view(np.int64) if n else None)
+                cells.append(np.minimum(np.bincount((values >> np.uint64(58)).astype(np.int64), minlength=CELLS), 65535).astype(np.uint16).tobytes())
+                rarest.append(rarest_shingles(values, held.value, percent).view(np.int64) if n else None)
                 small.append(values.view(np.int64) if 0 < n <= MOST_SMALL else None)
             longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(items, pa.binary()), pa.array(sizes, pa.int64()),
-                                              pa.array(rarest, longs), pa.array(small, longs)], ["id", "item", "n", "rarest", "values"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(items, pa.int64()), pa.array(sizes, pa.int64()), pa.array(cells, pa.binary()),
+                                              pa.array(rarest, longs), pa.array(small, longs)], ["id", "item", "n", "cells", "rarest", "values"])
 
-    return docs.mapInArrow(read, f"id {docs.schema['id'].dataType.simpleString()}, item binary, n long, rarest array<long>, values array<long>")
+    return docs.mapInArrow(read, f"id {docs.schema['id'].dataType.simpleString()}, item long, n long, cells binary, rarest array<long>, values array<long>")
 
 
-def cheapest_boundary(sets: DataFrame, lists: DataFrame, percent: int) -> int:
+def cheapest_boundary(sets: DataFrame, length: DataFrame, percent: int) -> int:
     """The largest set size for which listing subsets costs less than scanning lists."""
     few = sets.where(F.col("n") <= MOST_SMALL)
-    length = lists.groupBy("bucket").agg(F.count(F.lit(1)).alias("length"))
-    scans = few.select("n", F.explode("rarest").alias("bucket")).join(length, "bucket").groupBy("n").agg(F.sum("length").alias("scans"))
+    scans = few.select("n", F.explode("rarest").alias("bucket")).join(length, "bucket", "left").groupBy("n").agg(
+        F.sum(F.coalesce("length", F.lit(1))).alias("scans"))
     scanned = {r["n"]: r["scans"] for r in scans.collect()}
     number = {r["n"]: r["count"] for r in few.groupBy("n").count().collect()}
     subsets = {n: sum(comb(n, least_common(*pair, percent)) for pair in partner_sizes(n, percent)) for n in number}
@@ -149,16 +164,58 @@ def small_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
                 for pair in partner_sizes(len(own), percent):
                     if pair[1] <= boundary:
                         found = subset_keys(own, *pair, percent)
-                        yield pa.RecordBatch.from_pydict({"item": pa.array([item] * len(found), pa.binary()), "key": found.view(np.int64),
+                        yield pa.RecordBatch.from_pydict({"item": np.full(len(found), item, np.int64), "key": found.view(np.int64),
                                                           "smaller": np.full(len(found), len(own) == pair[0])})
 
-    listed = stored(sets.where(F.col("n").between(1, boundary)).select("item", "values").mapInArrow(keys, "item binary, key long, smaller boolean"), "subsets")
+    listed = stored(sets.where(F.col("n").between(1, boundary)).select("item", "values").mapInArrow(keys, "item long, key long, smaller boolean"), "subsets")
     # A set of the smaller size links with all others of its key; without one the larger ones need not link.
     heads = listed.groupBy("key").agg(F.min(F.when(F.col("smaller"), F.col("item"))).alias("a"), F.count(F.lit(1)).alias("members"))
     heads = heads.where("members > 1 and a is not null").select("key", "a")
     return listed.join(heads, "key").where("a != item").select("a", F.col("item").alias("b")).distinct()
 
 
+def may_link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose numbers of shingles per cell allow that they link: at least so many are in one set only."""
+    for batch in batches:
+        cells = [np.frombuffer(b"".join(batch[f"cells_{s}"].to_pylist()), np.uint16).reshape(-1, CELLS).astype(np.int64) for s in "ab"]
+        sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+        apart = np.abs(cells[0] - cells[1]).sum(1)
+        yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * sizes))
+
+
+def compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that link, by their whole sets."""
+    for batch in batches:
+        keep = []
+        for a, b in zip(batch["set_a"], batch["set_b"]):
+            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            common = np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
+            keep.append(100 * common >= percent * (len(a) + len(b) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(item, set) of texts (item, text); a text with another set, of a repeated id, is passed over."""
+    hashes = WordHashes()
+    for batch in batches:
+        found = [shingle_set(t.as_py(), hashes) for t in batch["text"]]
+        kept = [(item, v.tobytes()) for item, v in zip(batch["item"].to_pylist(), found) if set_number(v) == item]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in kept], pa.int64()), pa.array([v for _, v in kept], pa.binary())], ["item", "set"])
+
+
+def similar_pairs(rows: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Of pairs of sets, those that link; ``rows`` (id, text) are read again for sets that come close."""
+    side = lambda df, s, *cols: df.select(F.col("item").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in cols])
+    sized = pairs.join(side(sets, "a", "n", "cells"), "a").join(side(sets, "b", "n", "cells"), "b")
+    sized = sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    close = stored(sized.mapInArrow(lambda batches: may_link(batches, percent), "a long, b long"), "close-pairs")
+    wanted = close.select(F.explode(F.array("a", "b")).alias("item")).distinct()
+    wanted = stored(wanted.join(sets.select("item", "first"), "item").select("item", F.col("first").alias("id")), "close-sets")
+    whole = stored(rows.join(wanted, "id").select("item", "text").mapInArrow(whole_sets, "item long, set binary"), "compared-sets")
+    return close.join(side(whole, "b", "set"), "b").join(side(whole, "a", "set"), "a").select("a", "b", "set_a", "set_b").mapInArrow(
+        lambda batches: compare(batches, percent), "a long, b long")
+
+
 def similar_components(docs: DataFrame, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, n_shingles and component_id of every document.
 
@@ -171,46 +228,14 @@ def similar_components(docs: DataFrame, percent: int = 90, id_col: str = "doc_id
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = stored(describe(rows, percent), "shingle-sets")
     sets = described.where("n > 0 and id is not null").groupBy("item").agg(
-        F.min("id").alias("first"), F.first("n").alias("n"), F.first("rarest").alias("rarest"), F.first("values").alias("values"))
+        F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("n", "cells", "rarest", "values")])
     sets = stored(sets, "distinct-sets")
     lists = sets.select(F.explode("rarest").alias("bucket"), F.col("item").alias("id"), "n")
-    boundary = cheapest_boundary(sets, lists, percent)
-
-    def contents(wanted: DataFrame) -> DataFrame:
-        """The whole sets to compare, read again from their texts."""
-        chosen = wanted.join(sets.select("item", "first"), wanted["id"] == F.col("item")).select("item", F.col("first").alias("id"))
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes = WordHashes()
-            for batch in batches:
-                found = [shingle_set(t.as_py(), hashes) for t in batch.column(1)]
-                own = [xxhash.xxh3_128_digest(v.tobytes()) for v in found]
-                keep = [i for i, item in enumerate(batch.column(0).to_pylist()) if own[i] == item]
-                yield pa.RecordBatch.from_arrays([pa.array([own[i] for i in keep], pa.binary()), pa.array([len(found[i]) for i in keep], pa.int64()),
-                                                  pa.array([found[i].tobytes() for i in keep], pa.binary())], ["item", "n", "set"])
-
-        again = rows.join(chosen, "id").select("item", "text").mapInArrow(read, "item binary, n long, set binary")
-        return stored(again.dropDuplicates(["item"]), "compared-sets")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def verify(known: DataFrame, pairs: DataFrame) -> DataFrame:
-        size = lambda s: known.select(F.col("item").alias(s), F.col("n").alias(f"n_{s}"))
-        fit = pairs.join(size("a"), "a").join(size("b"), "b").where(
-            (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
-        side = lambda s: known.select(F.col("item").alias(s), F.col("set").alias(f"set_{s}"))
-        return fit.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a binary, b binary")
-
+    length = stored(lists.groupBy("bucket").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "shared-lists")
+    boundary = cheapest_boundary(sets, length, percent)
     # A large set may link with one that is smaller by the threshold.
-    scanned = lists.where(100 * F.col("n") >= percent * (boundary + 1)).select("bucket", "id")
-    _, labels = link_buckets(scanned, contents, verify)
+    scanned = lists.where(100 * F.col("n") >= percent * (boundary + 1)).join(length, "bucket", "left_semi").select("bucket", "id")
+    _, labels = link_buckets(scanned, lambda ids: sets.select("item", "first", "n", "cells"), lambda known, pairs: similar_pairs(rows, known, pairs, percent))
     labels = components(small_links(sets, boundary, percent), labels)
     known = stored(sets.select("item", "first").join(labels.withColumnRenamed("id", "item"), "item").select("item", "first", "label"), "linked-sets")
     named = known.join(known.groupBy("label").agg(F.min("first").alias("component")), "label").select("item", "component")
