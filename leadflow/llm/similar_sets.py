@@ -22,13 +22,14 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import stored
-from leadflow.llm.links import components, link_buckets
+from leadflow.llm.links import components, link_buckets, pairs_apart
 
 SLOTS = 1 << 21
 CELLS = 64
@@ -216,6 +217,33 @@ def similar_pairs(rows: DataFrame, sets: DataFrame, pairs: DataFrame, percent: i
         lambda batches: compare(batches, percent), "a long, b long")
 
 
+def close_in_block(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs of two blocks of a list, or within one, that may link and are not connected yet."""
+    cells = np.frombuffer(b"".join(group["cells"]), np.uint16).reshape(-1, CELLS).astype(np.int32)
+    n, ids, part, own = (group[c].to_numpy() for c in ("n", "id", "part", "own"))
+    one_block = group["i"].iloc[0] == group["j"].iloc[0]
+    found = [np.empty((0, 2), np.int64)]
+    for r in range(len(ids) - 1):
+        apart = np.abs(cells[r + 1:] - cells[r]).sum(1)
+        near = ((100 + percent) * apart <= (100 - percent) * (n[r + 1:] + n[r])) & (part[r + 1:] != part[r]) & (one_block | (own[r + 1:] != own[r]))
+        at = np.flatnonzero(near) + r + 1
+        found.append(np.stack([np.full(len(at), ids[r]), ids[at]], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def last_pairs(state: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs still to compare in lists whose sets are not all connected; long lists are searched block by block."""
+    rows = state.select("bucket", "id", "part", "all").join(sets.select(F.col("item").alias("id"), "n", "cells"), "id")
+    rows = stored(rows, "open-lists")
+    short = pairs_apart(rows.where(F.col("all") <= 16)).select("a", "b", "n_a", "n_b", "cells_a", "cells_b")
+    blocks = F.ceil(F.col("all") / 512).cast("int")
+    long = rows.where(F.col("all") > 16).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    long = (long.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
+    return short.mapInArrow(lambda batches: may_link(batches, percent), "a long, b long").union(
+        long.groupBy("bucket", "i", "j").applyInPandas(lambda group: close_in_block(group, percent), "a long, b long"))
+
+
 def similar_components(docs: DataFrame, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, n_shingles and component_id of every document.
 
@@ -235,7 +263,9 @@ def similar_components(docs: DataFrame, percent: int = 90, id_col: str = "doc_id
     boundary = cheapest_boundary(sets, length, percent)
     # A large set may link with one that is smaller by the threshold.
     scanned = lists.where(100 * F.col("n") >= percent * (boundary + 1)).join(length, "bucket", "left_semi").select("bucket", "id")
-    _, labels = link_buckets(scanned, lambda ids: sets.select("item", "first", "n", "cells"), lambda known, pairs: similar_pairs(rows, known, pairs, percent))
+    _, labels = link_buckets(scanned, lambda ids: sets.select("item", "first", "n", "cells"),
+                             lambda known, pairs: similar_pairs(rows, known, pairs, percent),
+                             rest=lambda state: last_pairs(state, sets, percent))
     labels = components(small_links(sets, boundary, percent), labels)
     known = stored(sets.select("item", "first").join(labels.withColumnRenamed("id", "item"), "item").select("item", "first", "label"), "linked-sets")
     named = known.join(known.groupBy("label").agg(F.min("first").alias("component")), "label").select("item", "component")
