@@ -56,14 +56,12 @@ def running_sum_within(df: DataFrame, groups: list[str], order: list[Column], va
     local = parted.withColumn("_local", F.sum("_v").over(upto))
     sizes = parted.groupBy("_part", *groups).agg(F.sum("_v").alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
-    offsets = sizes.select(F.col("_part").alias("_p2"), *[F.col(g).alias(renamed[g]) for g in groups],
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    if not groups:
-        offsets = F.broadcast(offsets)
-    cond = [F.col("_part") == F.col("_p2")] + [F.col(g).eqNullSafe(F.col(renamed[g])) for g in groups]
-    ranked = local.join(offsets, cond).drop("_p2", *renamed.values())
-    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset", "_v")
+    # Only a group that began in an earlier slice has an offset: one per slice at most.
+    offsets = sizes.withColumn("_offset", F.sum("_n").over(before)).where("_offset != 0").select(
+        F.col("_part").alias("_p2"), F.struct(F.lit(0), *groups).alias("_of"), "_offset")
+    own = F.struct(F.lit(0), *groups)
+    ranked = local.join(F.broadcast(offsets), (F.col("_part") == F.col("_p2")) & own.eqNullSafe(F.col("_of")), "left")
+    return ranked.withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col("_local")).drop("_part", "_local", "_offset", "_v", "_p2", "_of")
 
 
 def in_slices(df: DataFrame, groups: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadflow.functions import phrases as P
 from leadflow.functions.keys import email_key, name_key, phone_key, postcode_key
 from leadflow.functions.text import contains_any, is_present, lower_text
+from leadflow.functions.timeutil import DEFAULT_AS_OF, ts_ntz
 
 
 def customer_intent_posts(u: DataFrame, intent=P.INTENT, trade=P.TRADE) -> DataFrame:
@@ -114,9 +115,10 @@ def _scorable():
     return F.col("lead_score").isNull() & ~F.col("contact_status").eqNullSafe("invalid")
 
 
-def score_contractors(c: DataFrame) -> DataFrame:
-    """Fill null scores of non-invalid contractors; other rows stay as they are."""
-    return c.withColumn("lead_score", F.when(_scorable(), contractor_score(c)).otherwise(F.col("lead_score")))
+def score_contractors(c: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fill null scores of non-invalid contractors, updated at ``as_of``; other rows stay as they are."""
+    new = {"lead_score": contractor_score(c), "updated_at": ts_ntz(as_of)}
+    return c.select(*[F.when(_scorable(), new[n]).otherwise(F.col(n)).alias(n) if n in new else F.col(n) for n in c.columns])
 
 
 def lead_scoring(c: DataFrame, u: DataFrame) -> DataFrame:

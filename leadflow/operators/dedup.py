@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.keys import email_key, name_key, phone_key
+from leadflow.functions.timeutil import DEFAULT_AS_OF, ts_ntz
 from leadflow.session import cut_lineage
 
 
@@ -25,8 +26,11 @@ class GroupsDidNotSettle(RuntimeError):
 
 
 def match_keys(c: DataFrame, max_share: int = 50) -> DataFrame:
-    """(id, key) pairs of usable keys: non-null and shared by at most ``max_share`` rows."""
-    locality = F.nullif(F.lower(F.trim(F.substring_index(F.col("location"), ",", 1))), F.lit(""))
+    """(id, key) pairs of usable keys: non-null and shared by at most ``max_share`` rows.
+
+    An empty location is a locality like any other; only a missing one is none.
+    """
+    locality = F.lower(F.trim(F.substring_index(F.col("location"), ",", 1)))
     nk = name_key(F.col("company_name"))
     keys = F.array(
         F.when(phone_key(F.col("phone")).isNotNull(), F.concat(F.lit("phone:"), phone_key(F.col("phone")))),
@@ -71,8 +75,12 @@ def duplicate_groups(c: DataFrame, max_share: int = 50, max_iterations: int = 10
     return out.select("id", "group_id", survivor.alias("survivor"), status.alias("new_status"))
 
 
-def invalidate_duplicates(c: DataFrame, groups: DataFrame) -> DataFrame:
-    """The contractor table with the group statuses applied; nothing is deleted."""
+def invalidate_duplicates(c: DataFrame, groups: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The contractor table with the group statuses applied; nothing is deleted.
+
+    A contractor whose status changes is stamped as updated at ``as_of``.
+    """
     j = c.join(groups.select("id", "new_status"), "id", "left")
-    return j.select(*[F.coalesce(F.col("new_status"), F.col(n)).alias(n) if n == "contact_status" else F.col(n)
-                      for n in c.columns])
+    changed = F.col("new_status").isNotNull() & ~F.col("new_status").eqNullSafe(F.col("contact_status"))
+    new = {"contact_status": F.col("new_status"), "updated_at": ts_ntz(as_of)}
+    return j.select(*[F.when(changed, new[n]).otherwise(F.col(n)).alias(n) if n in new else F.col(n) for n in c.columns])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.ranking import rank_within, running_sum_within
 from leadflow.operators.reports import count_where, round_ratio_1
+from leadflow.session import store_table
 
 # Per-page caps (first n links of a search page, repeats included).
 PAGE_CAPS = {"freeads_services": 10, "friday_ad": 10, "gumtree_wanted": 10,
@@ -90,7 +91,7 @@ def listing_links(pages: DataFrame) -> DataFrame:
 def link_yield(pages: DataFrame) -> DataFrame:
     """Per search page: links found, links new to its profile, running unique total."""
     sp = search_pages(pages).select("capture_id", "profile", "page_seq")
-    links = page_links(pages)
+    links = store_table(page_links(pages), "page-links")
     found = links.groupBy("capture_id").agg(F.count(F.lit(1)).cast("int").alias("found"))
     first = links.groupBy("profile", "url").agg(F.min(F.struct("page_seq", "capture_id")).alias("_first"))
     new = first.groupBy(F.col("_first.capture_id").alias("capture_id")).agg(F.count(F.lit(1)).cast("int").alias("new"))
@@ -207,3 +208,28 @@ def crawl_yield(pages: DataFrame, leads: DataFrame) -> DataFrame:
     both = part(captured).unionByName(part(found)).unionByName(part(stored))
     out = both.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in cols])
     return out.select(*keys, *cols[:5], round_ratio_1(F.col("_s"), F.col("_k")).alias("avg_score"))
+
+
+def site_of(url: Column) -> Column:
+    """The host of a URL, lower-cased; '' when it has none."""
+    return F.lower(F.coalesce(F.regexp_extract(url, "^[\\s\\S]*?://([^/?#]*)", 1), F.lit("")))
+
+
+def source_yield(pages: DataFrame, leads: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per site and day: pages captured, links found on them, leads added and their average score.
+
+    Captures and leads meet in one aggregation, so a site that holds most of
+    either is summed up before anything is shuffled.  ``registered`` tells
+    whether the site is a known lead source.
+    """
+    zero = F.lit(0).cast("bigint")
+    is_search = (F.col("page_kind") == "search") & F.col("html").isNotNull()
+    found = F.when(is_search, F.size(_link_array(F.col("profile"), F.col("html"), _origin(F.col("url"))))).otherwise(0)
+    captured = pages.select(site_of(F.col("url")).alias("site"), F.to_date("fetched_at").alias("day"), F.lit(1).cast("bigint").alias("pages"),
+                            found.cast("bigint").alias("links"), zero.alias("leads"), F.lit(None).cast("bigint").alias("score"))
+    added = leads.select(site_of(F.col("source_url")).alias("site"), F.to_date("created_at").alias("day"), zero.alias("pages"), zero.alias("links"),
+                         F.lit(1).cast("bigint").alias("leads"), F.col("lead_score").cast("bigint").alias("score"))
+    per_day = captured.unionByName(added).groupBy("site", "day").agg(
+        *[F.sum(n).alias(n) for n in ("pages", "links", "leads")], round_ratio_1(F.sum("score"), F.count("score")).alias("avg_score"))
+    known = sources.select(site_of(F.col("source_url")).alias("site")).distinct().withColumn("registered", F.lit(True))
+    return per_day.join(known, "site", "left").withColumn("registered", F.coalesce("registered", F.lit(False)))

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from leadflow.functions import phrases as P
 from leadflow.functions.text import contains_any, cut
 from leadflow.functions.timeutil import DEFAULT_AS_OF, ts_ntz
+from leadflow.session import store_table
 from leadflow.schemas import CONTRACTOR_LEADS, CUSTOMER_LEADS, CUSTOMER_WIDTHS, SOURCE_TYPES, SOURCES, STAGED_LEAD_FIELDS
 
 
 def parse_posted(text: Column) -> Column:
     """A posting date as ``timestamp_ntz``; a 'Z' or offset is ignored.
 
-    Null when the text is neither a date nor a timestamp.
+    Null when the text is neither a date nor a timestamp; a year or a month
+    alone is not a date.
     """
-    stamp = r"^(\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)(?:[Zz]|[+-]\d{2}(?::?\d{2})?)$"
-    bare = F.regexp_replace(F.trim(text), stamp, "$1")
-    return bare.try_cast("timestamp_ntz")
+    stamp = r"^(\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)(?:[Zz]|[+-]\d{2}(?::?\d{2})?)?$"
+    return F.nullif(F.regexp_extract(F.trim(text), stamp, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
 def staged_violations(staged: DataFrame) -> Column:
@@ -57,9 +58,17 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def new_by_key(candidates: DataFrame, existing: DataFrame, key: str = "source_url") -> DataFrame:
-    """Candidates whose key is not already stored (null keys never match)."""
-    stored = existing.select(key).where(F.col(key).isNotNull())
-    return candidates.join(stored, candidates[key].eqNullSafe(stored[key]), "left_anti")
+    """Candidates whose key is not already stored (null keys never match).
+
+    A load is small beside the table it adds to.  Its candidates are written
+    first, so that Spark knows their size and sends their keys to the stored
+    table instead of shuffling that table; only keys found there come back.
+    When there are too many to send, Spark puts a Bloom filter of them in
+    front of the shuffle of a large table.
+    """
+    candidates = store_table(candidates, "load-candidates")
+    found = existing.select(key).join(candidates.select(key).where(F.col(key).isNotNull()), key, "left_semi").distinct()
+    return candidates.join(found, key, "left_anti")
 
 
 def load_summary(accepted: DataFrame, rejected: DataFrame, added: DataFrame) -> DataFrame:

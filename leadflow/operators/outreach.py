@@ -158,8 +158,9 @@ def apply_replies(o: DataFrame, c: DataFrame, u: DataFrame, replies: DataFrame,
               .when(replied & (F.col("reply_status").isNull() | (F.col("reply_status") == "no_reply")), F.lit("replied"))
               .otherwise(F.col("reply_status")))
         cs = F.when(opt, F.lit("do_not_contact")).otherwise(F.col("contact_status"))
-        return j.select(*[rs.alias(n) if n == "reply_status" else cs.alias(n) if n == "contact_status" else F.col(n)
-                          for n in table.columns])
+        changed = ~rs.eqNullSafe(F.col("reply_status")) | ~cs.eqNullSafe(F.col("contact_status"))
+        new = {"reply_status": rs, "contact_status": cs, "updated_at": F.when(changed, ts_ntz(as_of)).otherwise(F.col("updated_at"))}
+        return j.select(*[new.get(n, F.col(n)).alias(n) for n in table.columns])
 
     opted = per_lead.where("_opt_lead")
     dnc_c = opted.where(F.col("lead_type") == "contractor").join(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.ranking import global_rank
+from leadflow.functions.ranking import top_k
 from leadflow.functions.timeutil import DEFAULT_AS_OF, ts_ntz
 
 
@@ -39,9 +39,12 @@ def slot_times(ranked: DataFrame, slot_col: str, as_of, gap_seconds: int) -> "F.
 
 
 def send_slots(o: DataFrame, as_of=DEFAULT_AS_OF, cap: int = 5000, gap_seconds: int = 60) -> DataFrame:
-    """Earliest send times, one gap apart, for queued messages within the allowance."""
+    """Earliest send times, one gap apart, for queued messages within the allowance.
+
+    The allowance never exceeds ``cap``, so only the first ``cap`` messages are numbered.
+    """
     queued = o.filter(F.col("delivery_status") == "queued").select("id", "created_at")
-    ranked = global_rank(queued, [F.col("created_at").asc_nulls_last(), F.col("id").asc()], "slot_no")
+    ranked = top_k(queued, [F.col("created_at").asc_nulls_last(), F.col("id").asc()], cap, "slot_no")
     allowed = ranked.crossJoin(F.broadcast(remaining_allowance(o, as_of, cap))) \
         .filter(F.col("slot_no") <= F.col("remaining"))
     return allowed.select("id", "slot_no", slot_times(allowed, "slot_no", as_of, gap_seconds).alias("send_after"))

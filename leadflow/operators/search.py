@@ -79,14 +79,16 @@ def contractor_detail(c: DataFrame, o: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def contractor_history(c: DataFrame, o: DataFrame) -> DataFrame:
-    """Each contractor's contractor-type messages, newest first, with its name."""
+    """Each contractor's contractor-type messages, newest first, with its name.
+
+    Messages are numbered before the names join them, so names are not sorted along.
+    """
     msgs = o.filter(F.col("lead_type") == "contractor").select(
         "lead_id", F.col("id").alias("message_id"), "channel", "delivery_status", "created_at")
     names = c.select(F.col("id").alias("lead_id"), "company_name")
-    joined = msgs.join(names, "lead_id")
-    ranked = rank_within(joined, ["lead_id"], [F.col("created_at").desc_nulls_last(), F.col("message_id").asc()],
+    ranked = rank_within(msgs, ["lead_id"], [F.col("created_at").desc_nulls_last(), F.col("message_id").asc()],
                          "msg_rank")
-    return ranked.select("lead_id", "company_name", "message_id", "channel", "delivery_status", "created_at",
+    return ranked.join(names, "lead_id").select("lead_id", "company_name", "message_id", "channel", "delivery_status", "created_at",
                          "msg_rank")
 
 

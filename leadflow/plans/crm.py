@@ -321,3 +321,22 @@ WITH j AS (SELECT id AS job_id, nullif(lower(regexp_replace(split_part(location,
      jn AS (SELECT *, row_number() OVER (PARTITION BY area ORDER BY created_at, job_id) - 1 AS no FROM j)
 SELECT job_id, jn.area, cn.id AS contractor_id FROM jn LEFT JOIN cn ON cn.area = jn.area AND no % n = turn
 """
+
+
+def area_shortage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to recruit next: customers waiting and contractors at hand per area."""
+    t = Tables(spark, tables_dir)
+    return allocation.area_shortage(t.customer_leads, t.contractor_leads, t.do_not_contact)
+
+
+AREA_SHORTAGE_SQL = r"""
+WITH l AS (SELECT location, 1 AS u, 0 AS c, 0 AS i FROM customer_leads WHERE contact_status NOT IN ('not_interested', 'do_not_contact', 'invalid')
+           UNION ALL SELECT location, 0, CASE WHEN registration_status IN ('registered', 'active')
+                              AND contact_status NOT IN ('do_not_contact', 'invalid') THEN 1 ELSE 0 END,
+                            CASE WHEN contact_status = 'new' THEN 1 ELSE 0 END
+           FROM contractor_leads c WHERE NOT coalesce(""" + _SUPPRESSED.strip() + """, false))
+SELECT nullif(lower(regexp_replace(split_part(location, ',', 1), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')), '') AS area,
+       CAST(sum(u) AS BIGINT) AS customers, CAST(sum(c) AS BIGINT) AS contractors, CAST(sum(i) AS BIGINT) AS to_invite,
+       sum(u) / nullif(sum(c), 0) AS per_contractor
+FROM l WHERE u + c + i > 0 GROUP BY 1
+"""

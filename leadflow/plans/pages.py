@@ -81,3 +81,10 @@ def extract_checkatrade(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_yell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_yell(_pages(spark, tables_dir))
+
+
+def source_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sites are worth crawling: pages, links, leads and their average score per site and day."""
+    t = Tables(spark, tables_dir)
+    leads = [df.select("source_url", "created_at", "lead_score") for df in (t.contractor_leads, t.customer_leads)]
+    return ops.source_yield(_pages(spark, tables_dir), leads[0].unionByName(leads[1]), t.lead_sources)

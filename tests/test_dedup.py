@@ -35,9 +35,7 @@ def _name(n):
 
 
 def _locality(loc):
-    if loc is None:
-        return None
-    return loc.split(",")[0].strip().lower() or None
+    return loc.split(",")[0].strip(" ").lower() if isinstance(loc, str) else None
 
 
 def brute_force(c: pd.DataFrame, max_share=50):
@@ -48,7 +46,7 @@ def brute_force(c: pd.DataFrame, max_share=50):
             ks.append("p:" + _phone(r.phone))
         if _email(r.email):
             ks.append("e:" + _email(r.email))
-        if _name(r.company_name) and _locality(r.location):
+        if _name(r.company_name) and _locality(r.location) is not None:
             ks.append("n:" + _name(r.company_name) + "|" + _locality(r.location))
         keys[r.id] = ks
     share = Counter(k for ks in keys.values() for k in set(ks))
