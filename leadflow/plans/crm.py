@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.timeutil import DEFAULT_AS_OF
-from leadflow.operators import allocation, analytics, audit, dedup, feed, outreach
+from leadflow.operators import allocation, analytics, audit, businesses, dedup, feed, outreach
 from leadflow.plans.common import Tables
 from leadflow.plans.outputs import RunOutputs
 
@@ -340,3 +340,15 @@ SELECT nullif(lower(regexp_replace(split_part(location, ',', 1), '^[\\s\\p{Z}]+|
        sum(u) / nullif(sum(c), 0) AS per_contractor
 FROM l WHERE u + c + i > 0 GROUP BY 1
 """
+
+
+def business_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One merged record per business, so that each is contacted once."""
+    t = Tables(spark, tables_dir)
+    return businesses.business_directory(t.contractor_leads, t.do_not_contact)
+
+
+def licence_check(spark: SparkSession, tables_dir: str, as_of="2025-12-31") -> DataFrame:
+    """Whether each contractor is a registered waste carrier on ``as_of``."""
+    t = Tables(spark, tables_dir)
+    return businesses.licence_check(t.contractor_leads, t.register_responses, as_of)
