@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from leadflow.functions import phrases as P
 from leadflow.functions.text import contains_any, cut
 from leadflow.functions.timeutil import DEFAULT_AS_OF, ts_ntz
-from leadflow.session import store_table
 from leadflow.schemas import CONTRACTOR_LEADS, CUSTOMER_LEADS, CUSTOMER_WIDTHS, SOURCE_TYPES, SOURCES, STAGED_LEAD_FIELDS
+from leadflow.session import store_table
 
 
 def parse_posted(text: Column) -> Column:
@@ -60,13 +60,12 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 def new_by_key(candidates: DataFrame, existing: DataFrame, key: str = "source_url") -> DataFrame:
     """Candidates whose key is not already stored (null keys never match).
 
-    A load is small beside the table it adds to.  Its candidates are written
-    first, so that Spark knows their size and sends their keys to the stored
-    table instead of shuffling that table; only keys found there come back.
-    When there are too many to send, Spark puts a Bloom filter of them in
-    front of the shuffle of a large table.
+    A load is small beside the table it adds to.  Loads write their candidates
+    before they call this, so that Spark knows their size and sends their keys
+    to the stored table instead of shuffling that table; only keys found there
+    come back.  When there are too many to send, Spark puts a Bloom filter of
+    them in front of the shuffle of a large table.
     """
-    candidates = store_table(candidates, "load-candidates")
     found = existing.select(key).join(candidates.select(key).where(F.col(key).isNotNull()), key, "left_semi").distinct()
     return candidates.join(found, key, "left_anti")
 
@@ -137,7 +136,7 @@ def load_staged_customers(staged: DataFrame, customers: DataFrame) -> dict:
     accepted, rejected = staged_customer_candidates(staged)
     first = first_per_key(accepted.select("batch_id", "batch_pos", *CUSTOMER_LOAD_COLUMNS), "source_url",
                           ["batch_id", "batch_pos"])
-    added = new_by_key(first, customers)
+    added = new_by_key(store_table(first, "load-candidates"), customers)
     return {"added": added, "accepted": accepted, "rejected": rejected,
             "summary": load_summary(accepted, rejected, added)}
 
@@ -169,7 +168,7 @@ def load_staged_contractors(staged: DataFrame, contractors: DataFrame, placehold
     rejected = mapped.where(bad).withColumn("violations", F.array(F.lit("source_platform:length")))
     accepted = mapped.where(~bad)
     first = first_per_key(accepted, "source_url", ["batch_id", "batch_pos"])
-    added = new_by_key(first, contractors)
+    added = new_by_key(store_table(first, "load-candidates"), contractors)
     return {"added": added, "accepted": accepted, "rejected": rejected,
             "summary": load_summary(accepted, rejected, added)}
 

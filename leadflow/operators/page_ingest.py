@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import extract as X
 from leadflow.operators.frontier import capped_frontier_from_links, page_links
-from leadflow.session import cut_lineage
+from leadflow.session import cut_lineage, store_table
 from leadflow.operators.ingest import CUSTOMER_LOAD_COLUMNS, first_per_key, load_summary, new_by_key, \
     staged_violations, parse_posted
 
@@ -62,7 +62,7 @@ def load_customer_pages(cand: DataFrame, customers: DataFrame) -> dict:
     accepted = cand.where(F.size("violations") == 0).drop("violations") \
         .withColumn("date_posted", parse_posted(F.col("date_posted")))
     first = first_per_key(accepted, "source_url", ["profile_rank"])
-    added = new_by_key(first, customers)
+    added = new_by_key(store_table(first, "load-candidates"), customers)
     return {"added": added, "staged": cand.drop("violations", "profile_rank"), "accepted": accepted,
             "rejected": rejected, "summary": load_summary(accepted, rejected, added)}
 
@@ -90,6 +90,6 @@ def load_contractor_pages(cand: DataFrame, contractors: DataFrame) -> dict:
     accepted = X.accepted_contractors(cand)
     rejected = cand.where(~F.col("rating_error") & (F.col("company_name") == ""))
     first = first_per_key(accepted.drop("rating_error", "capture_id"), "source_url", ["profile_rank"])
-    added = new_by_key(first, contractors).withColumn("licence_mentioned", F.lit(False))
+    added = new_by_key(store_table(first, "load-candidates"), contractors).withColumn("licence_mentioned", F.lit(False))
     summary = load_summary(accepted, rejected, added).crossJoin(errors.agg(F.count(F.lit(1)).alias("errors")))
     return {"added": added, "errors": errors, "accepted": accepted, "rejected": rejected, "summary": summary}

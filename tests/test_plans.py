@@ -42,11 +42,13 @@ def test_html_is_not_shuffled(spark, sf001):
 def test_a_load_does_not_shuffle_the_stored_table(spark, sf001):
     """Made-up candidates; the stored table is only scanned for their URLs."""
     from leadflow.operators.ingest import new_by_key
+    from leadflow.session import store_table
     from leadflow.sources.tables import read_table
 
     stored = read_table(spark, sf001, "contractor_leads")
     known = stored.first().source_url
-    new = new_by_key(spark.createDataFrame([(known, 1), ("https://new.example", 2), (None, 3)], "source_url string, n int"), stored)
+    candidates = store_table(spark.createDataFrame([(known, 1), ("https://new.example", 2), (None, 3)], "source_url string, n int"), "test")
+    new = new_by_key(candidates, stored)
     assert sorted(r.n for r in new.collect()) == [2, 3]
     scan = [line for line in plan(new).split("\n") if "contractor_leads" in line or "BroadcastHashJoin" in line or "Exchange" in line]
     at = next(i for i, line in enumerate(scan) if "contractor_leads" in line)
