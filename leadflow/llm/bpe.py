@@ -162,13 +162,13 @@ def lengths(column: pa.Array) -> np.ndarray:
     return pc.fill_null(size(column), 0).to_numpy(zero_copy_only=False)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that a slice holds about SLICE_ITEMS bytes or list items, or one longer row."""
+def slices(batch: pa.RecordBatch, column: str, items: int = SLICE_ITEMS) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that a slice holds about ``items`` bytes or list items, or one longer row."""
     sizes = np.cumsum(lengths(batch[column]), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         base = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, base + SLICE_ITEMS)))
+        end = max(start + 1, int(np.searchsorted(sizes, base + items)))
         yield batch.slice(start, end - start)
         start = end
 

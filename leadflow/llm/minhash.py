@@ -27,6 +27,7 @@ from leadflow.llm.common import stored, text_or_empty
 from leadflow.llm.links import link_buckets, pairs_apart
 
 RARE = 1000  # a shingle is frequent if more than one document in so many holds it
+SLICE_BYTES = 1 << 19  # of text sampled or compared together; every byte takes a dozen 64-bit numbers
 RANGE_BYTES = 1 << 24  # of text whose shingles are summed at once
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 12, ro
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 owner, value, count = shingles(part["text"].to_pylist())
                 keys, draws = [None] * part.num_rows, [None] * part.num_rows
                 if len(owner):
@@ -218,7 +219,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 12, ro
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text_b"):
+            for part in slices(batch, "text_b", SLICE_BYTES):
                 n = part.num_rows
                 owner, value, count = shingles(part["text_a"].to_pylist() + part["text_b"].to_pylist())
                 weight = weigh(value, count).astype(np.float64)

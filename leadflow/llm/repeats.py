@@ -29,6 +29,7 @@ from leadflow.llm.common import stored, text_or_empty
 from leadflow.llm.minhash import BASE, mix, powers
 
 PIECE = 32
+SLICE_BYTES = 1 << 19  # of text looked at together; every byte takes a dozen 64-bit numbers
 GROUP_BYTES = 8_000_000
 
 
@@ -117,7 +118,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, most_pieces: int = 2000,
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 owner, anchor, content, start, n = anchored_runs(part["text"].to_pylist(), length)
                 owner = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
@@ -178,7 +179,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, most_pieces: int = 2000,
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 out = []
                 for text, found in zip(part["text"].to_pylist(), part["spans"].to_pylist()):
                     edges = np.zeros(len(text) + 1, np.int32)
