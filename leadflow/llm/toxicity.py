@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import text_or_empty
+from leadflow.llm.common import free_name, text_or_empty
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (3, 4, 5, 6, 7)
@@ -146,22 +146,24 @@ def segments(hits: list[tuple[int, float]], charge: float) -> list[tuple[int, in
     ``hits`` are the words with a positive score in order; every word between
     them costs ``charge``.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    # First, last, total before, total after, and the nearest earlier segment with a lower total before.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, -1
     for place, score in hits:
         total -= charge * (place - at - 1)
         first, before, after = place, total, total + score
         total, at = after, place
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= after:
                 break
-            first, before = found[j][0], found[j][2]
+            first, _, before, _, lower = found[j]
             del found[j:]
-        found.append((first, place, before, after))
-    return [(a, b, after - before) for a, b, before, after in found]
+            j = lower
+        found.append((first, place, before, after, j))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def new_evidence(tokens: list[str], hits: list[tuple[int, float]], found: list[tuple[int, int, float]], charge: float) -> list[float]:
@@ -227,6 +229,7 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> Da
                                  if decay * s > math.log(chances)])
             yield pd.DataFrame({"score": results, "passages": passages})
 
-    judged = docs.withColumn("_judged", judge(F.col(text_col)))
+    name = free_name(docs, "judged")
+    judged = docs.withColumn(name, judge(F.col(text_col)))
     kept = [F.col(c) for c in docs.columns if c not in ("score", "passages")]
-    return judged.select(*kept, F.col("_judged.score").alias("score"), F.col("_judged.passages").alias("passages"))
+    return judged.select(*kept, F.col(f"{name}.score").alias("score"), F.col(f"{name}.passages").alias("passages"))
