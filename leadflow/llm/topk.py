@@ -44,7 +44,7 @@ def choose_pivots(sample: np.ndarray, n: int) -> np.ndarray:
 
 def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The best ``k`` rows of one block for each query of one block."""
-    empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+    empty = pd.DataFrame({"query_id": [], "asked": [], "vec_id": [], "score": []}, dtype="int64")
     if queries.empty or rows.empty:
         return empty
     width = max(queries["vector"].map(len).max(), rows["vector"].map(len).max())
@@ -56,7 +56,7 @@ def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
     exact = np.sqrt(qq.max() * xx.max()) < 2 ** 52
     whole = None if exact else x.astype(np.int64)
     out = []
-    for i, query in enumerate(queries["id"]):
+    for i, (query, asked) in enumerate(zip(queries["id"], queries["asked"])):
         apart = np.zeros(len(x))
         for p in range(dx.shape[1]):
             np.maximum(apart, np.abs(dx[:, p] - dq[i, p]), out=apart)
@@ -73,7 +73,7 @@ def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
             first = np.lexsort((best_at, -best))[:k]
             best_at, best = best_at[first], best[first]
             at, step = at + step, 2 * step
-        out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best_at], "score": best}))
+        out.append(pd.DataFrame({"query_id": query, "asked": asked, "vec_id": ids[best_at], "score": best}))
     return pd.concat(out, ignore_index=True) if out else empty
 
 
@@ -84,8 +84,9 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, n_pivots: int = 24, block_r
     ``vectors`` holds whole-number vectors and ``is_query`` says which rows are
     queries; every row but the query's own is a candidate.  Ties go to the
     smaller id.  Rows with a null id, a null vector or a null component take
-    no part, and components a shorter vector lacks count as 0.  A repeated id
-    is searched and found once per row.  Pivots come from at most 512 rows.
+    no part, and components a shorter vector lacks count as 0.  Equal query
+    rows count as one; rows of one id with different vectors are searched each,
+    and a repeated candidate is found once per row.  Pivots come from at most 512 rows.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"),
@@ -109,10 +110,10 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, n_pivots: int = 24, block_r
     row_blocks, query_blocks = -(-counts["rows"] // block_rows), max(1, -(-counts["queries"] // block_rows))
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = table.where("query").withColumn("q", block(query_blocks)).withColumn("r", each(row_blocks))
+    asked = table.where("query").withColumn("asked", F.xxhash64("vector")).dropDuplicates(["id", "asked"]).withColumn("q", block(query_blocks)).withColumn("r", each(row_blocks))
     offered = table.withColumn("r", block(row_blocks)).withColumn("q", each(query_blocks))
     found = asked.drop("query").groupBy("q", "r").cogroup(offered.drop("query").groupBy("q", "r")).applyInPandas(
-        lambda a, b: search_block(a, b, k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        lambda a, b: search_block(a, b, k), "query_id long, asked long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "asked").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
