@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import stored, text_or_empty
+from leadflow.llm.common import free_name, stored, text_or_empty
 from leadflow.llm.links import link_buckets, pairs_apart
 
 LONG_WORD = 5  # letters
@@ -99,11 +99,12 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5,
     place = F.struct(F.col("id"), F.col("pos"))
     groups = (grouped.groupBy("label").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("label", "first"))
     later = grouped.join(stored(groups, "repeated-lines"), "label").where(~place.eqNullSafe(F.col("first")))
-    drops = stored(later.groupBy(F.col("id").alias("_id")).agg(F.collect_set("pos").alias("_drop")), "dropped-lines")
+    doc, drop = free_name(docs, "doc"), free_name(docs, "drop")
+    drops = stored(later.groupBy(F.col("id").alias(doc)).agg(F.collect_set("pos").alias(drop)), "dropped-lines")
 
-    joined = docs.drop("n_lines", "n_removed").join(drops, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    joined = docs.drop("n_lines", "n_removed").join(drops, F.col(id_col).eqNullSafe(F.col(doc)), "left")
     split = F.split(text_or_empty(text_col), "\n")
-    kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_drop", i)), "\n")
-    text = F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(kept)
+    kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains(drop, i)), "\n")
+    text = F.when(F.col(drop).isNull(), F.col(text_col)).otherwise(kept)
     return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
-                         F.size(split).alias("n_lines"), F.coalesce(F.size("_drop"), F.lit(0)).alias("n_removed"))
+                         F.size(split).alias("n_lines"), F.coalesce(F.size(drop), F.lit(0)).alias("n_removed"))

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.common import free_name
+
 TOKEN = "[a-z0-9]+"
 RULE_SCHEMA = "rule string, kind string, verdict string, priority int, pattern string, tokens array<string>"
 
@@ -83,9 +85,10 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], url_col: str = "url", de
              .agg(F.min(F.struct(F.coalesce("_seen", F.lit(0)).alias("n"), F.col("_token").alias("token"))).alias("_rarest"))
              .select(F.col("_rarest.token").alias("_token"), "rule", "kind", "verdict", "priority", "pattern"))
     best = F.min_by(F.struct("rule", "kind", "verdict"), F.struct(-F.col("priority"), F.col("rule")))
-    judged = found.join(index, "_token").where(F.expr("_address rlike pattern")).groupBy("_url").agg(best.alias("_best"))
+    address, rule = free_name(pages, "address"), free_name(pages, "best_rule")
+    judged = found.join(index, "_token").where(F.expr("_address rlike pattern")).groupBy(F.col("_url").alias(address)).agg(best.alias(rule))
     host, path = split_url(F.col(url_col))
-    out = pages.drop(*taken).join(judged, F.col(url_col) == F.col("_url"), "left")
+    out = pages.drop(*taken).join(judged, F.col(url_col) == F.col(address), "left")
     return out.select(*[F.col(c) for c in pages.columns if c not in taken], host.alias("host"), path.alias("path"),
-                      F.col("_best.rule").alias("rule"), F.col("_best.kind").alias("kind"),
-                      F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+                      F.col(f"{rule}.rule").alias("rule"), F.col(f"{rule}.kind").alias("kind"),
+                      F.coalesce(f"{rule}.verdict", F.lit(default)).alias("verdict"))
