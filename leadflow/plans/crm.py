@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.timeutil import DEFAULT_AS_OF
-from leadflow.operators import allocation, analytics, audit, businesses, dedup, feed, outreach
+from leadflow.operators import allocation, analytics, audit, businesses, dedup, erasure, feed, outreach
 from leadflow.plans.common import Tables
 from leadflow.plans.outputs import RunOutputs
 
@@ -352,3 +352,43 @@ def licence_check(spark: SparkSession, tables_dir: str, as_of="2025-12-31") -> D
     """Whether each contractor is a registered waste carrier on ``as_of``."""
     t = Tables(spark, tables_dir)
     return businesses.licence_check(t.contractor_leads, t.register_responses, as_of)
+
+
+def erasure_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Erase the personal data of everyone who asked to be removed; returns the erased records.
+
+    The do-not-contact list keeps its entries, so nobody erased is contacted again.
+    """
+    t = Tables(spark, tables_dir)
+    out = RunOutputs(spark, "erasure_run", out_dir)
+    tables = {name: getattr(t, name) for name in erasure.PERSONAL}
+    leads = erasure.all_leads(t.contractor_leads, t.customer_leads)
+    wanted = out.write(erasure.requests(leads, t.do_not_contact), "requests")
+    found = out.write(erasure.named(leads, wanted).select("table_name", "id", "source_url").distinct(), "erased_leads")
+    erased = out.write(erasure.erased_records(tables, found, wanted), "erased")
+    for name, df in tables.items():
+        out.next_table(erasure.emptied(df, name, erased), name)
+    return erased
+
+
+ERASURE_RUN_SQL = r"""
+WITH people AS (
+  SELECT 'contractor_leads' AS t, id AS r, source_url AS url, phone, email FROM contractor_leads
+  UNION ALL SELECT 'customer_leads', id, source_url, phone, email FROM customer_leads
+  UNION ALL SELECT 'staged_leads', batch_id || '/' || batch_pos, source_url, phone, email FROM staged_leads
+  UNION ALL SELECT 'request', id, NULL, phone, email FROM do_not_contact WHERE reason = 'Asked to be removed'),
+k AS (SELECT t, r, url, nullif(lower(regexp_replace(email, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS e,
+             nullif(CASE WHEN regexp_replace(phone, '^[\s\p{Z}]+', '') LIKE '+44%' THEN '0' || substr(regexp_replace(phone, '[^0-9]', '', 'g'), 3)
+                         ELSE regexp_replace(phone, '[^0-9]', '', 'g') END, '') AS p FROM people),
+crowded AS (SELECT p FROM k WHERE t IN ('contractor_leads', 'customer_leads') AND p IS NOT NULL GROUP BY p HAVING count(*) > 50),
+hit AS (SELECT t, r, url FROM k WHERE t != 'request' AND (e IN (SELECT e FROM k WHERE t = 'request' AND e IS NOT NULL)
+          OR p IN (SELECT p FROM k WHERE t = 'request' AND p IS NOT NULL) AND p NOT IN (SELECT p FROM crowded))),
+lead AS (SELECT * FROM hit WHERE t != 'staged_leads'),
+message AS (SELECT id FROM outreach_logs WHERE (lead_type || '_leads', lead_id) IN (SELECT (t, r) FROM lead))
+SELECT t AS table_name, r AS record_id FROM hit
+UNION SELECT 'outreach_logs', id FROM message
+UNION SELECT 'reply_inbox', CAST(reply_id AS VARCHAR) FROM reply_inbox WHERE outreach_id IN (SELECT id FROM message)
+UNION SELECT 'contact_changes', CAST(change_id AS VARCHAR) FROM contact_changes WHERE (lead_table, row_id) IN (SELECT (t, r) FROM lead)
+UNION SELECT 'staged_leads', batch_id || '/' || batch_pos FROM staged_leads WHERE source_url != '' AND source_url IN (SELECT url FROM lead)
+UNION SELECT 'page_captures', CAST(capture_id AS VARCHAR) FROM page_captures WHERE url != '' AND url IN (SELECT url FROM lead)
+"""
