@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.timeutil import DEFAULT_AS_OF
 from leadflow.operators import allocation, analytics, audit, businesses, dedup, erasure, feed, outreach
+from leadflow.operators import repeat_adverts as repeats
 from leadflow.plans.common import Tables
 from leadflow.plans.outputs import RunOutputs
 
@@ -392,3 +393,28 @@ UNION SELECT 'contact_changes', CAST(change_id AS VARCHAR) FROM contact_changes
 UNION SELECT 'staged_leads', batch_id || '/' || batch_pos FROM staged_leads WHERE source_url != '' AND source_url IN (SELECT url FROM lead)
 UNION SELECT 'page_captures', CAST(capture_id AS VARCHAR) FROM page_captures WHERE url != '' AND url IN (SELECT url FROM lead)
 """
+
+
+def repeat_adverts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Mark customer adverts that repeat an earlier one, so that nobody is contacted twice for one job."""
+    customers = Tables(spark, tables_dir).customer_leads
+    out = RunOutputs(spark, "repeat_adverts", out_dir)
+    found = out.write(repeats.repeat_adverts(customers), "repeats")
+    out.next_table(repeats.mark_repeats(customers, found, as_of), "customer_leads")
+    return found
+
+
+REPEAT_ADVERTS_SQL = r"""
+WITH a AS (SELECT id, created_at, contact_status,
+                  nullif(lower(regexp_replace(split_part(location, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS area,
+                  nullif(CASE WHEN regexp_replace(phone, '^[\s\p{Z}]+', '') LIKE '+44%' THEN '0' || substr(regexp_replace(phone, '[^0-9]', '', 'g'), 3)
+                              ELSE regexp_replace(phone, '[^0-9]', '', 'g') END, '') AS p,
+                  list_distinct(regexp_extract_all(lower(coalesce(post_title, '') || ' ' || coalesce(post_description, '')), '[\p{L}\p{Nd}]+')) AS w
+           FROM customer_leads),
+m AS (SELECT x.id, y.id AS repeat_of, y.created_at AS since, x.contact_status, len(list_intersect(x.w, y.w)) AS shared, len(x.w) + len(y.w) AS words
+      FROM a x JOIN a y ON x.area = y.area AND (y.created_at, y.id) < (x.created_at, x.id) AND x.created_at - INTERVAL 30 DAY <= y.created_at
+      WHERE len(x.w) >= 5 AND len(y.w) >= 5 AND coalesce(x.p = y.p, true))
+SELECT id, repeat_of, shared / (words - shared) AS similarity, CASE WHEN contact_status = 'new' THEN 'invalid' ELSE contact_status END AS new_status
+FROM m WHERE 5 * shared >= 4 * (words - shared)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY since, repeat_of) = 1
+"""
