@@ -107,3 +107,18 @@ def test_long_chain_settles_in_few_iterations(spark):
     assert {g["group_id"] for g in groups} == {"c0000"}
     assert sum(g["survivor"] for g in groups) == 1
     assert Counter(g["new_status"] for g in groups) == Counter({"new": 1, "invalid": n - 1})
+
+
+def test_only_shared_keys_are_kept_and_no_table_is_broadcast(spark):
+    """Made-up firms: two share a phone, every e-mail is its own."""
+    from datetime import datetime
+
+    from tests.test_cases import contractors
+
+    rows = [{"id": f"c{i}", "company_name": f"Firm {i}", "phone": f"0700 00000{i // 2 if i < 2 else i}", "email": f"own{i}@example.test",
+             "contact_status": "new", "created_at": datetime(2025, 1, 1 + i)} for i in range(4)]
+    c = contractors(spark, rows)
+    assert {tuple(r) for r in dedup.match_keys(c).collect()} == {("c0", "phone:0700000000"), ("c1", "phone:0700000000")}
+    groups = dedup.duplicate_groups(c)
+    assert {(r.id, r.group_id) for r in groups.collect()} == {("c0", "c0"), ("c1", "c0")}
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
