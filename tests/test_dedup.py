@@ -122,3 +122,6 @@ def test_only_shared_keys_are_kept_and_no_table_is_broadcast(spark):
     groups = dedup.duplicate_groups(c)
     assert {(r.id, r.group_id) for r in groups.collect()} == {("c0", "c0"), ("c1", "c0")}
     assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+    marked = dedup.invalidate_duplicates(c, groups)
+    assert {(r.id, r.contact_status) for r in marked.collect()} == {("c0", "new"), ("c1", "invalid"), ("c2", "new"), ("c3", "new")}
+    assert "Broadcast" not in marked._jdf.queryExecution().executedPlan().toString()
