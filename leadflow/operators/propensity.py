@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import has_text
 from leadflow.functions.timeutil import ts_ntz
+from leadflow.session import store_table
 
 CATEGORICAL = ["channel", "lead_type", "template", "status", "platform", "weekday"]
 NUMERIC = ["score", "unscored", "has_phone", "has_email", "orphan", "hour", "body_len"]
@@ -28,14 +29,17 @@ DEFAULT_SPLIT = "2025-10-01 00:00:00"
 
 def reply_features(o: DataFrame, c: DataFrame, u: DataFrame) -> DataFrame:
     """One feature row per message, with its label where known."""
-    leads = c.select(F.lit("contractor").alias("lead_type"), F.col("id").alias("lead_id"),
-                     F.col("source_platform").alias("_platform"), "lead_score", "phone", "email") \
-        .unionByName(u.select(F.lit("customer").alias("lead_type"), F.col("id").alias("lead_id"),
-                              F.col("source_platform").alias("_platform"), "lead_score", "phone", "email")) \
-        .withColumn("_found", F.lit(True))
-    j = o.join(leads, ["lead_type", "lead_id"], "left")
+    # Texts are reduced to what the features need before they are shuffled.
+    lead = lambda table, kind: table.select(
+        F.lit(kind).alias("lead_type"), F.col("id").alias("lead_id"), F.col("source_platform").alias("_platform"), "lead_score",
+        has_text(F.col("phone")).alias("_phone"), has_text(F.col("email")).alias("_email"), F.lit(True).alias("_found"))
+    messages = o.select(
+        "id", "created_at", "lead_type", "lead_id", F.col("reply_received").cast("double").alias("label"),
+        "channel", "message_template", "delivery_status",
+        F.log1p(F.coalesce(F.length("message_body"), F.lit(0))).cast("double").alias("body_len"))
+    j = messages.join(lead(c, "contractor").unionByName(lead(u, "customer")), ["lead_type", "lead_id"], "left")
     return j.select(
-        "id", "created_at", F.col("reply_received").cast("double").alias("label"),
+        "id", "created_at", "label",
         F.coalesce(F.col("channel"), F.lit("none")).alias("channel"),
         F.coalesce(F.col("lead_type"), F.lit("none")).alias("lead_type"),
         F.coalesce(F.col("message_template"), F.lit("none")).alias("template"),
@@ -44,20 +48,19 @@ def reply_features(o: DataFrame, c: DataFrame, u: DataFrame) -> DataFrame:
         F.dayofweek("created_at").cast("string").alias("weekday"),
         F.coalesce(F.col("lead_score"), F.lit(0)).cast("double").alias("score"),
         F.col("lead_score").isNull().cast("double").alias("unscored"),
-        has_text(F.col("phone")).cast("double").alias("has_phone"),
-        has_text(F.col("email")).cast("double").alias("has_email"),
+        F.coalesce(F.col("_phone"), F.lit(False)).cast("double").alias("has_phone"),
+        F.coalesce(F.col("_email"), F.lit(False)).cast("double").alias("has_email"),
         F.col("_found").isNull().cast("double").alias("orphan"),
-        F.hour("created_at").cast("double").alias("hour"),
-        F.log1p(F.coalesce(F.length("message_body"), F.lit(0))).cast("double").alias("body_len"))
+        F.hour("created_at").cast("double").alias("hour"), "body_len")
 
 
 def reply_model_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def split_rows(features: DataFrame, split=DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
@@ -77,6 +80,8 @@ def score_messages(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def reply_propensity(o: DataFrame, c: DataFrame, u: DataFrame, split=DEFAULT_SPLIT) -> DataFrame:
     """Reply probability of every held-out message, from a model fit on earlier ones."""
-    train, test = split_rows(reply_features(o, c, u), split)
+    # Training reads its rows several times; stored, they are joined only once.
+    features = store_table(reply_features(o, c, u).where("label is not null"), "reply-features")
+    train, test = split_rows(features, split)
     model = train_reply_model(train.drop("id", "created_at"))
     return score_messages(model, test)

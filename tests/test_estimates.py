@@ -45,3 +45,16 @@ def test_reply_model_beats_chance_on_held_out_rows(spark, data_root):
     assert joined.where((F.col("reply_probability") < 0) | (F.col("reply_probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="reply_probability", labelCol="label").evaluate(joined)
     assert auc >= 0.62, auc
+
+
+def test_reply_model_joins_messages_to_leads_once(spark):
+    # Messages and leads are made up for this test.
+    rows = [(str(i), f"2025-{9 + i % 2:02d}-0{1 + i % 7} 10:00:00", "contractor", str(i % 5), i % 3 == 0, "email", None, "sent", "Hello") for i in range(40)]
+    o = spark.createDataFrame(rows, "id string, created_at string, lead_type string, lead_id string, reply_received boolean, "
+                              "channel string, message_template string, delivery_status string, message_body string") \
+        .withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    leads = spark.createDataFrame([(str(i), "yell", 50 + i, "", None) for i in range(4)],
+                                  "id string, source_platform string, lead_score int, phone string, email string")
+    scored = propensity.reply_propensity(o, leads, leads)
+    assert sorted(r.id for r in scored.collect()) == sorted(str(i) for i in range(1, 40, 2))
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
