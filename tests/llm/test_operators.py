@@ -130,6 +130,24 @@ def test_lines_with_changed_long_words_are_found_like_by_brute_force(spark):
     assert len(alike) > 60 and {r.doc_id for r in got} == alike
 
 
+def test_lines_with_a_typing_error_in_every_third_long_word_are_found(spark):
+    rows = []
+    for i in range(60):
+        line = [word for word in words(3000 + i, 200).split() if len(word) >= 5][:24]
+        near = [f"{word[:2]}q{word[3:]}" if k % 3 == 1 else word for k, word in enumerate(line)]
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(near))]
+    got = fuzzy_lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
+    assert len(got) >= 54 and all(r.doc_id % 2 for r in got)
+
+
+def test_lines_are_found_by_about_half_as_many_keys_as_words(spark):
+    """Also long lines; a line that stands in many documents has its keys once in each."""
+    rows = [(i, " ".join(word for word in words(5000 + i, 900).split() if len(word) >= 5)) for i in range(5)]
+    lines = fuzzy_lines.text_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    found = fuzzy_lines.line_keys(lines, 0.2, 5).where("pos is null").count()
+    assert 0 < found <= 0.52 * sum(len(text.split()) for _, text in rows)
+
+
 def test_site_rules_and_word_rules(spark):
     rules = [url_rules.site_rule("block", "net/"), url_rules.site_rule("allow", "example.net/en/"), url_rules.word_rule("block", "free bets")]
     urls = {"http://A.example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://example.net": ("example.net", "", None, "allow"),
