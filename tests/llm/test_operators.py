@@ -141,7 +141,7 @@ def test_lines_with_a_typing_error_in_every_third_long_word_are_found(spark):
 
 
 def test_lines_are_found_by_about_half_as_many_keys_as_words(spark):
-    """Also long lines; a line that stands in many documents has its keys once in each."""
+    """Long lines too: what is shuffled grows with the text."""
     rows = [(i, " ".join(word for word in words(5000 + i, 900).split() if len(word) >= 5)) for i in range(5)]
     lines = fuzzy_lines.text_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
     found = fuzzy_lines.line_keys(lines, 0.2, 5).where("pos is null").count()
