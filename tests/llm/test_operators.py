@@ -1,15 +1,18 @@
 """Corpus operators against brute-force versions on small made-up rows, odd ones included."""
 
+import glob
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadflow.llm import bpe, exact_dedup, fuzzy_lines, minhash, mixing, repeats, site_style, topk, toxicity, url_rules
+from leadflow.llm import bpe, common, exact_dedup, fuzzy_lines, minhash, mixing, repeats, site_style, topk, toxicity, url_rules
 
 SCHEMA = "doc_id long, text string, source string, kept string"
 
@@ -140,6 +143,33 @@ def test_lines_with_a_typing_error_in_every_third_long_word_are_found(spark):
     assert len(got) >= 54 and all(r.doc_id % 2 for r in got)
 
 
+def test_keys_of_lines_of_unlike_lengths_are_dropped(spark):
+    """Lines 1 and 2 share keys but not their length; 3 is the first with one more word."""
+    start = "garden waste collection service"
+    short, long = f"{start} clears household rubbish", f"{start} {words(77, 60)}"
+    docs = spark.createDataFrame([(1, short), (2, long), (3, f"{short} too")], "doc_id long, text string")
+    found = fuzzy_lines.line_keys(fuzzy_lines.text_lines(docs, "doc_id", "text"), 0.2, 5)
+    ids = {r.line: r.id for r in found.where("pos is not null").collect()}
+    kept = fuzzy_lines.shared_keys(found, 0.8)
+    assert kept.where("pos is not null").count() == 3
+    assert {ids[r.line] for r in kept.where("pos is null").collect()} == {1, 3}
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+    files = lambda: {*glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data")}
+    counts, setting, before = spark.range(1000).groupBy(F.col("id") % 7).count(), spark.conf.get(common.SHUFFLE_CLEANUP), files()
+    counts.collect()
+    left = files()
+    assert left - before
+    assert len(common.stored(counts.toDF("k", "n"), "counts").collect()) == 7
+    for _ in range(50):
+        if files() <= left:
+            break
+        time.sleep(0.1)
+    assert files() <= left and spark.conf.get(common.SHUFFLE_CLEANUP) == setting
+
+
 def test_lines_are_found_by_about_half_as_many_keys_as_words(spark):
     """Long lines too: what is shuffled grows with the text."""
     rows = [(i, " ".join(word for word in words(5000 + i, 900).split() if len(word) >= 5)) for i in range(5)]
