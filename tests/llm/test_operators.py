@@ -244,6 +244,16 @@ def test_marked_wrappers_keep_their_article(page, text):
     assert "\n".join(t for _, t in site_style.blocks(page)) == text
 
 
+def test_words_are_counted_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(toxicity, "COUNTED_UNITS", 500)
+    texts = pd.DataFrame({"text": [words(i % 20, 30) for i in range(60)], "toxic": [i % 2 for i in range(60)]})
+    parts = list(toxicity.unit_counts(iter([texts[:25], texts[25:]])))
+    monkeypatch.setattr(toxicity, "COUNTED_UNITS", 10**9)
+    whole, = toxicity.unit_counts(iter([texts]))
+    assert max(map(len, parts)) < 700 < len(whole)
+    assert pd.concat(parts).groupby("unit").sum().equals(whole.set_index("unit").sort_index())
+
+
 def test_toxic_words_are_learned_and_found(spark):
     """Made-up insults 'grolk...' mark the toxic texts."""
     text = lambda i: words(i, 60) + (f" grolk{i % 7} and grolkan " + words(-i, 40) + " grolker" if i % 5 == 0 else "")
