@@ -91,6 +91,23 @@ def test_shingle_counts_cover_all_documents(spark, parts):
     assert found.documents == 400 and dict(zip(found.keys, found.found)) == dict(zip(value[n > 1], n[n > 1]))
 
 
+def test_blocks_of_half_alike_texts_give_only_similar_pairs():
+    """Each text has a shared passage and words of its own; every pair looks close by its samples."""
+    shared, weigh = words(70, 60), lambda value, count: count * (1.0 + value % np.uint64(3))
+    texts = [f"{shared} {words(100 + i, 4 + i % 7 * 6)}" for i in range(40)]
+    n = len(texts)
+    group = pd.DataFrame({"bucket": 7, "i": 0, "j": 1, "own": [i % 2 for i in range(n)], "id": range(100, 100 + n), "part": [i % 5 for i in range(n)],
+                          "text": texts, "samples": [np.zeros(4, np.int32)] * n, "bands": [np.array([i % 3 - 9, 7]) for i in range(n)]})
+    owner, value, weight = minhash.weighted_shingles(texts, weigh)
+    sets = [dict(zip(value[owner == i], weight[owner == i])) for i in range(n)]
+    alike = lambda a, b: sum(min(w, b.get(v, 0)) for v, w in a.items()) >= 0.8 * sum(max(a.get(v, 0), b.get(v, 0)) for v in {*a, *b})
+    # Texts of equal i % 3 share an earlier bucket, where they are compared.
+    expected = {(100 + i, 100 + j) for i in range(n) for j in range(i + 1, n)
+                if i % 5 != j % 5 and i % 2 != j % 2 and i % 3 != j % 3 and alike(sets[i], sets[j])}
+    got = minhash.similar_in_block(group, 3, weigh, 0.8)
+    assert expected and set(zip(got["a"], got["b"])) == expected and len(got) == len(expected)
+
+
 def test_lines_keep_their_first_occurrence(spark):
     line = words(5, 40)
     near = line + " ab"
