@@ -3,6 +3,8 @@
 import random
 import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +109,17 @@ def test_empty_tables(spark):
     found = (site_style.main_text(none, html_col="text"), url_rules.filter_urls(none, []), toxicity.score_texts(none, lexicon),
              topk.top_k(none, F.lit(True), id_col="doc_id"))
     assert all(f.count() == 0 for f in found)
+
+
+def test_groups_of_vectors_give_the_same_neighbours_as_brute_force():
+    """Many equal scores, repeated ids."""
+    draw = np.random.default_rng(3)
+    centres = draw.integers(-400, 400, (6, 5))
+    x = centres[draw.integers(0, 6, 1500)] + draw.integers(-3, 4, (1500, 5))
+    rows = pd.DataFrame({"id": np.r_[0:1490, 0:10], "vector": [*x]})
+    rows["pivots"] = [np.linalg.norm(centres - v, axis=1) for v in x]
+    queries = rows.iloc[:60].assign(asked=range(60))
+    got = topk.search_block(queries, rows, 7)
+    for asked, query, vector in zip(queries["asked"], queries["id"], queries["vector"]):
+        best = sorted((-int(vector @ v), i) for i, v in zip(rows["id"], x) if i != query)[:7]
+        assert sorted(zip(-got["score"][got["asked"] == asked], got["vec_id"][got["asked"] == asked])) == best
