@@ -295,3 +295,13 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for f in (exact_dedup.exact_duplicates, minhash.near_duplicates, fuzzy_lines.dedup_lines, mixing.mix_sources, repeats.remove_repeats):
         assert f(none).count() == 0
+
+
+def test_passing_results_go_and_lasting_ones_stay(spark):
+    numbers = spark.range(5)
+    with common.passing_results(spark):
+        passing, lasting = common.stored(numbers, "numbers"), common.stored(numbers, "numbers", lasts=True)
+        assert passing.count() == 5
+    later = common.stored(numbers, "numbers")
+    exists = lambda df: os.path.exists(os.path.dirname(df.inputFiles()[0].removeprefix("file://")))
+    assert [exists(df) for df in (passing, lasting, later)] == [False, True, True]

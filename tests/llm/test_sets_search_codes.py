@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from leadflow.llm import queries, ranked_search, similar_sets, vector_codes
+from leadflow.llm import links, queries, ranked_search, similar_sets, vector_codes
 from tests.oracle import assert_same
 
 
@@ -60,6 +60,20 @@ def test_a_long_list_of_unlike_texts_loses_no_link(spark):
     assert got == {i: i for i in range(120)} | {900: 70}
 
 
+def test_few_links_are_followed_without_a_shuffle(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name, store=links.stored):
+        plans.extend([df._jdf.queryExecution().executedPlan().toString()] * (name == "labels"))
+        return store(df, name)
+
+    monkeypatch.setattr(links, "stored", stored)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40)], "a long, b long")
+    got = {r.id: r.label for r in links.components(chain).collect()}
+    assert got == {i: 0 for i in range(21)} | {40: 40, 50: 40}
+    assert len(plans) > 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
 def test_search_equals_sql(spark, sf001):
     assert_same(queries.ranked_documents(spark, sf001), sf001, ranked_search.RANKED_DOCUMENTS_SQL)
 
