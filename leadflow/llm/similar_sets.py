op11_similar_documents: let sets meet by whole parts, not by single shingles

Symptom: Five times the documents shuffled 7.2 times the data (229 MB on 0.10 GB, 1660 MB on 0.51 GB), growth power 1.23.
Evidence: Lists held single shingles, so unlike texts met in them more often with every document added: 2.1 million rows on 0.51 GB against 0.3 million on 0.10 GB, and each linking step shuffled them again.
Fix: Sets are cut into parts by ranges of hashes and meet only where a whole part is equal, which linked sets still must; lists of the same sets count once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 798 -> 483 s, shuffle 1.46 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 3.30 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 5826 -> 2862 s, shuffle 28.39 -> 14.49 GB, spill 0.00 -> 0.00 GB, read 41.49 -> 33.06 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 436 -> 304 MB; with hot keys, at 0.6 GB of input CPU 534 -> 652 s, shuffle 0.54 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.16 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 78 -> 84 MB.

@@ -6,9 +6,12 @@ large sets are joined differently:
 
 * A small set lists all its subsets of exactly that number.  Sets with a
   subset in common are linked, so no pair is compared.
-* A large set would have too many.  It enters the inverted lists of its rarest
-  shingles, enough of them that linked sets must meet in a list.  Of the sets
-  that meet, those whose shingles lie too differently in the range of hashes
+* A large set would have too many.  It is cut into parts by ranges of hashes, more
+  of them than linked sets can have shingles apart, so linked sets are equal in
+  whole parts.  It enters the inverted lists of the parts with its rarest
+  shingles, enough of them that linked sets must meet in a list.  Unlike sets may
+  share a shingle but hardly a whole part, however many sets there are.  Of the
+  sets that meet, those whose shingles lie too differently in the range of hashes
   cannot link; the others are read again and compared.
 
 The size that separates them is where listing subsets begins to cost more than
@@ -18,6 +21,7 @@ scanning lists, by the lists' actual lengths.  Equal sets are one item.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 from math import comb
 
@@ -109,20 +113,46 @@ def holders(docs: DataFrame) -> np.ndarray:
     return tables.treeReduce(np.add, 4) if tables.getNumPartitions() else np.zeros(SLOTS, np.uint32)
 
 
-def rarest_shingles(values: np.ndarray, held: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles among which a linked set must have one in common, given that it picks its own the same way.
+def most_apart(size: int, percent: int) -> int:
+    """Shingles that a set of ``size`` and a larger one can have in one of the two only and still link."""
+    return (100 - percent) * size // percent
 
-    They come first when ranked by how many documents hold them, then by hash;
-    all that tie with the last one are among them.
+
+@cache
+def part_starts(bits: int) -> np.ndarray:
+    """Where the 2 ** bits equal parts of the range of hashes begin."""
+    return np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+
+
+def rarest_parts(values: np.ndarray, held: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of parts of a set, among which a linked set must have one in common, given that it picks its own the same way.
+
+    Two sets are cut alike, by the size of the smaller one, so a set is cut for its own size and, if that gives other
+    parts, for the size of its smallest partner.  Parts come first when ranked by how many documents hold their rarest
+    shingle, then by key.  Linked sets differ in at most ``most_apart`` parts, so one of the first parts beyond that
+    number is common; all that tie with the last one are among them.  Equal sets need no key.
     """
-    needed = len(values) + (percent * len(values) % 100 == 0) - percent * len(values) // 100
-    rank = held[(values >> np.uint64(43)).astype(np.int64)].astype(np.uint64) << np.uint64(32) | values & np.uint64(0xFFFFFFFF)
-    return values[rank <= np.partition(rank, needed - 1)[needed - 1]]
+    size = len(values)
+    apart = most_apart(size, percent)
+    least = most_apart(-(-percent * size // 100), percent)
+    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
+    holding = np.append(held[(values >> np.uint64(43)).astype(np.int64)], np.uint32(0))
+    found = [np.empty(0, np.uint64)]
+    # One part more than needed, so that an empty one, which many sets may share, can stay out.
+    for bits in range(max(2, (least + 1).bit_length()), (apart + 1).bit_length() + 1):
+        edges = np.append(np.searchsorted(values, part_starts(bits)), size)
+        first, last = edges[:-1], edges[1:]
+        keys = before[last] - before[first] + part_starts(bits) + np.uint64(bits)
+        rarest = np.where(first < last, np.minimum.reduceat(holding, first), np.uint32(0xFFFFFFFF))
+        rank = rarest.astype(np.uint64) << np.uint64(32) | keys >> np.uint64(32)
+        needed = min(len(keys), apart + 1)
+        found.append(keys[rank <= np.partition(rank, needed - 1)[needed - 1]])
+    return np.concatenate(found)
 
 
 def describe(docs: DataFrame, percent: int) -> DataFrame:
     """Every document's set: a number for it (``item``), its size ``n``, how many shingles lie in each cell of
-    the range of hashes, its rarest shingles, and all ``values`` of a small one."""
+    the range of hashes, the keys of its rarest parts, and all ``values`` of a small one."""
     held = docs.sparkSession.sparkContext.broadcast(holders(docs))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +165,7 @@ def describe(docs: DataFrame, percent: int) -> DataFrame:
                 items.append(set_number(values))
                 sizes.append(n)
                 cells.append(np.minimum(np.bincount((values >> np.uint64(58)).astype(np.int64), minlength=CELLS), 65535).astype(np.uint16).tobytes())
-                rarest.append(rarest_shingles(values, held.value, percent).view(np.int64) if n else None)
+                rarest.append(rarest_parts(values, held.value, percent).view(np.int64) if n else None)
                 small.append(values.view(np.int64) if 0 < n <= MOST_SMALL else None)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(items, pa.int64()), pa.array(sizes, pa.int64()), pa.array(cells, pa.binary()),
@@ -262,8 +292,11 @@ def similar_components(docs: DataFrame, percent: int = 90, id_col: str = "doc_id
         listed = stored(described.where("n > 0 and id is not null").groupBy("item").agg(
             F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("n", "cells", "rarest", "values")]), "distinct-sets")
         # Most lists hold one set; counting in place moves every row once.
-        lists = listed.select(F.explode("rarest").alias("bucket"), F.col("item").alias("id"), "n")
-        lists = stored(lists.withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("length > 1"), "shared-lists", lasts=True)
+        lists = listed.select(F.explode("rarest").alias("part"), F.col("item").alias("id"), "n")
+        same = Window.partitionBy("part")
+        lists = lists.withColumns({"length": F.count(F.lit(1)).over(same), "bucket": F.bit_xor("id").over(same)}).where("length > 1")
+        # Near copies share many parts: lists of the same sets, named by these, are one.
+        lists = stored(lists.select("bucket", "id", "n", "length").distinct(), "shared-lists", lasts=True)
         boundary = cheapest_boundary(listed, lists, percent)
         sets = stored(listed.drop("rarest"), "distinct-sets", lasts=True)
     # A large set may link with one that is smaller by the threshold.

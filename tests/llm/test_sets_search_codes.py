@@ -60,6 +60,50 @@ def test_a_long_list_of_unlike_texts_loses_no_link(spark):
     assert got == {i: i for i in range(120)} | {900: 70}
 
 
+@pytest.mark.parametrize("percent", [60, 90])
+def test_linked_sets_have_a_key_in_common(percent):
+    """Random sets of all sizes that differ as much as linked sets may, by shingles spread evenly over the range of hashes."""
+    pick = np.random.default_rng(5)
+    held = pick.integers(1, 9, similar_sets.SLOTS).astype(np.uint32)
+    for size in [*range(2, 80), 257, 1000, 3001]:
+        values = np.unique(pick.integers(0, 2**64, size, np.uint64))
+        for gone in range(1, size):
+            common = np.delete(values, np.linspace(0, size - 1, gone).astype(int))
+            if 100 * len(common) < percent * size:
+                break
+            # The rest of the difference is in the other set.
+            more = 100 * len(common) // percent - size
+            other = np.union1d(common, np.arange(more, dtype=np.uint64) * np.uint64(2**64 // max(2, more)) + np.uint64(7))
+            keys = [similar_sets.rarest_parts(v, held, percent) for v in (values, other)]
+            assert np.intersect1d(*keys).size, (size, gone)
+
+
+def test_texts_that_only_share_phrases_do_not_meet(spark, monkeypatch):
+    """Made-up texts of ten phrases each, nearly all of whose shingles stand in other texts too; chance may bring two together."""
+    pick, met = random.Random(8), []
+
+    def link_buckets(members, *args, link=similar_sets.link_buckets, **kwargs):
+        met.append(members.count())
+        return link(members, *args, **kwargs)
+
+    monkeypatch.setattr(similar_sets, "link_buckets", link_buckets)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(40)) for i in range(60)]
+    rows = [(i, " ".join(pick.sample(phrases, 10))) for i in range(60)]
+    got = similar_sets.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(60)}
+    assert met[0] < 10
+
+
+def test_components_of_rows_without_or_with_repeated_ids(spark):
+    """Made-up texts: a null id stays alone, and rows that share an id follow their own text."""
+    text = [" ".join(f"{k}-{i}" for i in range(50)) for k in "abc"]
+    rows = [(7, text[0]), (3, text[0] + " more"), (None, text[0]), (None, None), (9, text[1]), (9, text[2]), (4, text[2] + " more"), (5, None), (5, " ")]
+    got = similar_sets.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (7, 48, 3), (3, 49, 3), (None, 48, None), (None, 0, None), (9, 48, 9), (9, 48, 4), (4, 49, 4), (5, 0, 5), (5, 0, 5)]))
+    assert similar_sets.similar_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_few_links_are_followed_without_a_shuffle(spark, monkeypatch):
     plans = []
 
