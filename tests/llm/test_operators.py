@@ -281,6 +281,27 @@ def test_toxic_words_are_learned_and_found(spark):
         assert 0 <= r.score <= 1 and (r.score >= 0.3) == (r.doc_id % 5 == 0 and r.doc_id > 0)
 
 
+def test_training_reads_the_texts_once(spark):
+    """Made-up texts; each is counted when it is read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        reads.add(1)
+        return words(i, 20)
+
+    numbers = spark.range(50)
+    toxicity.train(numbers.select(text.asNondeterministic()("id").alias("text"), (F.col("id") % 2).alias("toxic")))
+    assert reads.value == 50
+
+
+@pytest.mark.parametrize("rows, prior", [
+    ([("a", 0), ("a", 0), ("a", 1), (None, 0), ("", 0), ("b", None), ("c", 2)], 1 / 3), ([("a", 0), ("a", 0), (None, 0)], 0.5 / 3), ([], 0.5)])
+def test_share_of_toxic_texts(spark, rows, prior):
+    """Equal texts with equal labels count once, null ones as empty, and rows without a label not at all."""
+    assert toxicity.train(spark.createDataFrame(rows, "text string, toxic int")).prior == pytest.approx(prior)
+
+
 def test_passages_of_repeated_words_are_listed(spark):
     """Made-up insults, first apart from each other and then together again."""
     lexicon = toxicity.Lexicon(0.1, charge=0.05, decay=1.0, starts=0.05, scores={"grolk": 3.0, "grelk": 3.0})
