op11_similar_documents: hash a text's words and sort its shingles at once

Symptom: Making shingle sets takes most of the CPU time, and every text is read for it twice.
Evidence: A text of 520 words took 0.40 ms: looking words up one by one in a store that new words kept clearing took more than half, numpy.unique a fifth.
Fix: pandas hashes all words of a text in one call, and repeats are dropped after a sort.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 798 -> 483 s, shuffle 1.46 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 3.30 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 5826 -> 2862 s, shuffle 28.39 -> 14.49 GB, spill 0.00 -> 0.00 GB, read 41.49 -> 33.06 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 436 -> 304 MB; with hot keys, at 0.6 GB of input CPU 534 -> 652 s, shuffle 0.54 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.16 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 78 -> 84 MB.

@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,6 @@ from leadflow.llm.links import components, link_buckets, pairs_apart
 SLOTS = 1 << 21
 CELLS = 64
 MOST_SMALL = 29
-KNOWN_WORDS = 200_000
 ODD = tuple(np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64))
 
 
@@ -49,17 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None) -> np.ndarray:
     """The sorted hashes of a text's distinct three-word shingles, A-Z lower-cased.
 
     A text of one or two words is one shingle; without words the set is empty.
@@ -67,10 +57,12 @@ def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
     found = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not found:
         return np.empty(0, np.uint64)
-    word = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
+    word = hash_array(np.array(found, object), categorize=False)
     if len(word) < 3:
         word = np.r_[word, np.full(3 - len(word), len(word), np.uint64)]
-    return np.unique(mix(word[:-2] * ODD[0] + word[1:-1] * ODD[1] + word[2:] * ODD[2]))
+    values = np.sort(mix(word[:-2] * ODD[0] + word[1:-1] * ODD[1] + word[2:] * ODD[2]))
+    # Several times faster than numpy.unique, which hashes.
+    return values[np.append(True, values[1:] != values[:-1])]
 
 
 def set_number(values: np.ndarray) -> int:
@@ -102,10 +94,10 @@ def subset_keys(values: np.ndarray, small: int, large: int, percent: int) -> np.
 def holders(docs: DataFrame) -> np.ndarray:
     """How many documents hold the shingles of each of a fixed number of slots."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, slots = WordHashes(), np.zeros(SLOTS, np.uint32)
+        slots = np.zeros(SLOTS, np.uint32)
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(slots, (shingle_set(text.as_py(), hashes) >> np.uint64(43)).astype(np.int64), np.uint32(1))
+                np.add.at(slots, (shingle_set(text.as_py()) >> np.uint64(43)).astype(np.int64), np.uint32(1))
         yield pa.RecordBatch.from_pydict({"slots": pa.array([slots.tobytes()], pa.binary())})
 
     # Tasks' tables are added up in four steps, so that few meet in one place.
@@ -156,11 +148,10 @@ def describe(docs: DataFrame, percent: int) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(holders(docs))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             items, sizes, cells, rarest, small = [], [], [], [], []
             for text in batch.column(1):
-                values = shingle_set(text.as_py(), hashes)
+                values = shingle_set(text.as_py())
                 n = len(values)
                 items.append(set_number(values))
                 sizes.append(n)
@@ -227,9 +218,8 @@ def compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(item, set) of texts (item, text); a text with another set, of a repeated id, is passed over."""
-    hashes = WordHashes()
     for batch in batches:
-        found = [shingle_set(t.as_py(), hashes) for t in batch["text"]]
+        found = [shingle_set(t.as_py()) for t in batch["text"]]
         kept = [(item, v.tobytes()) for item, v in zip(batch["item"].to_pylist(), found) if set_number(v) == item]
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in kept], pa.int64()), pa.array([v for _, v in kept], pa.binary())], ["item", "set"])
 
